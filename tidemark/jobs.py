@@ -293,3 +293,197 @@ def correlation_table(spark: SparkSession, root: str) -> DataFrame:
     """Overall, yearly and quarterly correlations in one table, written out."""
     table = _correlation(spark, root, ("overall", "yearly", "quarterly"))
     return materialize(table, job_dir(spark, "correlation_table"))
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def payload_quality_by_asset(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, counts of raw rows with missing, invalid or unusable price payloads."""
+    from tidemark.operators.quality import payload_quality
+
+    return payload_quality(Market(spark, root).raw)
+
+
+def id_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Assets whose stored snapshots carry a provider id other than the requested one."""
+    from tidemark.operators.quality import id_mismatches
+
+    m = Market(spark, root)
+    return id_mismatches(m.raw, m.registry)
+
+
+def duplicate_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every asset and day stored more than once, with copies and distinct payloads."""
+    from tidemark.operators.quality import duplicate_snapshots as dups
+
+    return dups(Market(spark, root).raw)
+
+
+# Markets ---------------------------------------------------------------------
+
+
+def top_markets(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest assets by market cap on the latest panel date."""
+    from tidemark.operators.markets import top_markets as top
+
+    m = Market(spark, root)
+    return top(m.panel, m.typed, m.registry)
+
+
+def best_mover(spark: SparkSession, root: str) -> DataFrame:
+    """The coin name with the highest mean seven-day change among the top markets."""
+    from tidemark.operators.markets import best_mover as best
+
+    return best(top_markets(spark, root))
+
+
+def daily_top_markets(spark: SparkSession, root: str) -> DataFrame:
+    """For every panel day, the five largest assets by market cap."""
+    from tidemark.operators.markets import daily_top_markets as daily
+
+    m = Market(spark, root)
+    return daily(m.panel, m.typed, m.registry)
+
+
+# Chart downloads -------------------------------------------------------------
+
+
+def explode_market_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Chart downloads as points, each download's live last point dropped."""
+    from tidemark.operators.chart import explode_market_chart as explode
+
+    return explode(Market(spark, root).table("market_chart"), drop_last=True)
+
+
+def explode_market_chart_all_points(spark: SparkSession, root: str) -> DataFrame:
+    """Chart downloads as points, every point kept."""
+    from tidemark.operators.chart import explode_market_chart as explode
+
+    return explode(Market(spark, root).table("market_chart"), drop_last=False)
+
+
+# Ingestion -------------------------------------------------------------------
+
+INCREMENTAL_CUTOFF = "2025-12-17 00:00:00"
+
+
+def normalize_asset_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Each downloader run's asset list as ordered provider ids and asset names."""
+    from tidemark.operators import ingest
+
+    return ingest.normalize_asset_lists(Market(spark, root).table("fetch_runs"))
+
+
+def plan_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """The work list of (run, requested id, day) without a stored snapshot, written out."""
+    from tidemark.operators import ingest
+
+    m = Market(spark, root)
+    work = ingest.plan_missing_days(m.table("fetch_runs"), m.raw)
+    return materialize(work, job_dir(spark, "missing_days"))
+
+
+def fetch_history_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every planned missing day of the latest downloader run.
+
+    The provider is replayed from the recorded responses (their status, tries
+    and body), so the run exercises the retry loop without a network; a live
+    run passes an HTTP transport factory to ``ingest.fetch_history``.
+    """
+    from tidemark.operators import ingest
+
+    m = Market(spark, root)
+    runs = m.table("fetch_runs")
+    work = ingest.plan_missing_days(runs, m.raw)
+    latest = runs.agg(F.max(F.struct("started_at", "run_id")).alias("k")).select(F.col("k.run_id").alias("run_id"))
+    work = work.join(F.broadcast(latest), "run_id", "left_semi")
+    recorded = (
+        m.table("history_responses")
+        .groupBy("requested_id", F.col("requested_date").alias("date"))
+        .agg(F.max(F.struct("fetched_at", "response_id", "status", "attempts", "body")).alias("r"))
+        .select(
+            "requested_id",
+            "date",
+            F.col("r.status").alias("recorded_status"),
+            F.col("r.attempts").alias("recorded_attempts"),
+            F.col("r.body").alias("recorded_body"),
+        )
+    )
+    work = work.join(recorded, ["requested_id", "date"], "left")
+    return ingest.fetch_history(work, ingest.ReplayTransport, retries=5, delay=0.0, pause=0.0)
+
+
+def fetch_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per downloader run: successes, give-ups, not-found, failures and tries."""
+    from tidemark.operators import ingest
+
+    return ingest.run_outcomes(Market(spark, root).table("history_responses"))
+
+
+def read_selected_history(spark: SparkSession, root: str) -> DataFrame:
+    """Raw history of the assets named by the latest downloader run."""
+    from tidemark.operators import ingest
+
+    m = Market(spark, root)
+    return ingest.read_selected_history(m.raw, ingest.latest_run_assets(m.table("fetch_runs")))
+
+
+def land_history_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The raw history after landing all fetched responses, written as a new table."""
+    from tidemark.operators import ingest
+
+    m = Market(spark, root)
+    landed = ingest.land_responses(m.raw, m.table("history_responses"), m.table("fetch_runs"))
+    return materialize(landed, job_dir(spark, "landed_history"))
+
+
+def rows_after_watermark(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
+    """Typed rows loaded at or after ``cutoff`` that lie past the per-asset
+    watermark of the rows loaded before it."""
+    from tidemark.operators import ingest
+    from tidemark.operators.typed import build_typed_history as typed_of
+
+    raw = Market(spark, root).raw
+    before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return ingest.after_watermark(typed_of(raw.filter(~before)), typed_of(raw.filter(before)))
+
+
+def incremental_typed_load(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
+    """Typed history loaded in two committed runs split at ``cutoff``; the
+    second appends only rows past each asset's watermark."""
+    from tidemark.operators import ingest
+    from tidemark.operators.typed import build_typed_history as typed_of
+    from tidemark.sources.commits import AppendOnlyTable
+
+    raw = Market(spark, root).raw
+    before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    table = AppendOnlyTable(spark, job_dir(spark, "typed_incremental"), TYPED_SCHEMA)
+    table.append("1", typed_of(raw.filter(before)))
+    table.append("2", ingest.after_watermark(typed_of(raw.filter(~before)), table.read()))
+    return table.read()
+
+
+TYPED_SCHEMA = (
+    "asset STRING, date DATE, id STRING, symbol STRING, name STRING, current_price_usd DOUBLE, "
+    "market_cap_usd DOUBLE, forks INT, stars INT, alexa_rank INT"
+)
+
+
+# Metric queries ----------------------------------------------------------------
+
+
+def validate_metric_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict per stored metric request."""
+    from tidemark.plans.metric_query import validate_requests
+
+    m = Market(spark, root)
+    return validate_requests(m.table("metric_requests"), m.registry)
+
+
+def answer_metric_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid stored metric request answered, sorted and limited as asked."""
+    from tidemark.plans.metric_query import answer_requests
+
+    m = Market(spark, root)
+    return answer_requests(m.table("metric_requests"), m)
