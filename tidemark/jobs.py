@@ -487,3 +487,35 @@ def answer_metric_requests(spark: SparkSession, root: str) -> DataFrame:
 
     m = Market(spark, root)
     return answer_requests(m.table("metric_requests"), m)
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def stream_validate_metric_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Validate metric requests from the request stream, each verdict written once."""
+    from tidemark.sources.tables import stream_table
+    from tidemark.streaming.requests import validate_stream
+
+    out = job_dir(spark, "request_verdicts")
+    m = Market(spark, root)
+    return validate_stream(stream_table(spark, root, "metric_requests"), m.registry, f"{out}/verdicts", f"{out}/_checkpoint")
+
+
+def stream_typed_history(spark: SparkSession, root: str) -> DataFrame:
+    """Typed history maintained from the raw snapshot stream."""
+    from tidemark.sources.tables import stream_table
+    from tidemark.streaming.typed import typed_stream
+
+    out = job_dir(spark, "typed_stream")
+    return typed_stream(stream_table(spark, root, "coin_history"), out, f"{out}/_checkpoint")
+
+
+def stream_land_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Raw history with fetch responses landed from the response stream."""
+    from tidemark.sources.tables import stream_table
+    from tidemark.streaming.landing import land_stream
+
+    out = job_dir(spark, "landing_stream")
+    m = Market(spark, root)
+    return land_stream(m.raw, stream_table(spark, root, "history_responses"), m.table("fetch_runs"), out, f"{out}/_checkpoint")

@@ -136,6 +136,7 @@ def fresh_rows(responses: DataFrame, runs: DataFrame) -> DataFrame:
         doc("public_interest_stats").alias("public_interest_stats"),
         F.col("r.fetched_at").alias("loaded_at"),
         F.struct("started_at", "run_id").alias("run_key"),
+        F.struct(F.col("r.fetched_at").alias("t"), F.col("r.response_id").alias("id")).alias("fetch_key"),
         (F.col("requested_date") >= F.date_sub("as_of", 1)).alias("eligible"),
     )
 
@@ -144,13 +145,19 @@ def landing_state(fresh: DataFrame) -> DataFrame:
     """Per (asset, date): the first fresh row in run order, and the last
     fresh row of a run whose refresh window holds the day.
 
-    Both are order statistics, so the state of all responses equals the
-    merge of states of any split of them (streaming relies on this).
+    Within one run the latest fetch (then highest response_id) counts. Both
+    are order statistics, so the state of all responses equals the merge of
+    states of any split of them (streaming relies on this).
     """
     row = F.struct(*RAW_COLUMNS[2:])
+    later_first = F.struct(
+        (-F.unix_micros(F.col("fetch_key.t").cast("timestamp"))).alias("t"), (-F.col("fetch_key.id")).alias("id")
+    )
     return fresh.groupBy("asset", "date").agg(
-        F.min(F.struct("run_key", row.alias("row"))).alias("first"),
-        F.max(F.when(F.col("eligible"), F.struct("run_key", row.alias("row")))).alias("last_eligible"),
+        F.min(F.struct("run_key", later_first.alias("fetch"), row.alias("row"))).alias("first"),
+        F.max(F.when(F.col("eligible"), F.struct("run_key", F.col("fetch_key").alias("fetch"), row.alias("row")))).alias(
+            "last_eligible"
+        ),
     )
 
 

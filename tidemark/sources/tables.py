@@ -52,11 +52,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Open one stored table as a file stream with its declared schema."""
+    """Open one stored table as a file stream with its declared schema.
+
+    A table stored as a folder of files is streamed from that folder; a
+    table stored as one file is streamed from its parent folder, filtered
+    to that file name (the file source watches folders, not files).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 class Tables:
