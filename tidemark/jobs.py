@@ -519,3 +519,20 @@ def stream_land_responses(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "landing_stream")
     m = Market(spark, root)
     return land_stream(m.raw, stream_table(spark, root, "history_responses"), m.table("fetch_runs"), out, f"{out}/_checkpoint")
+
+
+# Forecasts ---------------------------------------------------------------------
+
+
+def forecast_prices(spark: SparkSession, root: str, horizon: int = 30, window: int = 90) -> DataFrame:
+    """Price forecasts for the 30 days after each listed asset's last price."""
+    from tidemark.operators.forecast import forecast
+
+    return forecast(Market(spark, root).panel, horizon=horizon, window=window)
+
+
+def forecast_holdout_error(spark: SparkSession, root: str, holdout: int = 14) -> DataFrame:
+    """Forecast error per asset on its own last ``holdout`` days."""
+    from tidemark.operators.forecast import holdout_error
+
+    return holdout_error(Market(spark, root).panel, holdout=holdout)

@@ -61,7 +61,7 @@ def align_to_anchor(panel: DataFrame, dates: DataFrame) -> DataFrame:
     ``dates`` holds at most one row per calendar day, a bound that does not
     grow with the data, so it is broadcast.
     """
-    return panel.join(F.broadcast(dates), "date", "left_semi")
+    return panel.join(F.broadcast(dates), "date", "left_semi").select(*panel.columns)
 
 
 def with_ordinal(df: DataFrame, registry: DataFrame) -> DataFrame:
