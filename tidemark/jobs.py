@@ -536,3 +536,23 @@ def forecast_holdout_error(spark: SparkSession, root: str, holdout: int = 14) ->
     from tidemark.operators.forecast import holdout_error
 
     return holdout_error(Market(spark, root).panel, holdout=holdout)
+
+
+# Presentation panels -------------------------------------------------------------
+
+
+def build_wide_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Anchored panel as one row per anchor date and two columns per asset.
+
+    The column list is schema, so the registry's asset names (one short
+    row per asset) are read on the driver to name the columns.
+    """
+    m = Market(spark, root)
+    assets = [r["asset"] for r in m.registry.orderBy("ordinal").select("asset").collect()]
+    return panel.to_wide(m.anchored, assets)
+
+
+def build_time_spine(spark: SparkSession, root: str) -> DataFrame:
+    """The daily calendar of the metrics, ending 30 days after the last stored day."""
+    last = Market(spark, root).raw.agg(F.max("date")).scalar()
+    return cumulative.time_spine(spark, last)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SERIES = "array<array<double>>"
-EPOCH = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+
+
+def _epoch() -> F.Column:
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
 
 
 def epoch_ms_to_second(ms) -> F.Column:
     """Epoch milliseconds -> TIMESTAMP_NTZ rounded to the nearest second, halves to even."""
     seconds = F.bround(ms.cast("decimal(20,0)") / F.lit(1000), 0).cast("long")
-    return F.timestamp_add("SECOND", seconds, EPOCH)
+    return F.timestamp_add("SECOND", seconds, _epoch())
 
 
 def explode_market_chart(chart: DataFrame, drop_last: bool = True) -> DataFrame:

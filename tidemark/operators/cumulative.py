@@ -7,22 +7,22 @@ many raw rows the asset has.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import grain_column, period_start
 from tidemark.operators.panel import asset_grid
 
 
-def time_spine(spark: SparkSession, as_of: str | dt.date, back: int = 3650, ahead: int = 30) -> DataFrame:
+def time_spine(spark: SparkSession, as_of, back: int = 3650, ahead: int = 30) -> DataFrame:
     """Daily calendar from ``as_of - back`` through ``as_of + ahead``.
 
-    Columns: date_day, metric_time (the same day) and almost_fiscal_quarter
-    (the calendar quarter's first day).
+    ``as_of`` is a date, ISO text or a DATE column expression (such as a
+    scalar subquery over the data). Columns: date_day, metric_time (the
+    same day) and almost_fiscal_quarter (the calendar quarter's first day).
     """
-    start = F.date_sub(F.lit(str(as_of)).cast("date"), back)
+    day = as_of if isinstance(as_of, Column) else F.lit(str(as_of)).cast("date")
+    start = F.date_sub(day, back)
     days = spark.range(0, back + ahead + 1).select(F.date_add(start, F.col("id").cast("int")).alias("date_day"))
     return days.select("date_day", F.col("date_day").alias("metric_time"), F.trunc("date_day", "quarter").alias("almost_fiscal_quarter"))
 

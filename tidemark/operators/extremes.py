@@ -41,7 +41,26 @@ def _x(asset: str = "asset", ordinal: str = "ordinal") -> dict[str, Column]:
 
 
 # The eighteen cross-asset metrics, in report order.
-CROSS_ASSET = list(_x().keys())
+CROSS_ASSET = [
+    "max_price_all_coins",
+    "min_price_all_coins",
+    "min_price_volatility_all_coins",
+    "max_price_volatility_all_coins",
+    "min_market_cap_volatility_all_coins",
+    "max_market_cap_volatility_all_coins",
+    "coin_with_max_market_cap_volatility",
+    "coin_with_max_price_volatility",
+    "coin_with_min_price_volatility",
+    "coin_with_min_market_cap_volatility",
+    "max_market_cap_growth_rate",
+    "coin_with_max_market_cap_growth_rate",
+    "min_market_cap_growth_rate",
+    "coin_with_min_market_cap_growth_rate",
+    "max_price_growth_rate",
+    "coin_with_max_price_growth_rate",
+    "min_price_growth_rate",
+    "coin_with_min_price_growth_rate",
+]
 
 # Which per-asset metric each cross-asset metric reads.
 CROSS_ASSET_INPUT = {
