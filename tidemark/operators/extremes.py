@@ -99,6 +99,15 @@ PRICE_GROWTH = [
 ]
 
 
+def cross_asset_columns(metrics: list[str]) -> list[Column]:
+    """Aggregate columns of the named cross-asset metrics (see ``cross_asset``)."""
+    catalog = _x()
+    unknown = [m for m in metrics if m not in catalog]
+    if unknown:
+        raise ValueError(f"unknown cross-asset metrics {unknown}; valid: {', '.join(CROSS_ASSET)}")
+    return [catalog[m].alias(m) for m in metrics]
+
+
 def cross_asset(per_asset: DataFrame, keys: list[str], metrics: list[str]) -> DataFrame:
     """Reduce per-asset metric rows (with ``asset`` and ``ordinal``) to one
     row per ``keys`` holding the requested cross-asset metrics.
@@ -108,11 +117,7 @@ def cross_asset(per_asset: DataFrame, keys: list[str], metrics: list[str]) -> Da
     zeros, holders of a minimum skip NULLs and zeros (NULL if none), so a
     minimum and its holder can disagree. Ties go to the lowest ordinal.
     """
-    catalog = _x()
-    unknown = [m for m in metrics if m not in catalog]
-    if unknown:
-        raise ValueError(f"unknown cross-asset metrics {unknown}; valid: {', '.join(CROSS_ASSET)}")
-    return per_asset.groupBy(*keys).agg(*[catalog[m].alias(m) for m in metrics])
+    return per_asset.groupBy(*keys).agg(*cross_asset_columns(metrics))
 
 
 def zero_filled(per_asset: DataFrame, keys: list[str]) -> DataFrame:

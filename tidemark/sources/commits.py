@@ -33,12 +33,17 @@ class AppendOnlyTable:
         return bool(self.committed().filter(F.col("run") == run).limit(1).count())
 
     def read(self) -> DataFrame:
-        """The rows of committed runs."""
-        try:
-            data = self.spark.read.schema(f"{self.schema}, run STRING").parquet(self.data_path)
-        except AnalysisException:
+        """The rows of committed runs.
+
+        The committed run ids (one short row per load run) select the
+        partitions to scan, so files of an uncommitted run are never listed,
+        even while a rerun of that run is replacing them.
+        """
+        runs = [r["run"] for r in self.committed().collect()]
+        if not runs:
             return self.spark.createDataFrame([], self.schema)
-        return data.join(F.broadcast(self.committed()), "run", "left_semi").drop("run")
+        data = self.spark.read.schema(f"{self.schema}, run STRING").parquet(self.data_path)
+        return data.filter(F.col("run").isin(runs)).drop("run")
 
     def append(self, run: str, rows: DataFrame) -> bool:
         """Write ``rows`` as run ``run`` and commit it; False if already committed."""
