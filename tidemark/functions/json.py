@@ -1,10 +1,12 @@
 """Strict JSON reading into typed columns.
 
 Payloads are parsed once per document with ``from_json`` into a struct whose
-top-level fields are VARIANT. A VARIANT accepts any JSON value, so the only
-records Spark flags as corrupt are documents that are not strict JSON
-(truncated text, a bare ``NaN`` or ``NaN`` inside, single quotes). Every field
-of such a document reads as NULL.
+top-level fields are STRING: each holds its value as compact JSON text (a
+JSON string's content unquoted). A STRING field accepts any JSON value, so
+the only records Spark flags as corrupt are documents that are not strict
+JSON (truncated text, a bare ``NaN`` or ``NaN`` inside, single quotes);
+every field of such a document reads as NULL. Paths below a top-level
+field are read from its (small, compact) text with ``get_json_object``.
 """
 
 from __future__ import annotations
@@ -28,54 +30,56 @@ STRICT_OPTIONS = {
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def parse_strict(doc: Column | str, fields: list[str]) -> Column:
-    """Parse ``doc`` keeping top-level ``fields`` as VARIANT values.
+    """Parse ``doc`` keeping top-level ``fields`` as JSON text, plus
+    ``_corrupt_record`` (set when the document is not strict JSON).
 
-    The result also carries ``_corrupt_record``, set to the text when the
-    document is not strict JSON; the fields are then NULL.
+    Give the result a column of its own (``select(parse_strict(...).alias(n))``)
+    and read it with ``strict_field``/``is_invalid``: Catalyst then keeps one
+    parse per document instead of inlining the parser into every use.
     """
-    doc = F.col(doc) if isinstance(doc, str) else doc
-    ddl = ", ".join(f"`{f}`: variant" for f in fields) + f", `{CORRUPT}`: string"
-    parsed = F.from_json(doc, f"struct<{ddl}>", STRICT_OPTIONS)
-    valid = parsed[CORRUPT].isNull()
-    return F.struct(
-        *[F.when(valid, parsed[f]).alias(f) for f in fields],
-        F.when(doc.isNotNull(), ~valid).alias("invalid"),
-    )
+    ddl = ", ".join(f"`{f}`: string" for f in fields) + f", `{CORRUPT}`: string"
+    return F.from_json(_col(doc), f"struct<{ddl}>", STRICT_OPTIONS)
+
+
+def strict_field(parsed: Column | str, field: str) -> Column:
+    """A top-level field of a parsed document; NULL when it is not strict JSON."""
+    p = _col(parsed)
+    return F.when(p[CORRUPT].isNull(), p[field])
 
 
-def variant_path(v: Column, path: str) -> Column:
-    """The VARIANT at ``path`` (such as ``$.usd``) below ``v``, NULL if absent."""
-    return F.try_variant_get(v, path, "variant")
+def is_invalid(doc: Column | str, parsed: Column | str) -> Column:
+    """True when the document is present but not strict JSON."""
+    return _col(doc).isNotNull() & _col(parsed)[CORRUPT].isNotNull()
 
 
-def json_kind(v: Column) -> Column:
-    """The JSON type of a VARIANT value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, ..."""
-    return F.schema_of_variant(v)
+def json_path(text: Column | str, path: str) -> Column:
+    """The value at ``path`` (such as ``$.usd``) of a JSON text, NULL if absent."""
+    return F.get_json_object(_col(text), path)
 
 
-def json_number(v: Column) -> Column:
+def json_number(text: Column | str) -> Column:
     """A JSON number, or a string holding a decimal number, as DOUBLE.
 
-    NULL for JSON null, booleans, objects, arrays and any other text.
+    ``text`` is a value as ``parse_strict``/``json_path`` return it. NULL for
+    JSON null, booleans, objects, arrays and any other text.
     """
-    kind = json_kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
-    return (
-        F.when(numeric, F.try_variant_get(v, "$", "double"))
-        .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
-    )
+    t = _col(text)
+    return F.when(t.rlike(DECIMAL_TEXT), F.trim(t).try_cast("double"))
 
 
-def json_int(v: Column) -> Column:
+def json_int(text: Column | str) -> Column:
     """As ``json_number``, rounded to nearest (halves to even), NULL outside INT."""
-    return F.bround(json_number(v), 0).try_cast("int")
+    return F.bround(json_number(text), 0).try_cast("int")
 
 
-def json_text(v: Column) -> Column:
-    """A JSON value as compact JSON text; NULL for JSON null."""
-    return F.when(~F.is_variant_null(v), F.to_json(v))
+def is_json_string(obj_text: Column | str, key: str) -> Column:
+    """True when the compact JSON object text holds ``key`` with a string value."""
+    return _col(obj_text).rlike(r'[{,]"' + key + r'":"')
 
 
 def is_empty_object(doc: Column) -> Column:

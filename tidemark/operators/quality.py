@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import is_empty_object, json_kind, json_number, parse_strict, variant_path
+from tidemark.functions.json import is_empty_object, is_invalid, is_json_string, json_number, json_path, parse_strict, strict_field
 
 
 def payload_quality(raw: DataFrame) -> DataFrame:
     """Per asset, over every raw row (repeats included): rows, missing or
     empty market data, market data that is not strict JSON, unusable,
     non-positive and text-typed USD prices."""
-    md = parse_strict("market_data", ["current_price"])
-    usd = variant_path(F.col("_md.current_price"), "$.usd")
-    rows = raw.select("asset", "market_data", md.alias("_md")).select(
+    parsed = raw.select("asset", "market_data", parse_strict("market_data", ["current_price"]).alias("_md"))
+    picked = parsed.select(
+        "asset",
+        "market_data",
+        is_invalid("market_data", "_md").alias("invalid_md"),
+        strict_field("_md", "current_price").alias("_cp"),
+    ).select("*", json_path("_cp", "$.usd").alias("_usd"))
+    rows = picked.select(
         "asset",
         (F.col("market_data").isNull() | is_empty_object(F.col("market_data"))).alias("null_md"),
-        F.coalesce(F.col("_md.invalid"), F.lit(False)).alias("invalid_md"),
-        json_number(usd).alias("price"),
-        (json_kind(usd) == "STRING").alias("text"),
+        "invalid_md",
+        json_number("_usd").alias("price"),
+        is_json_string("_cp", "usd").alias("text"),
     )
     return rows.groupBy("asset").agg(
         F.count(F.lit(1)).alias("row_count"),

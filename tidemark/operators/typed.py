@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import json_int, json_number, parse_strict, variant_path
+from tidemark.functions.json import json_int, json_number, json_path, parse_strict, strict_field
 
 TYPED_COLUMNS = [
     "asset", "date", "id", "symbol", "name",
@@ -42,19 +42,28 @@ def extract_fields(snapshots: DataFrame) -> DataFrame:
     path, JSON null, a boolean or non-numeric text gives NULL, and so does
     every field of a document that is not strict JSON.
     """
-    md = parse_strict("market_data", ["current_price", "market_cap"])
-    dd = parse_strict("developer_data", ["forks", "stars"])
-    ps = parse_strict("public_interest_stats", ["alexa_rank"])
-    return (
-        snapshots.withColumn("_md", md)
-        .withColumn("_dd", dd)
-        .withColumn("_ps", ps)
-        .withColumn("current_price_usd", json_number(variant_path(F.col("_md.current_price"), "$.usd")))
-        .withColumn("market_cap_usd", json_number(variant_path(F.col("_md.market_cap"), "$.usd")))
-        .withColumn("forks", json_int(F.col("_dd.forks")))
-        .withColumn("stars", json_int(F.col("_dd.stars")))
-        .withColumn("alexa_rank", json_int(F.col("_ps.alexa_rank")))
-        .drop("_md", "_dd", "_ps")
+    # Three projections: parse each document once, pick the paths, convert.
+    parsed = snapshots.select(
+        "*",
+        parse_strict("market_data", ["current_price", "market_cap"]).alias("_md"),
+        parse_strict("developer_data", ["forks", "stars"]).alias("_dd"),
+        parse_strict("public_interest_stats", ["alexa_rank"]).alias("_ps"),
+    )
+    picked = parsed.select(
+        *snapshots.columns,
+        json_path(strict_field("_md", "current_price"), "$.usd").alias("_price"),
+        json_path(strict_field("_md", "market_cap"), "$.usd").alias("_cap"),
+        strict_field("_dd", "forks").alias("_forks"),
+        strict_field("_dd", "stars").alias("_stars"),
+        strict_field("_ps", "alexa_rank").alias("_rank"),
+    )
+    return picked.select(
+        *snapshots.columns,
+        json_number("_price").alias("current_price_usd"),
+        json_number("_cap").alias("market_cap_usd"),
+        json_int("_forks").alias("forks"),
+        json_int("_stars").alias("stars"),
+        json_int("_rank").alias("alexa_rank"),
     )
 
 

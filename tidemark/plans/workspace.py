@@ -46,7 +46,10 @@ class Market:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return anchor_dates(self.panel, self.registry)
+        # The typed history holds exactly one row per stored (asset, date), so
+        # the anchor's panel dates are the dates of its raw rows: read the two
+        # key columns alone, without deduplicating or parsing payloads.
+        return anchor_dates(self.raw.select("asset", "date"), self.registry)
 
     @cached_property
     def anchored(self) -> DataFrame:
