@@ -231,3 +231,63 @@ def fill_on_spine(anchored: DataFrame, registry: DataFrame, spine: DataFrame, gr
         .groupBy("asset", key)
         .agg(F.coalesce(F.avg("price"), F.lit(0.0)).alias("average_price_usd"))
     )
+
+
+def multi_grain_metrics(anchored: DataFrame, registry: DataFrame, dates: DataFrame, grains: list[str]) -> DataFrame:
+    """``period_metrics`` for several grains in one pass.
+
+    Every anchored row and every (asset, anchor date) grid row is tagged
+    with its period under each grain, so one aggregation keyed by (grain,
+    asset, period) and one window partitioned by (grain, asset) compute all
+    grains together. Columns: grain, asset, ordinal, period, then
+    ``SCORECARD``; equal, grain by grain, to ``period_metrics``.
+    """
+    grid = asset_grid(registry, dates, "date", "day").select(
+        "asset", "ordinal", "date",
+        F.lit(None).cast("double").alias("price"), F.lit(None).cast("double").alias("market_cap"),
+    )
+    data = anchored.select("asset", F.lit(None).cast("int").alias("ordinal"), "date", "price", "market_cap")
+    tags = F.array(*[
+        F.struct(
+            F.lit(g).alias("grain"),
+            period_start("date", g).alias("period"),
+            (F.col("date") == period_start("date", g)).alias("on_start"),
+        )
+        for g in grains
+    ])
+    rows = grid.unionByName(data).select("asset", "ordinal", "price", "market_cap", F.explode(tags).alias("t")).select(
+        "asset", "ordinal", "price", "market_cap", "t.grain", "t.period", "t.on_start"
+    )
+    p, c, s = F.col("price"), F.col("market_cap"), F.col("on_start")
+    per_period = rows.groupBy("grain", "asset", "period").agg(
+        F.max("ordinal").alias("ordinal"),
+        *moment_aggs(p, c),
+        F.sum(p).alias("_sp"), F.count(p).alias("_np"),
+        F.sum(F.when(s, p)).alias("_sp0"), F.count(F.when(s, p)).alias("_np0"),
+        F.sum(c).alias("_sc"), F.count(c).alias("_nc"),
+        F.sum(F.when(s, c)).alias("_sc0"), F.count(F.when(s, c)).alias("_nc0"),
+    )
+    upto = Window.partitionBy("grain", "asset").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("grain", "asset").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+
+    def running(total: str, n: str, total0: str, n0: str) -> tuple[Column, Column]:
+        last = F.try_divide(F.sum(total).over(upto), F.sum(n).over(upto))
+        prev_total = F.coalesce(F.sum(total).over(before), F.lit(0.0))
+        prev_n = F.coalesce(F.sum(n).over(before), F.lit(0))
+        first = F.try_divide(prev_total + F.coalesce(F.col(total0), F.lit(0.0)), prev_n + F.col(n0))
+        return F.coalesce(first, F.lit(0.0)), F.coalesce(last, F.lit(0.0))
+
+    fp, lp = running("_sp", "_np", "_sp0", "_np0")
+    fc, lc = running("_sc", "_nc", "_sc0", "_nc0")
+    out = per_period.select(
+        "grain", "asset", "ordinal", "period", *MOMENTS,
+        fc.alias("first_market_cap_usd"), lc.alias("last_market_cap_usd"),
+        fp.alias("first_price_usd"), lp.alias("last_price_usd"),
+    )
+    return out.select(
+        "grain", "asset", "ordinal", "period", *MOMENTS,
+        "first_market_cap_usd", "last_market_cap_usd",
+        growth(F.col("first_market_cap_usd"), F.col("last_market_cap_usd")).alias("market_cap_growth_rate"),
+        "first_price_usd", "last_price_usd",
+        growth(F.col("first_price_usd"), F.col("last_price_usd")).alias("price_growth_rate"),
+    )

@@ -54,3 +54,17 @@ class Market:
     @cached_property
     def anchored(self) -> DataFrame:
         return align_to_anchor(self.panel, self.dates)
+
+    def checkpointed(self) -> "Market":
+        """A workspace whose registry, anchor dates and anchored panel are
+        checkpointed to the shared folder (``spark.checkpoint.dir``).
+
+        For plans that read the anchored panel many times (one per grain),
+        the raw history is then deduplicated and parsed once, and each plan
+        starts from small stored tables instead of the full lineage.
+        """
+        out = Market(self.spark, self.root, raw=self._raw, registry=self._registry)
+        out.__dict__["registry"] = self.registry.checkpoint()
+        out.__dict__["dates"] = self.dates.checkpoint()
+        out.__dict__["anchored"] = self.anchored.checkpoint()
+        return out
