@@ -117,3 +117,18 @@ def test_results_do_not_depend_on_partitioning(spark, root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert not diff(one, many)
+
+
+def test_wide_row_leaders_equal_long_form_leaders(spark, root):
+    from tidemark.functions.choice import arg_greatest_by_suffix, greatest_by_suffix
+
+    folder = f"{root}/odd"
+    wide = jobs.build_wide_panel(spark, folder)
+    from_wide = wide.select(
+        "date",
+        arg_greatest_by_suffix(wide, PRICE_SUFFIX).alias("top_price_asset"),
+        greatest_by_suffix(wide, PRICE_SUFFIX).alias("top_price"),
+        arg_greatest_by_suffix(wide, "_market_cap_usd").alias("top_market_cap_asset"),
+        greatest_by_suffix(wide, "_market_cap_usd").alias("top_market_cap"),
+    )
+    assert not diff(rows(from_wide), rows(jobs.daily_price_leader(spark, folder)))

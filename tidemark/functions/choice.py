@@ -100,3 +100,18 @@ def array_arg_least_nonzero(items: Column) -> Column:
 def array_least_nonzero(values: Column) -> Column:
     """Array form of ``least_nonzero`` over an array of numbers."""
     return F.coalesce(F.array_min(F.filter(values, lambda x: x != 0)), F.lit(0.0))
+
+
+def arg_greatest_by_suffix(wide, suffix: str) -> Column:
+    """Array form of ``arg_greatest`` over a wide row: the name (column name
+    without ``suffix``) of the greatest value among the columns of ``wide``
+    ending in ``suffix``, in column order, values read as DOUBLE."""
+    cols = [c for c in wide.columns if c.endswith(suffix)]
+    return array_arg_greatest(pairs([c[: -len(suffix)] for c in cols], [F.col(f"`{c}`") for c in cols]))
+
+
+def greatest_by_suffix(wide, suffix: str) -> Column:
+    """The greatest value among the columns of ``wide`` ending in ``suffix``
+    (NULLs skipped; NULL when all are NULL)."""
+    cols = [F.col(f"`{c}`").cast("double") for c in wide.columns if c.endswith(suffix)]
+    return F.greatest(*cols) if len(cols) > 1 else cols[0]

@@ -255,7 +255,7 @@ def fetch_history(
             for req in pdf.to_dict("records"):
                 status, attempts, body = fetch_with_retry(transport, req, retries, delay)
                 out.append(
-                    (req["run_id"], req["requested_id"], req["date"], dt.datetime.utcnow().replace(tzinfo=None), status, attempts, body)
+                    (req["run_id"], req["requested_id"], req["date"], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, attempts, body)
                 )
                 if pause:
                     time.sleep(pause)
