@@ -29,7 +29,7 @@ SPINE_AS_OF = "2025-12-31"
 def build_typed_history(spark: SparkSession, root: str) -> DataFrame:
     """Parse raw snapshots into one typed row per (asset, date) and write the typed table."""
     m = Market(spark, root)
-    return materialize(m.typed, job_dir(spark, "typed_history"))
+    return materialize(m.typed, job_dir(spark, "typed_history", root))
 
 
 def entity_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def entity_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def build_long_panel(spark: SparkSession, root: str) -> DataFrame:
     """Long daily panel of listed assets, written as a fully rebuilt table."""
-    return materialize(Market(spark, root).panel, job_dir(spark, "long_panel"))
+    return materialize(Market(spark, root).panel, job_dir(spark, "long_panel", root))
 
 
 def align_to_anchor(spark: SparkSession, root: str) -> DataFrame:
@@ -255,13 +255,13 @@ def daily_least_nonzero_price(spark: SparkSession, root: str) -> DataFrame:
 def volatility_report(spark: SparkSession, root: str, months: int = 10) -> DataFrame:
     """The ten newest months of volatility extremes, newest first, exported as JSON records."""
     report = reports.volatility_report(Market(spark, root), months)
-    return export_json_records(report, job_dir(spark, "volatility_report"), [F.col("metric_time__month").desc()])
+    return export_json_records(report, job_dir(spark, "volatility_report", root), [F.col("metric_time__month").desc()])
 
 
 def growth_report(spark: SparkSession, root: str, weeks: int = 24) -> DataFrame:
     """The 24 newest weeks of price growth extremes, newest first, exported as JSON records."""
     report = reports.growth_report(Market(spark, root), weeks)
-    return export_json_records(report, job_dir(spark, "growth_report"), [F.col("metric_time__week").desc()])
+    return export_json_records(report, job_dir(spark, "growth_report", root), [F.col("metric_time__week").desc()])
 
 
 # Correlations ----------------------------------------------------------------
@@ -292,7 +292,7 @@ def correlation_quarterly(spark: SparkSession, root: str) -> DataFrame:
 def correlation_table(spark: SparkSession, root: str) -> DataFrame:
     """Overall, yearly and quarterly correlations in one table, written out."""
     table = _correlation(spark, root, ("overall", "yearly", "quarterly"))
-    return materialize(table, job_dir(spark, "correlation_table"))
+    return materialize(table, job_dir(spark, "correlation_table", root))
 
 
 # Data quality ----------------------------------------------------------------
@@ -381,7 +381,7 @@ def plan_missing_days(spark: SparkSession, root: str) -> DataFrame:
 
     m = Market(spark, root)
     work = ingest.plan_missing_days(m.table("fetch_runs"), m.raw)
-    return materialize(work, job_dir(spark, "missing_days"))
+    return materialize(work, job_dir(spark, "missing_days", root))
 
 
 def fetch_history_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -435,7 +435,7 @@ def land_history_responses(spark: SparkSession, root: str) -> DataFrame:
 
     m = Market(spark, root)
     landed = ingest.land_responses(m.raw, m.table("history_responses"), m.table("fetch_runs"))
-    return materialize(landed, job_dir(spark, "landed_history"))
+    return materialize(landed, job_dir(spark, "landed_history", root))
 
 
 def rows_after_watermark(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
@@ -458,7 +458,7 @@ def incremental_typed_load(spark: SparkSession, root: str, cutoff: str = INCREME
 
     raw = Market(spark, root).raw
     before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    table = AppendOnlyTable(spark, job_dir(spark, "typed_incremental"), TYPED_SCHEMA)
+    table = AppendOnlyTable(spark, job_dir(spark, "typed_incremental", f"{root}|{cutoff}"), TYPED_SCHEMA)
     table.append("1", typed_of(raw.filter(before)))
     table.append("2", ingest.after_watermark(typed_of(raw.filter(~before)), table.read()))
     return table.read()
@@ -497,7 +497,7 @@ def stream_validate_metric_requests(spark: SparkSession, root: str) -> DataFrame
     from tidemark.sources.tables import stream_table
     from tidemark.streaming.requests import validate_stream
 
-    out = job_dir(spark, "request_verdicts")
+    out = job_dir(spark, "request_verdicts", root)
     m = Market(spark, root)
     return validate_stream(stream_table(spark, root, "metric_requests"), m.registry, f"{out}/verdicts", f"{out}/_checkpoint")
 
@@ -507,7 +507,7 @@ def stream_typed_history(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.sources.tables import stream_table
     from tidemark.streaming.typed import typed_stream
 
-    out = job_dir(spark, "typed_stream")
+    out = job_dir(spark, "typed_stream", root)
     return typed_stream(stream_table(spark, root, "coin_history"), out, f"{out}/_checkpoint")
 
 
@@ -516,7 +516,7 @@ def stream_land_responses(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.sources.tables import stream_table
     from tidemark.streaming.landing import land_stream
 
-    out = job_dir(spark, "landing_stream")
+    out = job_dir(spark, "landing_stream", root)
     m = Market(spark, root)
     return land_stream(m.raw, stream_table(spark, root, "history_responses"), m.table("fetch_runs"), out, f"{out}/_checkpoint")
 

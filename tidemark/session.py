@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/tidemark/{name}/{uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """The folder below the shared folder where job ``name`` keeps its output.
+
+    With ``source`` (the input folder) the path is stable for that job and
+    input, so a rerun finds its own earlier table, commit log and stream
+    checkpoint; without it, each call gets a fresh folder.
+    """
+    if source is None:
+        return f"{shared_dir(spark)}/tidemark/{name}/{uuid.uuid4().hex}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tidemark/{name}/{digest}"
