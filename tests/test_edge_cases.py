@@ -199,3 +199,33 @@ def test_fetch_history_runs_on_executors(spark):
     out = ingest.fetch_history(work, ingest.ReplayTransport, delay=0.0, pause=0.0, partitions=2)
     got = {r["requested_id"]: (r["status"], r["attempts"], r["body"]) for r in out.collect()}
     assert got == {"a": (200, 3, '{"id": "a"}'), "b": (None, 1, None)}
+
+
+def test_stack_assets_labels_each_table(spark):
+    from tidemark.operators.panel import stack_assets
+
+    a = spark.createDataFrame([(D("2024-01-01"), 1.0)], "date DATE, price DOUBLE")
+    b = spark.createDataFrame([(D("2024-01-01"), 2.0), (D("2024-01-02"), 3.0)], "date DATE, price DOUBLE")
+    got = sorted(tuple(r) for r in stack_assets({"a": a, "b": b}).collect())
+    assert got == [("a", D("2024-01-01"), 1.0), ("b", D("2024-01-01"), 2.0), ("b", D("2024-01-02"), 3.0)]
+
+
+def test_exports_round_trip(spark):
+    from tidemark.session import job_dir
+    from tidemark.sources.sinks import export_csv, export_json_records
+
+    df = spark.createDataFrame([(D("2024-02-01"), 0.5, "x"), (D("2024-01-01"), None, None)], "m DATE, v DOUBLE, s STRING")
+    back = export_json_records(df, job_dir(spark, "test_export_json"), [F.col("m").desc()])
+    assert [tuple(r) for r in back.collect()] == [(D("2024-02-01"), 0.5, "x"), (D("2024-01-01"), None, None)]
+    csv = export_csv(df, job_dir(spark, "test_export_csv"))
+    assert sorted(r["m"] for r in csv.collect()) == [D("2024-01-01"), D("2024-02-01")]
+
+
+def test_time_spine_bounds(spark):
+    from tidemark.operators.cumulative import time_spine
+
+    spine = time_spine(spark, "2025-12-31")
+    r = spine.agg(F.min("date_day"), F.max("date_day"), F.count(F.lit(1))).first()
+    assert (r[0], r[1], r[2]) == (D("2016-01-03"), D("2026-01-30"), 3681)
+    q = spine.filter(F.col("date_day") == "2025-11-15").first()
+    assert q["almost_fiscal_quarter"] == D("2025-10-01") and q["metric_time"] == D("2025-11-15")

@@ -132,3 +132,11 @@ def test_wide_row_leaders_equal_long_form_leaders(spark, root):
         greatest_by_suffix(wide, "_market_cap_usd").alias("top_market_cap"),
     )
     assert not diff(rows(from_wide), rows(jobs.daily_price_leader(spark, folder)))
+
+
+def test_writing_jobs_rerun_to_the_same_table(spark, root):
+    folder = f"{root}/odd"
+    for job in (jobs.incremental_typed_load, jobs.land_history_responses, jobs.stream_typed_history):
+        first = rows(job(spark, folder))
+        again = rows(job(spark, folder))
+        assert first and not diff(first, again), job.__name__
