@@ -88,9 +88,9 @@ def asset_grid(registry: DataFrame, periods: DataFrame, key: str, grain: str) ->
     return grid.join(F.broadcast(periods), key, "left_semi")
 
 
-def to_wide(panel: DataFrame, assets: list[str]) -> DataFrame:
-    """Long panel -> ``date`` plus ``<asset>_current_price_usd`` and
-    ``<asset>_market_cap_usd`` per asset, in list order. Gaps are NULL.
+def to_wide(panel: DataFrame, assets: list[str], price_suffix: str = PRICE_SUFFIX, cap_suffix: str = CAP_SUFFIX) -> DataFrame:
+    """Long panel -> ``date`` plus ``<asset><price_suffix>`` and
+    ``<asset><cap_suffix>`` per asset, in list order. Gaps are NULL.
 
     The column list is schema, so the asset names are passed in.
     """
@@ -101,11 +101,26 @@ def to_wide(panel: DataFrame, assets: list[str]) -> DataFrame:
     )
     cols = [F.col("date")]
     for a in assets:
-        cols.append(F.col(f"`{a}_p`").alias(a + PRICE_SUFFIX))
-        cols.append(F.col(f"`{a}_c`").alias(a + CAP_SUFFIX))
+        cols.append(F.col(f"`{a}_p`").alias(a + price_suffix))
+        cols.append(F.col(f"`{a}_c`").alias(a + cap_suffix))
     return pivoted.select(*cols)
 
 
+def wide_from_raw(typed: DataFrame, registry: DataFrame, assets: list[str], target: DataFrame | None = None) -> DataFrame:
+    """Incremental wide panel straight from typed history: one row per date
+    with ``<asset>_price`` and ``<asset>_market_cap``.
+
+    With ``target`` (the wide table loaded so far) only dates later than its
+    latest date are returned, one watermark for the whole table; a target
+    without rows returns everything. The caller appends the result.
+    """
+    rows = long_panel(typed, registry)
+    if target is not None:
+        mark = target.agg(F.max("date")).scalar()
+        rows = rows.filter(mark.isNull() | (F.col("date") > mark))
+    return to_wide(rows, assets, "_price", "_market_cap")
+
+
 def select_series(wide: DataFrame, suffix: str = PRICE_SUFFIX, value: str = "price") -> DataFrame:
     """Wide panel -> long ``(asset, date, series, value)`` from the columns ending in ``suffix``.
 
