@@ -367,6 +367,12 @@ def explode_market_chart_all_points(spark: SparkSession, root: str) -> DataFrame
 
 INCREMENTAL_CUTOFF = "2025-12-17 00:00:00"
 
+# Columns of the typed history table.
+TYPED_SCHEMA = (
+    "asset STRING, date DATE, id STRING, symbol STRING, name STRING, current_price_usd DOUBLE, "
+    "market_cap_usd DOUBLE, forks INT, stars INT, alexa_rank INT"
+)
+
 
 def normalize_asset_lists(spark: SparkSession, root: str) -> DataFrame:
     """Each downloader run's asset list as ordered provider ids and asset names."""
@@ -464,11 +470,6 @@ def incremental_typed_load(spark: SparkSession, root: str, cutoff: str = INCREME
     return table.read()
 
 
-TYPED_SCHEMA = (
-    "asset STRING, date DATE, id STRING, symbol STRING, name STRING, current_price_usd DOUBLE, "
-    "market_cap_usd DOUBLE, forks INT, stars INT, alexa_rank INT"
-)
-
 
 # Metric queries ----------------------------------------------------------------
 
