@@ -151,7 +151,8 @@ def landing_state(fresh: DataFrame) -> DataFrame:
     """
     row = F.struct(*RAW_COLUMNS[2:])
     later_first = F.struct(
-        (-F.unix_micros(F.col("fetch_key.t").cast("timestamp"))).alias("t"), (-F.col("fetch_key.id")).alias("id")
+        (-F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), F.col("fetch_key.t"))).alias("t"),
+        (-F.col("fetch_key.id")).alias("id"),
     )
     return fresh.groupBy("asset", "date").agg(
         F.min(F.struct("run_key", later_first.alias("fetch"), row.alias("row"))).alias("first"),
