@@ -540,6 +540,67 @@ SELECT s.asset, s.date, s.id, s.symbol, s.name, s.current_price_usd, s.market_ca
 FROM t2_typed s LEFT JOIN marks m ON m.asset = s.asset
 WHERE m.mark IS NULL OR s.date > m.mark"""
 
+
+# The fifteen per-asset metric names and the eighteen cross-asset names.
+_ASSET_METRIC_NAMES = [
+    "average_price_usd", "average_price_usd_sq", "average_market_cap_usd", "average_market_cap_usd_sq",
+    "price_variance", "market_cap_variance", "price_volatility", "market_cap_volatility",
+    "first_market_cap_usd", "last_market_cap_usd", "market_cap_growth_rate",
+    "first_price_usd", "last_price_usd", "price_growth_rate", "price_moving_average_7d",
+]
+_TIME_ITEMS = ["metric_time", "metric_time__day", "metric_time__week", "metric_time__month",
+               "metric_time__quarter", "metric_time__year"]
+
+
+def _sql_list(values: list[str]) -> str:
+    return "[" + ", ".join(f"'{v}'" for v in values) + "]"
+
+
+VALIDATE_METRIC_REQUESTS_SQL = f"""WITH catalog AS (
+  SELECT list(name) AS names FROM (
+    SELECT r.asset || '_' || m AS name FROM coin_registry r, unnest({_sql_list(_ASSET_METRIC_NAMES)}) t(m)
+    UNION ALL SELECT unnest({_sql_list(list(CROSS_ASSET_EXPRESSIONS))})
+  )
+),
+req AS (
+  SELECT request_id,
+         CASE WHEN json_valid(arguments) AND json_type(arguments) = 'OBJECT' THEN CAST(arguments AS JSON) END AS j
+  FROM metric_requests
+),
+f AS (
+  SELECT request_id, j,
+         json_type(j, '$.metrics') AS mt, json_type(j, '$.groupBy') AS gt,
+         json_type(j, '$.orderBy') AS ot, json_type(j, '$.limit') AS lt,
+         CASE WHEN json_type(j, '$.metrics') = 'ARRAY' THEN json_extract_string(j, '$.metrics[*]') END AS metrics,
+         CASE WHEN json_type(j, '$.groupBy') = 'ARRAY' THEN json_extract_string(j, '$.groupBy[*]') ELSE [] END AS gb,
+         CASE WHEN json_type(j, '$.orderBy') = 'ARRAY' THEN json_extract_string(j, '$.orderBy[*]') ELSE [] END AS ob,
+         CASE WHEN json_type(j, '$.limit') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              AND CAST(json_extract_string(j, '$.limit') AS DOUBLE) >= 0
+              THEN CAST(json_extract_string(j, '$.limit') AS DOUBLE) END AS lim
+  FROM req
+),
+checked AS (
+  SELECT request_id, lim,
+    CASE
+      WHEN j IS NULL THEN 'malformed'
+      WHEN mt IS DISTINCT FROM 'ARRAY' OR len(metrics) = 0 THEN 'no_metrics'
+      WHEN len(list_filter(metrics, lambda x: NOT list_contains(names, x))) > 0 THEN 'unknown_metric'
+      WHEN (gt IS NOT NULL AND gt <> 'ARRAY')
+           OR len(list_filter(gb, lambda x: NOT list_contains({_sql_list(_TIME_ITEMS)}, x))) > 0
+           OR len(gb) > 1 THEN 'bad_group_by'
+      WHEN (ot IS NOT NULL AND ot <> 'ARRAY')
+           OR len(list_filter(ob, lambda x: NOT (
+                list_contains(metrics, CASE WHEN starts_with(x, '-') THEN x[2:] ELSE x END)
+                OR list_contains(gb, CASE WHEN starts_with(x, '-') THEN x[2:] ELSE x END)
+                OR ((CASE WHEN starts_with(x, '-') THEN x[2:] ELSE x END) = 'metric_time'
+                    AND len(list_filter(gb, lambda g: list_contains({_sql_list(_TIME_ITEMS)}, g))) > 0)))) > 0
+           THEN 'bad_order_by'
+      WHEN lt IS NOT NULL AND lim IS NULL THEN 'bad_limit'
+    END AS reason
+  FROM f CROSS JOIN catalog
+)
+SELECT request_id, reason IS NULL AS is_valid, reason, CAST(trunc(lim) AS BIGINT) AS limit_rows FROM checked"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "build_typed_history": BUILD_TYPED_HISTORY_SQL,
@@ -596,4 +657,6 @@ REFERENCE_SQL = {
     "read_selected_history": READ_SELECTED_HISTORY_SQL,
     "rows_after_watermark": ROWS_AFTER_WATERMARK_SQL,
     "incremental_typed_load": INCREMENTAL_TYPED_LOAD_SQL,
+    "validate_metric_requests": VALIDATE_METRIC_REQUESTS_SQL,
+    "stream_validate_metric_requests": VALIDATE_METRIC_REQUESTS_SQL,
 }
