@@ -84,7 +84,11 @@ def latest_run_assets(runs: DataFrame) -> DataFrame:
 
 
 def read_selected_history(raw: DataFrame, assets: DataFrame) -> DataFrame:
-    """Raw rows of the named assets, unchanged and with repeats."""
+    """Raw rows of the named assets, unchanged and with repeats.
+
+    ``assets`` is one run's asset list (the items of a single argument
+    string), so it is broadcast; the raw history is only scanned.
+    """
     return raw.join(F.broadcast(assets), "asset", "left_semi")
 
 
