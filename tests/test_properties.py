@@ -140,3 +140,16 @@ def test_writing_jobs_rerun_to_the_same_table(spark, root):
         first = rows(job(spark, folder))
         again = rows(job(spark, folder))
         assert first and not diff(first, again), job.__name__
+
+
+def test_holdout_error_of_an_exact_trend_is_zero(spark):
+    from tidemark.operators.forecast import holdout_error
+
+    # Made-up prices shrinking exactly 2% a day, plus an odd NULL and a zero day.
+    series = {f"2024-01-{d:02d}": 50 * 0.98 ** (d - 1) for d in range(1, 31)}
+    series["2024-01-05"] = None
+    series["2024-01-06"] = 0.0
+    m = Market(spark, "", raw=history(spark, {"alpha": series}), registry=registry(spark, ["alpha"], "alpha"))
+    r = holdout_error(m.panel, holdout=7).first()
+    assert r["asset"] == "alpha" and r["days"] == 7
+    assert r["mape"] == pytest.approx(0.0, abs=1e-6)
