@@ -31,7 +31,7 @@ def export_json_records(df: DataFrame, path: str, order_by: list | None = None)
     For ordered reports (a bounded top-k) the rows go to one file in order.
     """
     if order_by:
-        df.coalesce(1).orderBy(*order_by).write.mode("overwrite").json(path)
+        df.orderBy(*order_by).coalesce(1).write.mode("overwrite").json(path)
         return df.sparkSession.read.schema(df.schema).json(path).orderBy(*order_by)
     df.write.mode("overwrite").json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
