@@ -10,7 +10,7 @@ which overlap so that any two of similar size meet in one.
 Documents that share a signature are candidates. Most belong to groups of
 copies: each is compared with one document it shares most signatures with.
 Only documents that this leaves in different components are then compared
-pairwise, after a bound on their difference from coarse counts, so that a
+pairwise, after bounds on their difference from counts, so that a
 large group of copies never becomes all its pairs.
 """
 
@@ -35,8 +35,9 @@ ship_with_tasks(__name__)
 
 #: Words of an n-gram, and the least similarity of a link in percent.
 NGRAM, PERCENT = 5, 80
-#: Coarse counts of a set, for bounds on how much two sets differ.
-COUNTS = 64
+#: Counts of a set's n-grams in so many parts bound how much two sets differ:
+#: few for all documents under a signature, more for the pairs that are left.
+COARSE, FINE = 64, 1024
 #: Documents under one signature that are compared in one group; more are split into blocks.
 BLOCK = 2000
 
@@ -182,36 +183,60 @@ def add_set_counts(documents: DataFrame, n: int, into: str = "ngrams") -> DataFr
     return add_column(documents, into, "bigint", lambda: lambda batch: NgramSets(batch.column("text"), n).sizes.tolist())
 
 
-def _coarse(texts: DataFrame, n: int) -> DataFrame:
-    """Each text's n-grams counted in COUNTS parts, as 16-bit numbers."""
+def _add_counts(texts: DataFrame, n: int, parts: int) -> DataFrame:
+    """Column ``counts``: each text's n-grams counted in ``parts``, up to 255 in each."""
 
     def start():
         def column(batch: pa.RecordBatch) -> list[bytes]:
             sets = NgramSets(batch.column("text"), n)
-            at = sets.row * COUNTS + (mixed(sets.hashes) % np.uint64(COUNTS)).astype(np.int64)
-            counts = np.bincount(at, minlength=batch.num_rows * COUNTS).reshape(-1, COUNTS)
-            return [row.tobytes() for row in np.minimum(counts, 65535).astype(np.uint16)]
+            at = sets.row * parts + (mixed(sets.hashes) % np.uint64(parts)).astype(np.int64)
+            counts = np.bincount(at, minlength=batch.num_rows * parts).reshape(-1, parts)
+            return [row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8)]
 
         return column
 
-    return add_set_counts(add_column(texts, "counts", "binary", start), n, "size").select("doc_id", "counts", "size")
+    return add_column(texts, "counts", "binary", start)
+
+
+def _counts(column: pa.Array) -> np.ndarray:
+    """One row of counts for each value."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1).astype(np.int16)
+
+
+def _possible(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that can be similar by their fine counts."""
+    counted = add_set_counts(_add_counts(texts, n, FINE), n, "size")
+    counted = stored(counted.select("doc_id", "counts", "size"), "fine-counts")
+    for side in ("a", "b"):
+        own = counted.select(F.col("doc_id").alias(side), F.col("counts").alias(f"counts_{side}"), F.col("size").alias(f"size_{side}"))
+        pairs = pairs.join(own, side)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.abs(_counts(batch.column("counts_a")) - _counts(batch.column("counts_b"))).sum(axis=1)
+            both = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(differ <= most_different(both, percent)))
+
+    return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
 def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs of documents under one signature that lie in different components
-    and, by their coarse counts, can be similar."""
+    and, by their counts, can be similar."""
     placed = shared.join(component.withColumnsRenamed({"node": "doc_id"}), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_ = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("signature")
     members = placed.join(open_, "signature").select("signature", "doc_id", "component", F.expr(f"int(ceil(size / {BLOCK}))").alias("blocks"))
+    texts = rows_with_keys(texts, stored(members.select("doc_id").distinct(), "open-documents"), "doc_id")
+    counted = add_set_counts(_add_counts(texts, n, COARSE), n, "size").select("doc_id", "counts", "size")
     # A large group is dealt out in blocks, and each pair of blocks is a group of its own.
     members = members.withColumn("block", F.expr("int(pmod(xxhash64(doc_id), blocks))")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     members = members.select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "component")
-    members = members.join(_coarse(rows_with_keys(texts, stored(members.select("doc_id").distinct(), "open-documents"), "doc_id"), n), "doc_id")
+    members = members.join(counted, "doc_id")
 
     def pairs(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
         doc, part, size = (group.column(c).to_numpy() for c in ("doc_id", "component", "size"))
-        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint16).reshape(-1, COUNTS).astype(np.int32)
+        counts = _counts(group.column("counts"))
         a, b = [], []
         for i in range(len(doc) - 1):
             later = i + 1 + np.flatnonzero(part[i + 1 :] != part[i])
@@ -221,7 +246,8 @@ def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n:
         none = [np.zeros(0, np.int64)]
         return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
 
-    return members.groupBy("signature", "i", "j").applyInArrow(pairs, "a bigint, b bigint").distinct()
+    across = members.groupBy("signature", "i", "j").applyInArrow(pairs, "a bigint, b bigint").distinct()
+    return _possible(across, texts, n, percent)
 
 
 def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
