@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontaminate, packing, similar, substrings, tokens, toxicity
+from tidemark.llm import decontaminate, html, likelihood, packing, similar, substrings, tokens, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 % alike."""
     return similar.similar_documents(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of each page."""
+    return html.page_texts(table(spark, folder, "pages"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a language model of all documents predicts each one."""
+    return likelihood.document_likelihood(table(spark, folder, "documents"))
