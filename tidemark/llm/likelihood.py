@@ -95,13 +95,19 @@ class Network:
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
         """Neighbours' embeddings, each weighted by its place, through tanh."""
-        return np.tanh(np.einsum("npd,pd->nd", self.embed[around], 1 + self.gate))
+        return np.tanh(sum(np.take(self.embed * (1 + gate), own, axis=0) for gate, own in zip(self.gate, around.T, strict=True)))
 
     @staticmethod
     def _log_softmax(x: np.ndarray) -> np.ndarray:
         x -= x.max(axis=1, keepdims=True)
         return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
+    @staticmethod
+    def _softmax(x: np.ndarray) -> np.ndarray:
+        np.exp(x - x.max(axis=1, keepdims=True), out=x)
+        x /= x.sum(axis=1, keepdims=True)
+        return x
+
     def log_probability(self, target: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Of each target word, given its neighbours."""
         group, member = np.divmod(target, CLASSES)
@@ -115,7 +121,7 @@ class Network:
         """One gradient step on a batch of words."""
         group, member = np.divmod(target, CLASSES)
         hidden = self.hidden(around)
-        error = np.exp(self._log_softmax(hidden @ self.to_class + self.class_bias))
+        error = self._softmax(hidden @ self.to_class + self.class_bias)
         error[np.arange(len(target)), group] -= 1
         back = error @ self.to_class.T
         step = rate / len(target)
@@ -123,7 +129,7 @@ class Network:
         self.class_bias -= 30 * step * error.sum(axis=0)
         for c, own in _by_group(group):
             h = hidden[own]
-            error = np.exp(self._log_softmax(h @ self.to_word[c] + self.word_bias[c]))
+            error = self._softmax(h @ self.to_word[c] + self.word_bias[c])
             error[np.arange(len(own)), member[own]] -= 1
             back[own] += error @ self.to_word[c].T
             part = rate / (len(own) + 30) * 10
