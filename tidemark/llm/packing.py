@@ -29,24 +29,27 @@ from tidemark.llm.words import text_slices
 ship_with_tasks(__name__)
 
 #: Tokens in a sequence, and in a piece of a document's rest at most.
-SEQUENCE, PIECE = 1024, 256
+SEQUENCE, PIECE = 1024, 128
 #: Sequences that are balanced together.
-GROUP = 192
+GROUP = 96
 
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
     """Share out the numbered ``sizes`` over ``windows`` with nearly equal sums."""
-    # A partial solution holds (sum, tree of items) by window, the fullest first; a tree is an item or a pair of trees.
-    heap = [(-size, i, [(size, i)] + [(0, None)] * (windows - 1)) for i, size in enumerate(sizes)]
+    # A partial solution lists (sum, tree of items) of its filled windows, the fullest first; a tree is an item or a pair of trees.
+    heap = [(-size if windows > 1 else 0, i, [(size, i)]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     n = len(heap)
     while len(heap) > 1:
         _, _, a = heapq.heappop(heap)
         _, _, b = heapq.heappop(heap)
-        merged = [(s + t, (x, y) if x is not None and y is not None else x if y is None else y) for (s, x), (t, y) in zip(a, reversed(b), strict=True)]
+        b.reverse()
+        apart = windows - len(b)  # b's emptiest windows meet a's fullest, so these are left as they are
+        met = [(s + t, (x, y)) for (s, x), (t, y) in zip(a[apart:], b, strict=False)]
+        merged = a[:apart] + met + b[len(met) :]
         merged.sort(key=lambda w: -w[0])
         n += 1
-        heapq.heappush(heap, (merged[-1][0] - merged[0][0], n, merged))
+        heapq.heappush(heap, ((merged[-1][0] if len(merged) == windows else 0) - merged[0][0], n, merged))
     return [_items(tree) for _, tree in heap[0][2]] if heap else []
 
 

@@ -12,7 +12,6 @@ import heapq
 import json
 from functools import lru_cache
 
-import numpy as np
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -116,4 +115,4 @@ def encoder(vocabulary: dict):
     byte_of = {letter: b for b, letter in enumerate(byte_letters())}
     ids = {bytes(byte_of[c] for c in token): i for token, i in vocabulary["ids"].items() if token not in vocabulary["special"]}
     encoding = tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ids, special_tokens=vocabulary["special"])
-    return lambda text: np.asarray(encoding.encode(text or "", allowed_special="all"), dtype=np.uint32)
+    return lambda text: encoding.encode_to_numpy(text or "", allowed_special="all")
