@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import D, history, registry
+from tests.replay import ReplayTransport
 from tidemark.functions.choice import (
     arg_greatest, arg_least_nonzero, array_arg_greatest, array_arg_least_nonzero, array_least_nonzero, least_nonzero,
     pairs, safe_divide,
@@ -196,7 +197,7 @@ def test_fetch_history_runs_on_executors(spark):
         [(1, "a", D("2024-01-01"), 200, 3, '{"id": "a"}'), (1, "b", D("2024-01-01"), None, None, None)],
         "run_id BIGINT, requested_id STRING, date DATE, recorded_status INT, recorded_attempts INT, recorded_body STRING",
     )
-    out = ingest.fetch_history(work, ingest.ReplayTransport, delay=0.0, pause=0.0, partitions=2)
+    out = ingest.fetch_history(work, ReplayTransport, delay=0.0, pause=0.0, partitions=2)
     got = {r["requested_id"]: (r["status"], r["attempts"], r["body"]) for r in out.collect()}
     assert got == {"a": (200, 3, '{"id": "a"}'), "b": (None, 1, None)}
 

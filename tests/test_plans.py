@@ -8,14 +8,14 @@ import pytest
 from tidemark import jobs
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
-PYTHON_JOBS = {"correlation_overall", "correlation_yearly", "correlation_quarterly", "fetch_history_snapshots"}
+PYTHON_JOBS = {"correlation_overall", "correlation_yearly", "correlation_quarterly"}
 
 PLANNED = [
     "asset_moments_monthly", "asset_moments_daily", "monthly_asset_scorecard", "weekly_asset_scorecard",
     "market_summary_quarterly", "expanding_mean_daily", "price_moving_average_weekly", "fill_on_spine",
     "daily_top_markets", "top_markets", "metrics_by_symbol", "payload_quality_by_asset", "duplicate_snapshots",
     "explode_market_chart", "plan_missing_days", "fetch_run_outcomes", "validate_metric_requests",
-    "answer_metric_requests", "forecast_prices", "correlation_overall", "fetch_history_snapshots",
+    "answer_metric_requests", "forecast_prices", "correlation_overall",
     "rows_after_watermark", "anchor_coverage_by_asset",
 ]
 

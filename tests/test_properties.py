@@ -86,12 +86,12 @@ def test_wide_panel_round_trip(spark, market):
 
 
 def test_forecast_matches_numpy_fit(spark, market):
-    fit = {r["asset"]: r for r in fit_trend(market.panel, window=60).collect()}
+    fit = {r["asset"]: r for r in fit_trend(market.panel, half_life=60).collect()}
     pdf = market.panel.toPandas()
     for asset, g in pdf[pdf.price > 0].groupby("asset"):
         x = pd.to_datetime(g.date).map(lambda d: d.toordinal() - 719163).to_numpy(dtype=float)
-        keep = x > x.max() - 60
-        slope, intercept = np.polyfit(x[keep], np.log(g.price.to_numpy()[keep]), 1)
+        weight = 60 / (60 + x.max() - x)
+        slope, intercept = np.polyfit(x, np.log(g.price.to_numpy()), 1, w=np.sqrt(weight))
         assert fit[asset]["slope"] == pytest.approx(slope, rel=1e-6, abs=1e-12)
         assert fit[asset]["intercept"] == pytest.approx(intercept, rel=1e-9)
 
@@ -153,3 +153,20 @@ def test_holdout_error_of_an_exact_trend_is_zero(spark):
     r = holdout_error(m.panel, holdout=7).first()
     assert r["asset"] == "alpha" and r["days"] == 7
     assert r["mape"] == pytest.approx(0.0, abs=1e-6)
+
+
+def test_old_prices_count_and_gaps_drop_no_day(spark):
+    from tidemark.operators.forecast import holdout_error
+
+    # Made-up prices: a year without data lies before the last two days; beta has a single day.
+    old = {f"2022-01-{d:02d}": 10.0 * 1.01 ** d for d in range(1, 21)}
+    new = {"2023-03-01": 50.0, "2023-03-02": 51.0}
+
+    def market_of(first):
+        prices = {"alpha": {**old, **new, "2022-01-01": first}, "beta": {"2023-03-02": 5.0}}
+        return Market(spark, "", raw=history(spark, prices), registry=registry(spark, ["alpha", "beta"], "alpha"))
+
+    price = [forecast(market_of(first).panel, horizon=1).filter("asset = 'alpha'").first()["forecast_price"] for first in (10.0, 20.0)]
+    assert price[0] != price[1]
+    errors = {r["asset"]: (r["days"], r["mape"] is None) for r in holdout_error(market_of(10.0).panel).collect()}
+    assert errors == {"alpha": (2, False), "beta": (1, True)}

@@ -38,23 +38,37 @@ def parse_strict(doc: Column | str, fields: list[str]) -> Column:
     """Parse ``doc`` keeping top-level ``fields`` as JSON text, plus
     ``_corrupt_record`` (set when the document is not strict JSON).
 
+    The document is read as a member of a wrapping object that ends with a
+    member of its own: only a document that is whole and followed by nothing
+    else leaves that last member readable.
+
     Give the result a column of its own (``select(parse_strict(...).alias(n))``)
     and read it with ``strict_field``/``is_invalid``: Catalyst then keeps one
     parse per document instead of inlining the parser into every use.
     """
-    ddl = ", ".join(f"`{f}`: string" for f in fields) + f", `{CORRUPT}`: string"
-    return F.from_json(_col(doc), f"struct<{ddl}>", STRICT_OPTIONS)
+    ddl = ", ".join(f"`{f}`: string" for f in fields)
+    return F.from_json(wrapped(doc), f"struct<doc: struct<{ddl}>, end: int, `{CORRUPT}`: string>", STRICT_OPTIONS)
+
+
+def wrapped(doc: Column | str) -> Column:
+    """``doc`` as member ``doc`` of an object whose last member is ``end``."""
+    return F.concat(F.lit('{"doc":'), _col(doc), F.lit(',"end":1}'))
+
+
+def is_strict(parsed: Column | str) -> Column:
+    """True when a parsed document is strict JSON from its first to its last character."""
+    p = _col(parsed)
+    return p[CORRUPT].isNull() & p["end"].isNotNull()
 
 
 def strict_field(parsed: Column | str, field: str) -> Column:
     """A top-level field of a parsed document; NULL when it is not strict JSON."""
-    p = _col(parsed)
-    return F.when(p[CORRUPT].isNull(), p[field])
+    return F.when(is_strict(parsed), _col(parsed)["doc"][field])
 
 
 def is_invalid(doc: Column | str, parsed: Column | str) -> Column:
     """True when the document is present but not strict JSON."""
-    return _col(doc).isNotNull() & _col(parsed)[CORRUPT].isNotNull()
+    return _col(doc).isNotNull() & ~F.coalesce(is_strict(parsed), F.lit(False))
 
 
 def json_path(text: Column | str, path: str) -> Column:
@@ -66,10 +80,12 @@ def json_number(text: Column | str) -> Column:
     """A JSON number, or a string holding a decimal number, as DOUBLE.
 
     ``text`` is a value as ``parse_strict``/``json_path`` return it. NULL for
-    JSON null, booleans, objects, arrays and any other text.
+    JSON null, booleans, objects, arrays and any other text, and for numbers
+    too large for a DOUBLE.
     """
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_TEXT), F.trim(t).try_cast("double"))
+    number = F.when(t.rlike(DECIMAL_TEXT), F.trim(t).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def json_int(text: Column | str) -> Column:
@@ -82,6 +98,11 @@ def is_json_string(obj_text: Column | str, key: str) -> Column:
     return _col(obj_text).rlike(r'[{,]"' + key + r'":"')
 
 
+def holds_text(doc: Column | str, key: str) -> Column:
+    """True when the JSON document ``doc`` has a string under ``key``."""
+    return _col(doc).rlike(r'"' + key + r'"\s*:\s*"')
+
+
 def is_empty_object(doc: Column) -> Column:
     """True when the text is the empty JSON object ``{}``."""
     return doc.rlike(r"^\s*\{\s*\}\s*$")

@@ -120,6 +120,12 @@ def metrics_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return metrics.metrics_by_symbol(m.typed, m.registry, m.dates)
 
 
+def rebrand_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every name an asset has been listed under: when, and its price, market cap and volatility."""
+    m = Market(spark, root)
+    return metrics.metrics_by_name(m.typed, m.registry, m.dates)
+
+
 def yearly_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per asset and year over the full typed history, published as the view ``yearly_stats``."""
     m = Market(spark, root)
@@ -331,6 +337,16 @@ def top_markets(spark: SparkSession, root: str) -> DataFrame:
     return top(m.panel, m.typed, m.registry)
 
 
+def top_markets_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """For each downloader run, the five largest of the assets it asked for on its own day."""
+    from tidemark.operators.ingest import normalize_asset_lists as requested
+    from tidemark.operators.markets import top_markets_by_run as top
+
+    m = Market(spark, root)
+    runs = m.table("fetch_runs")
+    return top(m.panel, m.typed, m.registry, runs, requested(runs))
+
+
 def best_mover(spark: SparkSession, root: str) -> DataFrame:
     """The coin name with the highest mean seven-day change among the top markets."""
     from tidemark.operators.markets import best_mover as best
@@ -390,36 +406,6 @@ def plan_missing_days(spark: SparkSession, root: str) -> DataFrame:
     return materialize(work, job_dir(spark, "missing_days", root))
 
 
-def fetch_history_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch every planned missing day of the latest downloader run.
-
-    The provider is replayed from the recorded responses (their status, tries
-    and body), so the run exercises the retry loop without a network; a live
-    run passes an HTTP transport factory to ``ingest.fetch_history``.
-    """
-    from tidemark.operators import ingest
-
-    m = Market(spark, root)
-    runs = m.table("fetch_runs")
-    work = ingest.plan_missing_days(runs, m.raw)
-    latest = runs.agg(F.max(F.struct("started_at", "run_id")).alias("k")).select(F.col("k.run_id").alias("run_id"))
-    work = work.join(F.broadcast(latest), "run_id", "left_semi")
-    recorded = (
-        m.table("history_responses")
-        .groupBy("requested_id", F.col("requested_date").alias("date"))
-        .agg(F.max(F.struct("fetched_at", "response_id", "status", "attempts", "body")).alias("r"))
-        .select(
-            "requested_id",
-            "date",
-            F.col("r.status").alias("recorded_status"),
-            F.col("r.attempts").alias("recorded_attempts"),
-            F.col("r.body").alias("recorded_body"),
-        )
-    )
-    work = work.join(recorded, ["requested_id", "date"], "left")
-    return ingest.fetch_history(work, ingest.ReplayTransport, retries=5, delay=0.0, pause=0.0)
-
-
 def fetch_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per downloader run: successes, give-ups, not-found, failures and tries."""
     from tidemark.operators import ingest
@@ -471,6 +457,15 @@ def incremental_typed_load(spark: SparkSession, root: str, cutoff: str = INCREME
 
 
 
+def replay_typed_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Typed history loaded month by month of arrival, each month's rows a
+    partition of the stored table, so that repeating a load replaces only its own."""
+    from tidemark.operators import ingest
+
+    loads = ingest.monthly_loads(Market(spark, root).raw)
+    return materialize(loads, job_dir(spark, "typed_by_month", root), partition_by=["load_month"])
+
+
 # Metric queries ----------------------------------------------------------------
 
 
@@ -525,11 +520,11 @@ def stream_land_responses(spark: SparkSession, root: str) -> DataFrame:
 # Forecasts ---------------------------------------------------------------------
 
 
-def forecast_prices(spark: SparkSession, root: str, horizon: int = 30, window: int = 90) -> DataFrame:
+def forecast_prices(spark: SparkSession, root: str, horizon: int = 30, half_life: int = 30) -> DataFrame:
     """Price forecasts for the 30 days after each listed asset's last price."""
     from tidemark.operators.forecast import forecast
 
-    return forecast(Market(spark, root).panel, horizon=horizon, window=window)
+    return forecast(Market(spark, root).panel, horizon=horizon, half_life=half_life)
 
 
 def forecast_holdout_error(spark: SparkSession, root: str, holdout: int = 14) -> DataFrame:

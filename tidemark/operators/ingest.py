@@ -11,8 +11,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import STRICT_OPTIONS, CORRUPT, is_empty_object
+from tidemark.functions.json import is_empty_object, is_strict, parse_strict
 from tidemark.functions.shipping import ship_with_tasks
+from tidemark.operators.typed import TYPED_COLUMNS, extract_fields, latest_snapshot
 
 RAW_COLUMNS = [
     "asset", "date", "id", "symbol", "name",
@@ -20,6 +21,9 @@ RAW_COLUMNS = [
 ]
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def table_name(api_id: Column) -> Column:
     """Provider id -> table-safe asset name: every '-' becomes '_'."""
     return F.translate(api_id, "-", "_")
@@ -31,7 +35,7 @@ def normalize_asset_lists(runs: DataFrame) -> DataFrame:
     Items are trimmed, empty ones dropped, case kept; a repeated item keeps
     one row per occurrence. Positions count the kept items from 1.
     """
-    items = F.filter(F.transform(F.split("coins_arg", ","), lambda s: F.trim(s)), lambda s: s != "")
+    items = F.filter(F.transform(F.split("coins_arg", ","), lambda s: F.btrim(s, F.lit(WHITE_SPACE))), lambda s: s != "")
     return runs.select("run_id", F.posexplode(items).alias("pos", "api_id")).select(
         "run_id", (F.col("pos") + 1).cast("int").alias("position"), "api_id", table_name(F.col("api_id")).alias("asset")
     )
@@ -87,9 +91,9 @@ def read_selected_history(raw: DataFrame, assets: DataFrame) -> DataFrame:
     """Raw rows of the named assets, unchanged and with repeats.
 
     ``assets`` is one run's asset list (the items of a single argument
-    string), so it is broadcast; the raw history is only scanned.
+    string), and Spark broadcasts it where it is small.
     """
-    return raw.join(F.broadcast(assets), "asset", "left_semi")
+    return raw.join(assets, "asset", "left_semi")
 
 
 def after_watermark(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def after_watermark(source: DataFrame, target: DataFrame) -> DataFrame:
 
 # Landing fetched responses ---------------------------------------------------
 
-BODY_FIELDS = "id STRING, symbol STRING, name STRING, market_data STRING, developer_data STRING, public_interest_stats STRING"
+BODY_FIELDS = ["id", "symbol", "name", "market_data", "developer_data", "public_interest_stats"]
 
 
 def fresh_rows(responses: DataFrame, runs: DataFrame) -> DataFrame:
@@ -117,10 +121,9 @@ def fresh_rows(responses: DataFrame, runs: DataFrame) -> DataFrame:
     Columns: the raw columns plus ``run_key`` (the run's apply order) and
     ``eligible`` (the day is on or after the run's as_of minus one day).
     """
-    body = F.from_json("body", f"struct<{BODY_FIELDS.replace(' STRING', ': string')}, {CORRUPT}: string>", STRICT_OPTIONS)
     ok = responses.filter((F.col("status") == 200) & F.col("body").isNotNull()).select(
-        "run_id", "requested_id", "requested_date", "fetched_at", "response_id", body.alias("b")
-    ).filter(F.col(f"b.{CORRUPT}").isNull())
+        "run_id", "requested_id", "requested_date", "fetched_at", "response_id", parse_strict("body", BODY_FIELDS).alias("b")
+    ).filter(is_strict("b")).withColumn("b", F.col("b.doc"))
     best = ok.groupBy("run_id", "requested_id", "requested_date").agg(
         F.max(F.struct("fetched_at", "response_id", "b")).alias("r")
     )
@@ -271,28 +274,6 @@ def fetch_history(
     return work.mapInPandas(run, FETCH_SCHEMA)
 
 
-class ReplayTransport:
-    """A transport answering from recorded responses carried on each work
-    row (``recorded_status``, ``recorded_attempts``, ``recorded_body``): it
-    answers 429 for the recorded retries and then the recorded outcome, and
-    fails like a broken connection where nothing was recorded."""
-
-    def __init__(self):
-        self.calls: dict = {}
-
-    def __call__(self, req: dict) -> tuple[int | None, str | None]:
-        key = (req["requested_id"], str(req["date"]))
-        n = self.calls.get(key, 0) + 1
-        self.calls[key] = n
-        status = req.get("recorded_status")
-        if status is None or pd.isna(status):
-            raise ConnectionError("no response recorded")
-        tries = int(req.get("recorded_attempts") or 1)
-        if n < tries:
-            return 429, None
-        return int(status), req.get("recorded_body")
-
-
 # Incremental typed loads -------------------------------------------------------
 
 
@@ -322,4 +303,21 @@ def candidate_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
+def monthly_loads(raw: DataFrame) -> DataFrame:
+    """Typed history after one load for every month of arrivals, with the
+    month that added each row (``load_month``).
+
+    A load adds the days later than all that earlier loads held for the asset.
+    Earlier loads always hold the latest day that arrived with them, so that
+    day is known from the keys alone, and one pass replaces the loop of loads.
+    """
+    month = F.trunc("loaded_at", "month")
+    latest = raw.groupBy("asset", month.alias("_month")).agg(F.max("date").alias("_latest"))
+    earlier = Window.partitionBy("asset").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select("asset", "_month", F.max("_latest").over(earlier).alias("_mark"))
+    added = raw.withColumn("_month", month).join(marks, ["asset", "_month"]).filter(F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
+    typed = extract_fields(latest_snapshot(added.select(*RAW_COLUMNS)))
+    return typed.select(*TYPED_COLUMNS, F.trunc("loaded_at", "month").alias("load_month"))
+
+
 ship_with_tasks(__name__)

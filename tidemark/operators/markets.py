@@ -45,6 +45,15 @@ def top_markets(panel: DataFrame, typed: DataFrame, registry: DataFrame, k: int
     return rows.orderBy(F.col("market_cap").desc(), "ordinal").limit(k).select(*TOP_COLUMNS)
 
 
+def top_markets_by_run(panel: DataFrame, typed: DataFrame, registry: DataFrame, runs: DataFrame, requested: DataFrame, k: int = 5, days: int = 7) -> DataFrame:
+    """For each run, the ``k`` greatest market caps on its ``as_of`` day among
+    the ids it asked for (``requested``: run_id, api_id), ranked 1..k."""
+    asked = requested.select("run_id", F.col("api_id").alias("coin_id")).distinct().join(runs.select("run_id", F.col("as_of").alias("date")), "run_id")
+    rows = _candidates(panel, typed, registry, days).join(asked, ["coin_id", "date"])
+    rank = F.row_number().over(Window.partitionBy("run_id").orderBy(F.col("market_cap").desc(), "ordinal"))
+    return rows.withColumn("market_rank", rank).filter(F.col("market_rank") <= k).select("run_id", F.col("market_rank").cast("int").alias("market_rank"), *TOP_COLUMNS)
+
+
 def daily_top_markets(panel: DataFrame, typed: DataFrame, registry: DataFrame, k: int = 5, days: int = 7) -> DataFrame:
     """For every panel date, the ``k`` greatest market caps (ties by lowest
     ordinal) ranked 1..k. The rank filter runs as a per-partition group limit

@@ -197,6 +197,19 @@ def metrics_by_symbol(typed: DataFrame, registry: DataFrame, dates: DataFrame) -
     )
 
 
+def metrics_by_name(typed: DataFrame, registry: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per asset and name it was listed under, on anchor dates: first and last
+    day, days, mean price and market cap, and volatilities. White space around
+    a name doesn't count; NULL is a group of its own."""
+    rows = typed.join(registry.select("asset"), "asset", "left_semi").join(F.broadcast(dates), "date", "left_semi")
+    own = rows.groupBy("asset", F.btrim("name", F.lit(" \t\n\r\f\v")).alias("name"))
+    moments = own.agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("days"),
+        *moment_aggs(F.col("current_price_usd"), F.col("market_cap_usd")),
+    )
+    return moments.select("asset", "name", "first_date", "last_date", "days", "average_price_usd", "average_market_cap_usd", "price_volatility", "market_cap_volatility")
+
+
 def yearly_stats(typed: DataFrame, registry: DataFrame) -> DataFrame:
     """Per asset and calendar year over the full typed history: row count
     (NULL prices included), means and sample variances (NULL below two

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import json_int, json_number, json_path, parse_strict, strict_field
+from tidemark.functions.json import holds_text, json_int, json_number, json_path, parse_strict, strict_field
 
 TYPED_COLUMNS = [
     "asset", "date", "id", "symbol", "name",
@@ -51,8 +51,9 @@ def extract_fields(snapshots: DataFrame) -> DataFrame:
     )
     picked = parsed.select(
         *snapshots.columns,
-        json_path(strict_field("_md", "current_price"), "$.usd").alias("_price"),
-        json_path(strict_field("_md", "market_cap"), "$.usd").alias("_cap"),
+        # A string that itself holds JSON is text, not an object.
+        F.when(~holds_text("market_data", "current_price"), json_path(strict_field("_md", "current_price"), "$.usd")).alias("_price"),
+        F.when(~holds_text("market_data", "market_cap"), json_path(strict_field("_md", "market_cap"), "$.usd")).alias("_cap"),
         strict_field("_dd", "forks").alias("_forks"),
         strict_field("_dd", "stars").alias("_stars"),
         strict_field("_ps", "alexa_rank").alias("_rank"),

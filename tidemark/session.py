@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,8 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Written tables and checkpoints go below it, so every executor can read
     them after a task is retried elsewhere. A machine-local folder would not
-    survive the loss of an executor, so there is no fallback: the setting
-    must be present.
+    survive the loss of an executor, so on a cluster the setting must be
+    present; a session that runs on this machine alone gets a new folder here.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -41,6 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local") and "cluster" not in sc.master:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
