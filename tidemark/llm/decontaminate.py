@@ -125,7 +125,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
             return column
 
         if n:  # each pass has its own automaton; let one go before the next
-            documents = documents.withColumnRenamed(into, "_found").checkpoint()
+            documents = documents.drop("_found").withColumnRenamed(into, "_found").checkpoint()
         documents = add_column(documents, into, FOUND, start)
     return documents.drop("_found")
 
