@@ -59,3 +59,24 @@ def test_each_bad_request_has_its_own_reason(spark):
     registry = spark.createDataFrame([("nova",)], "asset STRING")
     got = {r.request_id: (r.reason, r.limit_rows) for r in validate_requests(requests, registry).collect()}
     assert got == {i: (reason, limit) for i, (_, reason, limit) in enumerate(cases)}
+
+
+def test_a_load_cut_by_a_batch_gives_one_row(spark, tmp_path):
+    from tidemark.operators.ingest import candidate_snapshots
+    from tidemark.sources.tables import SCHEMAS
+    from tidemark.streaming.typed import typed_stream
+
+    first, second = dt.datetime(2024, 5, 3), dt.datetime(2024, 5, 4)
+    price = '{"current_price": {"usd": %d}}'
+    batches = [
+        [snapshot(1, first, price % 1), snapshot(2, second, price % 5)],
+        [snapshot(2, second, price % 7), snapshot(3, second, price % 3), snapshot(1, second, price % 9)],
+        [snapshot(2, second, price % 6)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, RAW).coalesce(1).write.mode("append").parquet(f"{tmp_path}/raw")
+    stream = spark.readStream.schema(SCHEMAS["coin_history"]).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/raw")
+    got = sorted(map(tuple, typed_stream(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").collect()))
+    whole = spark.createDataFrame([r for rows in batches for r in rows], RAW)
+    assert got == sorted(map(tuple, build_typed_history(candidate_snapshots(whole)).collect()))
+    assert [(r[1].day, r[5]) for r in got] == [(1, 1.0), (2, 7.0), (3, 3.0)]

@@ -277,10 +277,9 @@ def fetch_history(
 # Incremental typed loads -------------------------------------------------------
 
 
-def candidate_snapshots(raw: DataFrame) -> DataFrame:
-    """Raw rows whose date is strictly later than every date of the same asset
-    among rows loaded earlier (smaller loaded_at): what an in-order loader
-    with a per-asset high-water mark keeps.
+def latest_day_before(raw: DataFrame) -> DataFrame:
+    """Per (asset, loaded_at): the greatest date among the asset's rows loaded
+    earlier (``_mark``, NULL for the first load).
 
     The running maximum is computed in two levels so a heavily loaded asset
     is never one window partition: a prefix over days of loading (one row per
@@ -293,11 +292,16 @@ def candidate_snapshots(raw: DataFrame) -> DataFrame:
     earlier_chunks = Window.partitionBy("asset").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = by_chunk.select("asset", "_chunk", F.max("_cmax").over(earlier_chunks).alias("_pmax"))
     earlier_times = Window.partitionBy("asset", "_chunk").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = by_time.select("asset", "_chunk", "loaded_at", F.max("_dmax").over(earlier_times).alias("_tmax")).join(
-        prefix, ["asset", "_chunk"]
-    ).select("asset", "loaded_at", F.greatest("_pmax", "_tmax").alias("_mark"))
+    within = by_time.select("asset", "_chunk", "loaded_at", F.max("_dmax").over(earlier_times).alias("_tmax"))
+    return within.join(prefix, ["asset", "_chunk"]).select("asset", "loaded_at", F.greatest("_pmax", "_tmax").alias("_mark"))
+
+
+def candidate_snapshots(raw: DataFrame) -> DataFrame:
+    """Raw rows whose date is strictly later than every date of the same asset
+    among rows loaded earlier (smaller loaded_at): what an in-order loader
+    with a per-asset high-water mark keeps."""
     return (
-        raw.join(marks, ["asset", "loaded_at"])
+        raw.join(latest_day_before(raw), ["asset", "loaded_at"])
         .filter(F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
         .select(*RAW_COLUMNS)
     )

@@ -3,17 +3,20 @@
 A raw row is kept when its date is strictly later than every date of the
 same asset among rows loaded earlier; later rows for a kept day and late
 rows are dropped. The per-asset high-water mark is carried from batch to
-batch as a small versioned state table (one row per asset).
+batch as a small versioned state table (one row per asset), and so are the
+raw rows of each asset's latest load: if more rows with that load's time
+arrive in a later batch, the load is typed again as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ingest import RAW_COLUMNS
+from tidemark.operators.ingest import RAW_COLUMNS, latest_day_before
 from tidemark.operators.typed import TYPED_COLUMNS, build_typed_history
-from tidemark.streaming.batches import previous_state, read_batches, run_available, write_batch
+from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming.batches import newest_rows, previous_state, run_available, write_batch
 
 TYPED_SCHEMA = (
     "asset STRING, date DATE, id STRING, symbol STRING, name STRING, current_price_usd DOUBLE, "
@@ -28,13 +31,10 @@ MARK_SCHEMA = "asset STRING, max_date DATE, max_loaded TIMESTAMP_NTZ, max_date_b
 def candidates_after(batch: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows of ``batch`` past the high-water mark of everything loaded
     before them: the carried ``marks`` plus earlier rows of the batch."""
-    by_time = batch.groupBy("asset", "loaded_at").agg(F.max("date").alias("_dmax"))
-    earlier = Window.partitionBy("asset").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    inner = by_time.select("asset", "loaded_at", "_dmax", F.max("_dmax").over(earlier).alias("_inner"))
+    inner = latest_day_before(batch).withColumnRenamed("_mark", "_inner")
     with_marks = inner.join(marks, "asset", "left").select(
         "asset",
         "loaded_at",
-        "_dmax",
         F.greatest(
             "_inner",
             F.when(F.col("loaded_at") == F.col("max_loaded"), F.col("max_date_before")).otherwise(F.col("max_date")),
@@ -67,13 +67,18 @@ def typed_stream(raw: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Append each micro-batch's kept rows, typed, under its batch id and
     carry the marks forward; returns the typed table."""
     spark = raw.sparkSession
-    table, state = f"{out}/typed", f"{out}/_marks"
+    table, state, loads = f"{out}/typed", f"{out}/_marks", f"{out}/_latest_loads"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marks = previous_state(spark, state, MARK_SCHEMA, batch_id)
-        kept = candidates_after(batch, marks)
+        carried = previous_state(spark, loads, SCHEMAS["coin_history"], batch_id).select(*RAW_COLUMNS)
+        rows = batch.select(*RAW_COLUMNS).unionByName(carried)
+        kept = candidates_after(rows, marks)
         write_batch(build_typed_history(kept).select(*TYPED_COLUMNS), table, batch_id)
-        write_batch(advance_marks(batch, marks), state, batch_id)
+        after = advance_marks(batch, marks)
+        write_batch(after, state, batch_id)
+        latest = after.select("asset", F.col("max_loaded").alias("loaded_at"))
+        write_batch(rows.join(latest, ["asset", "loaded_at"], "left_semi"), loads, batch_id)
 
     run_available(raw, handle, checkpoint)
-    return read_batches(spark, table, TYPED_SCHEMA)
+    return newest_rows(spark, table, TYPED_SCHEMA, ["asset", "date"])
