@@ -7,13 +7,14 @@ shortens speaks for toxicity. How much it speaks is calibrated: the pair of
 compressed lengths has a log-odds weight, and a logistic curve over a
 document's strongest windows gives its score.
 
-The model is fitted on a bounded sample of labelled rows (``sample_rows``) on
+The model is fitted on a bounded sample of labelled rows (``SAMPLE_ROWS``) on
 Spark's driver; scoring reads whole texts, batch by batch.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -28,8 +29,9 @@ from tidemark.llm.batches import add_column
 
 ship_with_tasks(__name__)
 
-#: Labelled rows that a model is fitted on, at most about this many of either class.
-SAMPLE_ROWS = 4000
+#: Labelled rows that a model is fitted on, at most about so many ordinary and
+#: toxic ones. More ordinary rows keep clean documents from being rejected.
+SAMPLE_ROWS = 6000, 2500
 #: Bytes of words in a dictionary; the most frequent words are kept.
 DICTIONARY_BYTES = 1 << 16
 #: A toxic word occurs in so many toxic texts at least, and so many times as often as in ordinary ones.
@@ -106,7 +108,7 @@ def fit(texts: list[str | None], toxic: list[int]) -> dict:
     share = float((label.sum() + 0.5) / (len(label) + 1))
     if not label.any() or label.all():
         return {"share": share}
-    words = [_words(t) for t in texts]
+    words = [[*map(sys.intern, _words(t))] for t in texts]  # one string for all uses of a word
     half = np.zeros(len(label), bool)
     for kind in (True, False):
         half[np.flatnonzero(label == kind)[::2]] = True
@@ -158,14 +160,14 @@ def scorer(model: dict):
     return score
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> list[tuple[str, int]]:
-    """Text and label of a bounded sample of labelled rows, about ``rows`` of
-    either class, chosen by a hash of the id. Rows without a label are left out."""
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: tuple[int, int] = SAMPLE_ROWS) -> list[tuple[str, int]]:
+    """Text and label of a bounded sample of labelled rows, about ``rows``
+    ordinary and toxic ones, chosen by a hash of the id. Rows without a label are left out."""
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    part = F.when(F.col("toxic") == 1, F.lit(1e6 * rows / max(1, sizes.get(1, 0)))).otherwise(F.lit(1e6 * rows / max(1, sizes.get(0, 0))))
-    chosen = known.where(place < part)  # about 2 * rows ids, whatever the table's size
+    ordinary, toxic = (F.lit(1e6 * rows[y] / max(1, sizes.get(y, 0))) for y in (0, 1))
+    chosen = known.where(place < F.when(F.col("toxic") == 1, toxic).otherwise(ordinary))  # as many ids, whatever the table's size
     return [(r.text, r.toxic) for r in documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()]
 
 
@@ -185,7 +187,7 @@ def is_held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> dict:
+def fit_on_labels(documents: DataFrame, labels: DataFrame, rows: tuple[int, int] = SAMPLE_ROWS) -> dict:
     """A model fitted on labelled rows outside the held-out fifth."""
     sample = labelled_sample(documents, labels.where(~is_held_out()), rows)
     sample.sort(key=lambda r: (zlib.crc32((r[0] or "").encode()), r[1]))  # the same model in whatever order rows arrive
