@@ -37,7 +37,7 @@ ship_with_tasks(__name__)
 NGRAM, PERCENT = 5, 80
 #: Counts of a set's n-grams in so many parts bound how much two sets differ:
 #: few for all documents under a signature, more for the pairs that are left.
-COARSE, FINE = 64, 1024
+COARSE, FINE = 64, 512
 #: Documents under one signature that are compared in one group; more are split into blocks.
 BLOCK = 2000
 
