@@ -28,7 +28,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tidemark.functions.shipping import ship_with_tasks
 from tidemark.llm.batches import add_column
 from tidemark.llm.components import components
-from tidemark.llm.tables import rows_with_keys, stored
+from tidemark.llm.tables import rows_with_keys, sent_if_short, stored
 from tidemark.llm.words import WordBatch, mixed, run_hasher, text_slices
 
 ship_with_tasks(__name__)
@@ -158,13 +158,14 @@ def _shared_signatures(rows: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose n-gram sets are similar enough."""
-    sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text")), "a")
-    sides = sides.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+    # Both sides rename both columns, so that Spark sees one plan and shuffles the texts once.
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
 
     def start():
         def column(batch: pa.RecordBatch) -> list[bool]:
             # A text that many pairs have in common is cut into n-grams once.
-            texts = [batch.column(c).dictionary_encode() for c in ("text", "other")]
+            texts = [batch.column(c).dictionary_encode() for c in ("text_a", "text_b")]
             x, y = (NgramSets(t.dictionary, n) for t in texts)
             out = []
             for i, j in zip(*(t.indices.to_pylist() for t in texts), strict=True):
@@ -175,7 +176,7 @@ def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFram
 
         return column
 
-    return add_column(sides, "linked", "boolean", start).where("linked").select("a", "b")
+    return add_column(pairs, "linked", "boolean", start, text="text_a").where("linked").select("a", "b")
 
 
 def add_set_counts(documents: DataFrame, n: int, into: str = "ngrams") -> DataFrame:
@@ -223,9 +224,11 @@ def _possible(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
 def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs of documents under one signature that lie in different components
     and, by their counts, can be similar."""
-    placed = shared.join(component.withColumnsRenamed({"node": "doc_id"}), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    component = sent_if_short(component.withColumnsRenamed({"node": "doc_id"}))
+    placed = shared.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_ = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("signature")
-    members = placed.join(open_, "signature").select("signature", "doc_id", "component", F.expr(f"int(ceil(size / {BLOCK}))").alias("blocks"))
+    members = rows_with_keys(placed, stored(open_, "open-signatures"), "signature")
+    members = stored(members.select("signature", "doc_id", "component", F.expr(f"int(ceil(size / {BLOCK}))").alias("blocks")), "open-members")
     texts = rows_with_keys(texts, stored(members.select("doc_id").distinct(), "open-documents"), "doc_id")
     counted = add_set_counts(_add_counts(texts, n, COARSE), n, "size").select("doc_id", "counts", "size")
     # A large group is dealt out in blocks, and each pair of blocks is a group of its own.
@@ -262,7 +265,8 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
     first = stored(_links(nearest.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), texts, n, percent), "first-links")
     component = stored(components(first), "first-components")
     across = stored(_pairs_across(shared, component, texts, n, percent), "open-pairs")
-    more = _links(across, texts, n, percent)
+    compared = stored(across.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
+    more = _links(across, rows_with_keys(texts, compared, "doc_id"), n, percent)
     return components(component.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
 

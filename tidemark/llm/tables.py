@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import job_dir
 
-#: A table of keys with so many rows at most is sent to every executor.
+#: A table of a few numbers a row is sent to every executor if it has so many rows at most.
 BROADCAST_ROWS = 4_000_000
 
 
@@ -21,11 +21,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_short(small: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``small``, a stored table of a few numbers a row, to be broadcast in
+    joins if it is short; a longer one is joined by a shuffle."""
+    short = small.limit(broadcast_rows + 1).count() <= broadcast_rows
+    return F.broadcast(small) if short else small
+
+
 def rows_with_keys(df: DataFrame, keys: DataFrame, key: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The rows of ``df`` whose ``key`` is in ``keys``, a stored table.
 
-    A short key table is broadcast, so that long texts stay where they are; a
-    longer one is joined by a shuffle.
+    Where the keys are few enough to be broadcast, long texts stay where they are.
     """
-    short = keys.limit(broadcast_rows + 1).count() <= broadcast_rows
-    return df.join(F.broadcast(keys) if short else keys, key, "left_semi")
+    return df.join(sent_if_short(keys, broadcast_rows), key, "left_semi")
