@@ -10,7 +10,9 @@ from tests.fixtures import HAND_PRICES, history, registry
 from tidemark.operators.correlation import correlations
 from tidemark.operators.cumulative import moving_average, moving_average_by_grain
 from tidemark.operators.extremes import CROSS_ASSET, cross_asset
+from tidemark.operators.markets import latest_day, top_markets
 from tidemark.operators.metrics import observed_growth, period_metrics, yearly_stats
+from tidemark.operators.typed import build_typed_history
 from tidemark.plans.workspace import Market
 
 JAN, FEB = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
@@ -102,3 +104,26 @@ def test_correlation_table(market):
     assert by[("alpha_current_price_usd", "gamma_current_price_usd", None)] == pytest.approx(-1)
     assert all(r["correlation"] is None for r in rows if "beta" in r["coin1"] or "beta" in r["coin2"])
     assert by[("alpha_current_price_usd", "alpha_current_price_usd", "2024")] == pytest.approx(1)
+
+
+def test_top_markets_of_a_day_and_of_chosen_assets(spark):
+    prices = {
+        "alpha": {"2024-01-01": 10.0, "2024-01-08": 15.0, "2024-01-09": 1.0},
+        "beta": {"2024-01-01": 20.0, "2024-01-08": 10.0, "2024-01-09": 5.0},
+        "gamma": {"2024-01-02": 1.0, "2024-01-08": 15.0},
+        "delta": {"2024-01-01": 7.0, "2024-01-08": None},
+        "unlisted": {"2024-01-10": 99.0},
+    }
+    listed = registry(spark, ["alpha", "beta", "gamma", "delta"], "alpha")
+    raw = history(spark, prices)
+    typed = build_typed_history(raw)
+
+    def top(listed, day, **how):
+        return [(r.coin_id, r.market_cap, r.price_change_7d) for r in top_markets(typed, listed, day, **how).collect()]
+
+    day = F.lit(dt.date(2024, 1, 8))
+    assert top(listed, day) == [("alpha", 1500.0, 50.0), ("gamma", 1500.0, None), ("beta", 1000.0, -50.0)]
+    assert top(listed, day, k=1) == [("alpha", 1500.0, 50.0)]
+    assert top(listed.filter("api_id in ('beta', 'delta')"), day) == [("beta", 1000.0, -50.0)]
+    assert top(listed, latest_day(raw, listed)) == [("beta", 500.0, None), ("alpha", 100.0, None)]
+    assert top(listed, latest_day(raw, listed.limit(0))) == []

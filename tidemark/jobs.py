@@ -8,6 +8,8 @@ they published.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -329,12 +331,15 @@ def duplicate_snapshots(spark: SparkSession, root: str) -> DataFrame:
 # Markets ---------------------------------------------------------------------
 
 
-def top_markets(spark: SparkSession, root: str) -> DataFrame:
-    """The five largest assets by market cap on the latest panel date."""
+def top_markets(spark: SparkSession, root: str, as_of: date | None = None, ids: list[str] | None = None) -> DataFrame:
+    """The five largest assets by market cap on ``as_of`` (the latest panel
+    date if not given), among the provider's ``ids`` if given."""
+    from tidemark.operators.markets import latest_day
     from tidemark.operators.markets import top_markets as top
 
     m = Market(spark, root)
-    return top(m.panel, m.typed, m.registry)
+    registry = m.registry if ids is None else m.registry.filter(F.col("api_id").isin(ids))
+    return top(m.typed, registry, latest_day(m.raw, registry) if as_of is None else F.lit(as_of))
 
 
 def top_markets_by_run(spark: SparkSession, root: str) -> DataFrame:

@@ -35,13 +35,32 @@ def _candidates(panel: DataFrame, typed: DataFrame, registry: DataFrame, days: i
     )
 
 
-def top_markets(panel: DataFrame, typed: DataFrame, registry: DataFrame, k: int = 5, days: int = 7) -> DataFrame:
-    """The ``k`` assets with the greatest market cap on the panel's latest
-    date (ties by lowest ordinal), with the ``days``-day price change."""
-    as_of = panel.agg(F.max("date")).scalar()
-    latest = panel.filter(F.col("date") == as_of)
-    lookback = panel.filter(F.col("date") == F.date_sub(as_of, days))
-    rows = _candidates(latest.unionByName(lookback), typed, registry, days).filter(F.col("date") == as_of)
+def latest_day(rows: DataFrame, registry: DataFrame) -> Column:
+    """The last ``date`` on which ``rows`` has a listed asset; reads key columns alone."""
+    return rows.join(registry.select("asset"), "asset", "left_semi").agg(F.max("date")).scalar()
+
+
+def top_markets(typed: DataFrame, registry: DataFrame, as_of: Column, k: int = 5, days: int = 7) -> DataFrame:
+    """The ``k`` listed assets with the greatest market cap on ``as_of`` (ties
+    by lowest ordinal), with the ``days``-day price change.
+
+    Only the two days compared are read and parsed, and one aggregate by asset
+    puts them side by side.
+    """
+    now, before = F.col("date") == as_of, F.col("date") == F.date_sub(as_of, days)
+    listed = typed.filter(now | before).join(registry.select("asset", "api_id", "ordinal"), "asset")
+    sides = listed.groupBy("asset", "api_id", "ordinal").agg(
+        F.max(F.when(now, F.struct("market_cap_usd", "current_price_usd", "name"))).alias("now"),
+        F.max(F.when(before, F.col("current_price_usd"))).alias("before"),
+    )
+    rows = sides.filter("now.market_cap_usd is not null").select(
+        "ordinal",
+        F.col("api_id").alias("coin_id"),
+        F.col("now.name").alias("coin_name"),
+        F.col("now.current_price_usd").alias("current_price"),
+        F.col("now.market_cap_usd").alias("market_cap"),
+        _change(F.col("now.current_price_usd"), F.col("before")).alias("price_change_7d"),
+    )
     return rows.orderBy(F.col("market_cap").desc(), "ordinal").limit(k).select(*TOP_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import grain_column
+from tidemark.functions.time import grain_column, period_start
 from tidemark.operators.extremes import CROSS_ASSET, PRICE_GROWTH, VOLATILITY, cross_asset
 from tidemark.operators.metrics import SCORECARD, period_metrics
 from tidemark.plans.workspace import Market
@@ -33,9 +33,11 @@ def latest_periods(df: DataFrame, key: str, n: int) -> DataFrame:
 
 def volatility_report(m: Market, months: int = 10) -> DataFrame:
     """Price and market-cap volatility extremes and holders for the newest
-    months holding an anchor date, newest first."""
+    months holding an anchor date, newest first. Earlier history is not read."""
     key = grain_column("month")
-    return latest_periods(market_summary(m, "month", VOLATILITY), key, months)
+    newest = latest_periods(m.dates.select(period_start("date", "month").alias(key)).distinct(), key, months)
+    recent = m.since(newest.agg(F.min(key)).scalar())
+    return latest_periods(market_summary(recent, "month", VOLATILITY), key, months)
 
 
 def growth_report(m: Market, weeks: int = 24) -> DataFrame:

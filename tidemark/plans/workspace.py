@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.panel import align_to_anchor, anchor_dates, long_panel
 from tidemark.operators.typed import build_typed_history
@@ -55,6 +56,11 @@ class Market:
     def anchored(self) -> DataFrame:
         return align_to_anchor(self.panel, self.dates)
 
+    def since(self, first: Column) -> "Market":
+        """The same workspace without the days before ``first``, for metrics
+        that look at no earlier day."""
+        return Market(self.spark, self.root, raw=self.raw.filter(F.col("date") >= first), registry=self.registry)
+
     def checkpointed(self) -> "Market":
         """A workspace whose registry, anchor dates and anchored panel are
         checkpointed to the shared folder (``spark.checkpoint.dir``).
