@@ -166,6 +166,18 @@ def test_page_layout():
     assert visible_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<a href=x><div>Hello</div></a>", "Hello"),
+    ("<div>a <span>b<div>c</div>d</span> e</div>", "a b\nc\nd e"),
+    ("<div><b>one<p>two</p><p>three</p></div>four", "one\n\ntwo\n\nthree\n\nfour"),
+    ("<x-card><ul><li>a</ul></x-card><menu><li>b<li>c</menu>", "- a\n\n- b\n- c"),
+    ("<table><x-rows><tr><td>long<td>1<tr><td>b<td>2</x-rows></table>", "long  1\nb     2"),
+    ("<pre><code>a<br>  b</code></pre>", "a\n  b"),
+])
+def test_blocks_inside_inline_elements_are_kept(page, text):
+    assert visible_text(page) == text
+
+
 def test_empty_tables(spark):
     docs, path = spark.createDataFrame([], DOCS), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     benchmark = spark.createDataFrame([], "item_id BIGINT, text STRING")

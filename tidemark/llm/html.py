@@ -4,7 +4,8 @@ Tags are read in order into a tree of boxes. Tags that authors leave out are
 implied, as browsers do: a new list item ends the one before, a block ends an
 open paragraph. When a box closes, its lines go into the one around it: blocks
 on lines of their own, lists with their marks, table cells in aligned columns.
-Hidden elements leave nothing.
+An inline element has no lines of its own: what it holds, blocks too, flows into
+the block around it. Hidden elements leave nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ VOID = _words("area base br col embed hr img input link meta source track wbr")
 RAW = _words("script style textarea title xmp iframe noembed noframes")
 UNSEEN = _words("head script style template noscript iframe noembed noframes datalist object audio video canvas svg title select")
 #: Blocks with a blank line around them, and those without.
-APART = _words("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr form fieldset")
+APART = _words("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure hr form fieldset")
 BLOCK = APART | _words("html body div section article aside header footer nav main address li dt dd figcaption details summary tr caption thead tbody tfoot td th center legend")
 #: An opening tag ends these, if they are open inside the nearest of the bounds.
 ENDS = {
@@ -46,12 +47,16 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Box:
-    """An open element with the lines that closed boxes inside have left."""
+    """An open element with the lines that closed boxes inside have left.
 
-    __slots__ = ("tag", "hidden", "lines", "inline", "rows", "number")
+    ``flow`` is the box that takes its content: a block's own, and for an
+    inline element that of the block around it.
+    """
 
-    def __init__(self, tag: str, hidden: bool):
-        self.tag, self.hidden = tag, hidden
+    __slots__ = ("tag", "hidden", "flow", "lines", "inline", "rows", "number")
+
+    def __init__(self, tag: str, hidden: bool, flow: Box | None = None):
+        self.tag, self.hidden, self.flow = tag, hidden, flow or self
         self.lines: list[str] = []
         self.inline: list[str] = []
         self.rows: list[list[str]] = []  # of a table; a row has one, with its cells
@@ -79,11 +84,8 @@ def _table(rows: list[list[str]]) -> list[str]:
 
 def _close(stack: list[Box]) -> None:
     """End the innermost element and give its lines to the one around it."""
-    box, around = stack.pop(), stack[-1]
-    if box.hidden:
-        return
-    if box.tag not in BLOCK:
-        around.inline += box.inline
+    box, around = stack.pop(), stack[-1].flow
+    if box.hidden or box.flow is not box:
         return
     box.end_line()
     lines = box.lines
@@ -104,7 +106,7 @@ def _close(stack: list[Box]) -> None:
     around.end_line()
     if not lines:
         return
-    apart = box.tag in APART and not (box.tag in ("ul", "ol") and around.tag == "li")
+    apart = box.tag in APART and not (box.tag in ("ul", "ol", "menu") and around.tag == "li")
     if apart and around.lines and around.lines[-1]:
         around.lines.append("")
     if around.lines:
@@ -126,7 +128,7 @@ def visible_text(html: str | None) -> str:
         top = stack[-1]
         if tag is None:
             if not top.hidden and not m[0].startswith(("<!", "<?")):
-                top.inline.append(unescape(m[0]))
+                top.flow.inline.append(unescape(m[0]))
             continue
         tag = tag.lower()
         if m[1]:
@@ -147,20 +149,20 @@ def visible_text(html: str | None) -> str:
             top = stack[-1]
         if tag in VOID:
             if tag == "br" and not top.hidden:
-                top.inline.append("\n" if top.tag == "pre" else "\v")
+                top.flow.inline.append("\n" if top.flow.tag == "pre" else "\v")
             elif tag == "hr":
-                top.end_line()
+                top.flow.end_line()
             continue
         hidden = top.hidden or tag in UNSEEN or bool(m[3] and _HIDDEN.search(m[3]))
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             if not hidden:
-                top.inline.append(unescape(html[at : end.start() if end else len(html)]))
+                top.flow.inline.append(unescape(html[at : end.start() if end else len(html)]))
             at = end.end() if end else len(html)
             continue
         if tag in BLOCK and not hidden:
-            top.end_line()
-        stack.append(Box(tag, hidden))
+            top.flow.end_line()
+        stack.append(Box(tag, hidden, None if tag in BLOCK else top.flow))
     while len(stack) > 1:
         _close(stack)
     stack[0].end_line()
