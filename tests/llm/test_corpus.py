@@ -178,6 +178,18 @@ def test_blocks_inside_inline_elements_are_kept(page, text):
     assert visible_text(page) == text
 
 
+@pytest.mark.parametrize("attributes", [
+    'title="Find hidden gems"', 'class="card hidden md:block"', "data-hidden=1", "title='a style=display:none b'", 'style="backface-visibility: hidden"', "type=hidden", "alt=hidden",
+])
+def test_values_that_speak_of_hiding_hide_nothing(attributes):
+    assert visible_text(f"<p {attributes}>text</p>") == "text"
+
+
+@pytest.mark.parametrize("attributes", ["hidden", "class=a HIDDEN=''", 'title="x"hidden', 'style="color:red; Display : none"', "style=visibility:hidden", "style='display:none !important'"])
+def test_hidden_elements_leave_nothing(attributes):
+    assert visible_text(f"<p {attributes}>text</p>") == ""
+
+
 def test_empty_tables(spark):
     docs, path = spark.createDataFrame([], DOCS), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     benchmark = spark.createDataFrame([], "item_id BIGINT, text STRING")

@@ -42,7 +42,8 @@ ENDS = {
 ENDS |= {tag: (_words("p"), _words("td th li table button")) for tag in BLOCK - ENDS.keys() - _words("html caption")}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.DOTALL)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*[\"']?hidden", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?", re.ASCII)
+_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:$|[;!])", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -82,6 +83,15 @@ def _table(rows: list[list[str]]) -> list[str]:
     return ["  ".join([*(c.ljust(w) for c, w in zip(row[:-1], widths, strict=False)), row[-1]]).rstrip() for row in rows if row]
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: one named hidden, or its style."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and _UNSEEN_STYLE.search(unescape("".join(values))):
+            return True
+    return False
+
+
 def _close(stack: list[Box]) -> None:
     """End the innermost element and give its lines to the one around it."""
     box, around = stack.pop(), stack[-1].flow
@@ -153,7 +163,7 @@ def visible_text(html: str | None) -> str:
             elif tag == "hr":
                 top.flow.end_line()
             continue
-        hidden = top.hidden or tag in UNSEEN or bool(m[3] and _HIDDEN.search(m[3]))
+        hidden = top.hidden or tag in UNSEEN or _hides(m[3])
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
             if not hidden:
