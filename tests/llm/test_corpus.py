@@ -190,6 +190,16 @@ def test_hidden_elements_leave_nothing(attributes):
     assert visible_text(f"<p {attributes}>text</p>") == ""
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<html><head><title>T</title><p>Hello", "Hello"),
+    ("<head><meta charset=utf-8>\n<style>p {}</style> Hello <b>you</b>", "Hello you"),
+    ("<head><noscript><p>no</p></noscript><template><p>no</p></template><link rel=x><img src=x>Hello", "Hello"),
+    ("<head>\n<title>T</title>\n</head>\n<body>Hello", "Hello"),
+])
+def test_an_open_head_ends_where_the_page_begins(page, text):
+    assert visible_text(page) == text
+
+
 def test_empty_tables(spark):
     docs, path = spark.createDataFrame([], DOCS), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     benchmark = spark.createDataFrame([], "item_id BIGINT, text STRING")

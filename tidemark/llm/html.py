@@ -26,6 +26,8 @@ VOID = _words("area base br col embed hr img input link meta source track wbr")
 #: Elements whose content is text up to their own end tag.
 RAW = _words("script style textarea title xmp iframe noembed noframes")
 UNSEEN = _words("head script style template noscript iframe noembed noframes datalist object audio video canvas svg title select")
+#: What can stand in a head; any other tag or text ends it.
+IN_HEAD = _words("base basefont bgsound link meta title noscript noframes style script template")
 #: Blocks with a blank line around them, and those without.
 APART = _words("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure hr form fieldset")
 BLOCK = APART | _words("html body div section article aside header footer nav main address li dt dd figcaption details summary tr caption thead tbody tfoot td th center legend")
@@ -137,7 +139,12 @@ def visible_text(html: str | None) -> str:
         tag = m[2]
         top = stack[-1]
         if tag is None:
-            if not top.hidden and not m[0].startswith(("<!", "<?")):
+            if m[0].startswith(("<!", "<?")):
+                continue
+            if top.tag == "head" and _SPACE.sub("", unescape(m[0])):
+                _close(stack)
+                top = stack[-1]
+            if not top.hidden:
                 top.flow.inline.append(unescape(m[0]))
             continue
         tag = tag.lower()
@@ -146,6 +153,9 @@ def visible_text(html: str | None) -> str:
             while depth and len(stack) > depth:
                 _close(stack)
             continue
+        if top.tag == "head" and tag not in IN_HEAD:
+            _close(stack)
+            top = stack[-1]
         if rule := ENDS.get(tag):
             ended, bounds = rule
             for i in range(len(stack) - 1, 0, -1):
