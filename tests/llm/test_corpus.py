@@ -158,6 +158,16 @@ def test_likelihood_prefers_what_the_corpus_is_like(spark):
     assert (got[901].n_words, got[901].log_probability, got[901].per_word) == (0, 0.0, None)
 
 
+def test_likelihood_reads_every_word(spark):
+    corpus = spark.createDataFrame([(i, "the string bring thing sings " * 40, "x") for i in range(20)], DOCS)
+    units = likelihood.vocabulary(corpus)
+    rare = spark.createDataFrame([(0, "the strings", "x"), (1, "the qzxvjkw", "x"), (2, "the stringz", "x"), (3, "q z é", "x"), (4, "qzé", "x")], DOCS)
+    scored = likelihood.add_log_likelihood(rare, units, likelihood.train(corpus, units)).orderBy("doc_id").collect()
+    scores = [r.likelihood.log_probability for r in scored]
+    assert len(set(scores)) == 5
+    assert [r.likelihood.n_words for r in scored] == [2, 2, 2, 3, 1]
+
+
 def test_page_layout():
     page = """<title>no</title><h1>Big &amp; <b>bold</b></h1>intro<p>one<p>two <i hidden>no</i>end
     <ul><li>a<li>b<ol><li>x</ol></ul><table><tr><th>Name<th>N<tr><td>long name<td>1</table><div style="display:none">no</div>tail<br>next<script>"</p>no"</script>"""

@@ -1,13 +1,15 @@
 """Scoring documents by how well a language model predicts each of their words.
 
-The model predicts every word from the two words before it and the two behind
-it (masked pseudo-likelihood). A document's score is the sum of its words'
+Frequent words are units of the model. Any other word is halved until its parts
+are units; single bytes always are, so every word is predicted letter for
+letter. The model predicts each unit from the two before it and the two behind
+it (masked pseudo-likelihood). A document's score is the sum of its units'
 conditional log-probabilities.
 
-The network embeds the four neighbours by place, and predicts first the word's
-class and then the word within the class, 64 of each, so that 4096 words need
+The network embeds the four neighbours by place, and predicts first the unit's
+class and then the unit within the class, 64 of each, so that 4096 units need
 128 outputs. It is trained where the data lies: every task goes through all of
-its words from the same start, and the tasks' weights are averaged. Vocabulary
+its words from the same start, and the tasks' weights are averaged. Units
 and weights thus come from all documents, and only they are of fixed size.
 """
 
@@ -23,66 +25,140 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_with_tasks
 from tidemark.llm.batches import add_column
-from tidemark.llm.words import WordBatch, text_slices
+from tidemark.llm.tables import stored
+from tidemark.llm.words import RunHasher, WordBatch, text_slices
 
 ship_with_tasks(__name__)
 
-#: Classes, and words in each; the last class is for rare words, by length in bytes.
+#: Classes, and units in each.
 CLASSES = 64
-WORDS = CLASSES * CLASSES
-#: Width of the hidden layer, places that neighbours are read from, words of a training step.
+UNITS = CLASSES * CLASSES
+#: The last units are single bytes, at a word's begin and further inside.
+BYTES = 2 * 256
+#: Units that are whole words; the others are parts of words.
+WHOLE = 2048
+#: Width of the hidden layer, places that neighbours are read from, units of a training step.
 HIDDEN, PLACES, STEP = 16, (-2, -1, 1, 2), 32768
 RATE = 0.1
 #: Numbers in one piece of the weights while tasks are averaged.
 PIECE = 1024
 
 
-def vocabulary(documents: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, most frequent first."""
+class Runs:
+    """Runs of bytes of a batch: words, or parts of them. ``inner`` tells
+    the parts that don't begin a word."""
+
+    def __init__(self, start: np.ndarray, end: np.ndarray, inner: np.ndarray):
+        self.start, self.end, self.inner = start, end, inner
+
+    @classmethod
+    def of_words(cls, batch: WordBatch) -> Runs:
+        return cls(batch.start, batch.end, np.zeros(len(batch.start), bool))
+
+    def __getitem__(self, chosen: np.ndarray) -> Runs:
+        return Runs(self.start[chosen], self.end[chosen], self.inner[chosen])
+
+    def halves(self) -> Runs:
+        """Both parts of each run of two bytes and more; the first has a power of two."""
+        length = self.end - self.start
+        middle = self.start + (1 << (np.frexp(length - 1)[1].astype(np.int64) - 1))
+        return Runs(np.concatenate([self.start, middle]), np.concatenate([middle, self.end]), np.concatenate([self.inner, np.ones(len(middle), bool)]))
+
+    def hashes(self, hasher: RunHasher) -> np.ndarray:
+        return (hasher.hashes(self.start, self.end) ^ self.inner.astype(np.uint64)).view(np.int64)
+
+
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """How often each word occurs: word, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                word, count = np.unique(WordBatch(part.column("text"), fold_case=True).hashes(), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count)], names=["word", "n"])
+                split = WordBatch(part.column("text"), fold_case=True)
+                _, at, count = np.unique(split.hashes(), return_index=True, return_counts=True)
+                order = np.argsort(at)
+                at, count = at[order], count[order]
+                # Every other value is a word, and those between are what lies between them.
+                edges = np.stack([split.start[at], split.end[at]], axis=1).ravel()
+                if len(at):
+                    values = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(split.data)])
+                    yield pa.RecordBatch.from_arrays([values.take(pa.array(np.arange(0, len(edges), 2))).cast(pa.string()), pa.array(count)], names=["word", "n"])
 
-    counts = documents.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS - CLASSES).collect()
-    return np.array([r.word for r in top], np.int64)
+    return documents.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def vocabulary(documents: DataFrame) -> np.ndarray:
+    """Hashes of the units but single bytes, most frequent first: the most
+    frequent words of all documents, and the most frequent parts of all others."""
+    counts = stored(_word_counts(documents), "word-counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(WHOLE).collect()
+    whole = WordBatch(pa.array([r.word for r in top], pa.string()), separators=b"").hashes().view(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "word"):
+                words = WordBatch(part.column("word"), separators=b"")
+                hasher, runs, n = words.hasher(), Runs.of_words(words), part.column("n").to_numpy()
+                longer = ~np.isin(runs.hashes(hasher), whole) & (runs.end - runs.start > 1)
+                found, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                while longer.any():
+                    runs, n = runs[longer].halves(), np.tile(n[longer], 2)
+                    longer = runs.end - runs.start > 1
+                    found.append(runs[longer].hashes(hasher))
+                    times.append(n[longer])
+                unit, at = np.unique(np.concatenate(found), return_inverse=True)
+                total = np.bincount(at, np.concatenate(times), len(unit)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(unit), pa.array(total)], names=["unit", "n"])
+
+    parts = counts.mapInArrow(run, "unit bigint, n bigint").groupBy("unit").agg(F.sum("n").alias("n"))
+    parts = parts.orderBy(F.desc("n"), "unit").limit(UNITS - BYTES - WHOLE).collect()
+    n = np.array([r.n for r in top + parts], np.int64)
+    return np.concatenate([whole, np.array([r.unit for r in parts], np.int64)])[np.argsort(-n, kind="stable")]
 
 
 class Reader:
-    """Turns texts into word numbers: rank for frequent words, length for the rest."""
-
-    def __init__(self, words: np.ndarray):
-        self.order = np.argsort(words)
-        self.words = words[self.order]
-
-    def numbers(self, batch: WordBatch) -> np.ndarray:
-        out = WORDS - CLASSES + np.minimum(batch.end - batch.start, CLASSES) - 1
-        if len(self.words):
-            hashes = batch.hashes().view(np.int64)
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            out = np.where(self.words[at] == hashes, self.order[at], out)
-        return out
+    """Turns texts into the numbers of their units."""
+
+    def __init__(self, units: np.ndarray):
+        self.order = np.argsort(units).astype(np.int16)
+        self.units = np.sort(units)
+
+    def numbers(self, batch: WordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The units' numbers, and where each row begins (one more entry than rows)."""
+        hasher, runs = batch.hasher(), Runs.of_words(batch)
+        starts, numbers = [runs.start[:0]], [np.zeros(0, np.int16)]
+        while len(runs.start):
+            number = (UNITS - BYTES + 256 * runs.inner + batch.data[runs.start]).astype(np.int16)
+            known = runs.end - runs.start == 1
+            if len(self.units):
+                hashes = runs.hashes(hasher)
+                at = np.minimum(np.searchsorted(self.units, hashes), len(self.units) - 1)
+                found = self.units[at] == hashes
+                number, known = np.where(found, self.order[at], number), known | found
+            starts.append(runs.start[known])
+            numbers.append(number[known])
+            runs = runs[~known].halves()
+        start = np.concatenate(starts)
+        order = np.argsort(start, kind="stable")
+        return np.concatenate(numbers)[order], np.searchsorted(start[order], batch.rows)
 
 
 def neighbours(numbers: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The numbers at PLACES around each word; WORDS stands for a text's edge."""
+    """The numbers at PLACES around each unit; UNITS stands for a text's edge."""
     at = np.arange(len(numbers))
     begin, end = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
     columns = []
     for place in PLACES:
         other = at + place
         inside = (other >= begin) & (other < end)
-        columns.append(np.where(inside, numbers[np.where(inside, other, 0)], WORDS))
+        columns.append(np.where(inside, numbers[np.where(inside, other, 0)], np.int16(UNITS)))
     return np.stack(columns, axis=1)
 
 
 class Network:
     """The weights as one vector, and views of its parts."""
 
-    SHAPES = ((WORDS + 1, HIDDEN), (len(PLACES), HIDDEN), (HIDDEN, CLASSES), (CLASSES, HIDDEN, CLASSES), (CLASSES,), (CLASSES, CLASSES))
+    SHAPES = ((UNITS + 1, HIDDEN), (len(PLACES), HIDDEN), (HIDDEN, CLASSES), (CLASSES, HIDDEN, CLASSES), (CLASSES,), (CLASSES, CLASSES))
 
     def __init__(self, weights: np.ndarray | None = None):
         size = sum(map(np.prod, self.SHAPES))
@@ -100,16 +176,16 @@ class Network:
     @staticmethod
     def _log_softmax(x: np.ndarray) -> np.ndarray:
         x -= x.max(axis=1, keepdims=True)
-        return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+        return x - np.log(np.exp(x) @ np.ones(CLASSES, np.float32))[:, None]
 
     @staticmethod
     def _softmax(x: np.ndarray) -> np.ndarray:
         np.exp(x - x.max(axis=1, keepdims=True), out=x)
-        x /= x.sum(axis=1, keepdims=True)
+        x /= (x @ np.ones(CLASSES, np.float32))[:, None]
         return x
 
     def log_probability(self, target: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Of each target word, given its neighbours."""
+        """Of each target unit, given its neighbours."""
         group, member = np.divmod(target, CLASSES)
         hidden = self.hidden(around)
         out = self._log_softmax(hidden @ self.to_class + self.class_bias)[np.arange(len(target)), group]
@@ -118,7 +194,7 @@ class Network:
         return out
 
     def learn(self, target: np.ndarray, around: np.ndarray, rate: float) -> None:
-        """One gradient step on a batch of words."""
+        """One gradient step on a batch of units."""
         group, member = np.divmod(target, CLASSES)
         hidden = self.hidden(around)
         error = self._softmax(hidden @ self.to_class + self.class_bias)
@@ -136,14 +212,14 @@ class Network:
             self.to_word[c] -= part * h.T @ error
             self.word_bias[c] -= part * error.sum(axis=0)
         back *= 1 - hidden * hidden
-        # Each word's embedding moves by the mean of what its places ask for.
+        # Each unit's embedding moves by the mean of what its places ask for.
         order = np.argsort(around, axis=None, kind="stable")
         word = around.ravel()[order]
         begin = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-        asked = (back[:, None, :] * (1 + self.gate)).reshape(-1, HIDDEN)[order]
+        asked = np.take((back[:, None, :] * (1 + self.gate)).reshape(-1, HIDDEN), order, axis=0)
         times = np.diff(np.append(begin, len(word)))[:, None]
         self.embed[word[begin]] -= rate * 10 / (times + 10) * np.add.reduceat(asked, begin)
-        self.gate -= 10 * step * np.stack([(back * self.embed[around[:, p]]).sum(axis=0) for p in range(len(PLACES))])
+        self.gate -= 10 * step * np.stack([np.einsum("ij,ij->j", back, np.take(self.embed, own, axis=0)) for own in around.T])
 
 
 def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -154,21 +230,21 @@ def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield c, order[edges[c] : edges[c + 1]]
 
 
-def train(documents: DataFrame, words: np.ndarray, rounds: int = 1) -> np.ndarray:
+def train(documents: DataFrame, units: np.ndarray, rounds: int = 1) -> np.ndarray:
     """Weights after ``rounds`` passes over all words of all documents."""
     sc = documents.sparkSession.sparkContext
     weights = Network().weights
     for _ in range(rounds):
-        shared = sc.broadcast((words, weights))  # of fixed size
+        shared = sc.broadcast((units, weights))  # of fixed size
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            words, start = shared.value
-            reader, network, seen = Reader(words), Network(start.copy()), 0
+            units, start = shared.value
+            reader, network, seen = Reader(units), Network(start.copy()), 0
             for batch in batches:
                 for part in text_slices(batch):
                     split = WordBatch(part.column("text"), fold_case=True)
-                    numbers = reader.numbers(split)
-                    around = neighbours(numbers, split.first)
+                    numbers, first = reader.numbers(split)
+                    around = neighbours(numbers, first)
                     for i in range(0, len(numbers), STEP):
                         network.learn(numbers[i : i + STEP], around[i : i + STEP], RATE)
                     seen += len(numbers)
@@ -191,20 +267,20 @@ def train(documents: DataFrame, words: np.ndarray, rounds: int = 1) -> np.ndarra
     return weights
 
 
-def add_log_likelihood(documents: DataFrame, words: np.ndarray, weights: np.ndarray, into: str = "likelihood") -> DataFrame:
+def add_log_likelihood(documents: DataFrame, units: np.ndarray, weights: np.ndarray, into: str = "likelihood") -> DataFrame:
     """``documents`` with column ``into``: the number of words and the sum of
-    their log-probabilities; both are 0 for a null or empty text."""
-    shared = documents.sparkSession.sparkContext.broadcast((words, weights))
+    their units' log-probabilities; both are 0 for a null or empty text."""
+    shared = documents.sparkSession.sparkContext.broadcast((units, weights))
 
     def start():
         reader, network = Reader(shared.value[0]), Network(shared.value[1])
 
         def column(batch: pa.RecordBatch) -> list[dict]:
             split = WordBatch(batch.column("text"), fold_case=True)
-            numbers = reader.numbers(split)
-            around = neighbours(numbers, split.first)
+            numbers, first = reader.numbers(split)
+            around = neighbours(numbers, first)
             steps = [network.log_probability(numbers[i : i + STEP], around[i : i + STEP]) for i in range(0, len(numbers), STEP)]
-            total = np.concatenate([[0.0], np.cumsum(np.concatenate([[], *steps]))])[split.first]
+            total = np.concatenate([[0.0], np.cumsum(np.concatenate([[], *steps]))])[first]
             return [{"n_words": n, "log_probability": x} for n, x in zip(split.counts.tolist(), np.diff(total).tolist(), strict=True)]
 
         return column
@@ -216,6 +292,6 @@ def document_likelihood(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words, log_probability (the sum over its words)
     and per_word (their mean, null without words), from a model of all documents."""
     documents = documents.select("doc_id", "text")
-    words = vocabulary(documents)
-    scored = add_log_likelihood(documents, words, train(documents, words))
+    units = vocabulary(documents)
+    scored = add_log_likelihood(documents, units, train(documents, units))
     return scored.select("doc_id", "likelihood.n_words", "likelihood.log_probability", F.expr("try_divide(likelihood.log_probability, likelihood.n_words)").alias("per_word"))

@@ -106,9 +106,13 @@ class WordBatch:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def hasher(self) -> RunHasher:
+        """Hashes of any runs of bytes."""
+        return RunHasher(self.data.astype(np.uint64) + np.uint64(1), _BYTE_BASE)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word."""
-        return RunHasher(self.data.astype(np.uint64) + np.uint64(1), _BYTE_BASE).hashes(self.start, self.end)
+        return self.hasher().hashes(self.start, self.end)
 
     def row_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.counts)), self.counts)
