@@ -60,6 +60,13 @@ def test_similar_documents_equal_brute_force(docs, texts):
         assert got == {i: (len(sets[i]), find(i)) for i in texts}
 
 
+def test_rows_of_a_frequent_signature_stay_apart(spark):
+    rows = spark.range(0, 4000, numPartitions=4).selectExpr("if(id % 2 = 0, 7, id) AS signature", "id + 1 AS doc_id")
+    got = similar._shared_signatures(rows).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {(r.signature, r.hub, r.size) for r in got} == {(7, 1, 2001)} and sorted(r.doc_id for r in got) == sorted([8, *range(1, 4001, 2)])
+    assert len({r.task for r in got}) == 4
+
+
 def test_components_of_a_random_graph(spark):
     rnd = random.Random(1)
     links = [(rnd.randint(0, 300), rnd.randint(0, 300)) for _ in range(190)] + [(i, i + 1) for i in range(1000, 1060)]

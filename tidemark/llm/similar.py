@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.shipping import ship_with_tasks
 from tidemark.llm.batches import add_column
@@ -130,30 +130,10 @@ def _signature_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _shared_signatures(rows: DataFrame) -> DataFrame:
     """Signatures of several documents: signature, doc_id, hub (the smallest
-    doc_id with it) and size (how many rows have it). Rows stream by in order."""
-    schema = StructType([*rows.schema.fields, StructField("hub", rows.schema["doc_id"].dataType), StructField("size", IntegerType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signature, doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-        def groups(end: int) -> pa.RecordBatch:
-            s, d = signature[:end], doc[:end]
-            begin = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]]))
-            size = np.diff(np.append(begin, len(s)))
-            hub, size = np.repeat(d[begin], size), np.repeat(size, size)
-            many = size > 1
-            return pa.RecordBatch.from_arrays([pa.array(x[many]) for x in (s, d, hub, size.astype(np.int32))], names=schema.names)
-
-        for batch in batches:
-            signature = np.concatenate([signature, batch.column(0).to_numpy()])
-            doc = np.concatenate([doc, batch.column(1).to_numpy()])
-            if len(signature) and (end := int(np.searchsorted(signature, signature[-1]))):  # the last group may go on
-                yield groups(end)
-                signature, doc = signature[end:], doc[end:]
-        if len(signature):
-            yield groups(len(signature))
-
-    return rows.repartition("signature").sortWithinPartitions("signature", "doc_id").mapInArrow(run, schema)
+    doc_id with it) and size (how many rows have it)."""
+    # Grouping combines on the map side; the join lets Spark split a frequent signature's rows.
+    shared = rows.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).cast("int").alias("size")).where("size > 1")
+    return rows.join(sent_if_short(stored(shared, "signature-hubs")), "signature").select("signature", "doc_id", "hub", "size")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
