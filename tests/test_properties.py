@@ -142,6 +142,23 @@ def test_writing_jobs_rerun_to_the_same_table(spark, root):
         assert first and not diff(first, again), job.__name__
 
 
+def test_rows_that_arrive_later_are_loaded_by_the_next_call(spark, root, tmp_path):
+    raw = Market(spark, f"{root}/sf0.001").raw
+    # The arrival times are made up for this test.
+    day = lambda n: F.lit("2025-12-17").cast("timestamp_ntz") + F.expr(f"INTERVAL {n} DAYS")
+    arrived = lambda n: F.to_date("date") < F.date_sub(F.lit("2025-12-17").cast("date"), 30 - 10 * n)
+    loads = [raw.filter(arrived(0)).withColumn("loaded_at", day(-1))]
+    loads += [raw.filter(arrived(n) & ~arrived(n - 1)).withColumn("loaded_at", day(n)) for n in (1, 2, 3)]
+    counts = []
+    for load in (loads[0].unionByName(loads[1]), loads[2], loads[3]):
+        load.write.mode("append").parquet(f"{tmp_path}/coin_history.parquet")
+        table = rows(jobs.incremental_typed_load(spark, str(tmp_path)))
+        assert not diff(table, rows(build_typed_history(Market(spark, str(tmp_path)).raw)))
+        assert not diff(table, rows(jobs.incremental_typed_load(spark, str(tmp_path))))
+        counts.append(len(table))
+    assert counts[0] < counts[1] < counts[2]
+
+
 def test_holdout_error_of_an_exact_trend_is_zero(spark):
     from tidemark.operators.forecast import holdout_error
 

@@ -447,8 +447,9 @@ def rows_after_watermark(spark: SparkSession, root: str, cutoff: str = INCREMENT
 
 
 def incremental_typed_load(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Typed history loaded in two committed runs split at ``cutoff``; the
-    second appends only rows past each asset's watermark."""
+    """Typed history loaded in committed runs: rows that arrived before
+    ``cutoff``, those since, and at each later call what has arrived after the
+    last run. All but the first append only rows past each asset's watermark."""
     from tidemark.operators import ingest
     from tidemark.operators.typed import build_typed_history as typed_of
     from tidemark.sources.commits import AppendOnlyTable
@@ -456,12 +457,17 @@ def incremental_typed_load(spark: SparkSession, root: str, cutoff: str = INCREME
     raw = Market(spark, root).raw
     before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
     table = AppendOnlyTable(spark, job_dir(spark, "typed_incremental", f"{root}|{cutoff}"), TYPED_SCHEMA)
+    newest = raw.agg(F.max("loaded_at")).first()[0]
     table.append("1", typed_of(raw.filter(before)))
-    table.append("2", ingest.after_watermark(typed_of(raw.filter(~before)), table.read()))
+    if not table.is_committed("2"):
+        table.append("2", ingest.after_watermark(typed_of(raw.filter(~before)), table.read()), newest)
+    elif newest and (not (last := table.loaded_to()) or newest > last):
+        # A log without arrivals: rows since the cutoff are read again, and the watermark drops those that are loaded.
+        later = F.col("loaded_at") > F.lit(str(last)).cast("timestamp_ntz") if last else ~before
+        table.append(f"{newest:%Y%m%dT%H%M%S%f}", ingest.after_watermark(typed_of(raw.filter(later)), table.read()), newest)
     return table.read()
 
 
-
 def replay_typed_loads(spark: SparkSession, root: str) -> DataFrame:
     """Typed history loaded month by month of arrival, each month's rows a
     partition of the stored table, so that repeating a load replaces only its own."""

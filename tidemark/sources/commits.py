@@ -9,11 +9,17 @@ committed run changes nothing.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: A run's id, and the latest arrival among the source rows that it has seen.
+LOG_SCHEMA = "run STRING, loaded_to TIMESTAMP_NTZ"
+
+
 class AppendOnlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -23,15 +29,19 @@ class AppendOnlyTable:
         self.log_path = f"{self.path}/_commits"
 
     def committed(self) -> DataFrame:
-        """Committed run ids (empty before the first commit)."""
+        """The commit log (empty before the first commit)."""
         try:
-            return self.spark.read.schema("run STRING").parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], "run STRING")
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def is_committed(self, run: str) -> bool:
         return bool(self.committed().filter(F.col("run") == run).limit(1).count())
 
+    def loaded_to(self) -> datetime | None:
+        """The latest arrival that committed runs have seen."""
+        return self.committed().agg(F.max("loaded_to")).first()[0]
+
     def read(self) -> DataFrame:
         """The rows of committed runs.
 
@@ -45,7 +55,7 @@ class AppendOnlyTable:
         data = self.spark.read.schema(f"{self.schema}, run STRING").parquet(self.data_path)
         return data.filter(F.col("run").isin(runs)).drop("run")
 
-    def append(self, run: str, rows: DataFrame) -> bool:
+    def append(self, run: str, rows: DataFrame, loaded_to: datetime | None = None) -> bool:
         """Write ``rows`` as run ``run`` and commit it; False if already committed."""
         if self.is_committed(run):
             return False
@@ -56,5 +66,5 @@ class AppendOnlyTable:
             .partitionBy("run")
             .parquet(self.data_path)
         )
-        self.spark.createDataFrame([(run,)], "run STRING").write.mode("append").parquet(self.log_path)
+        self.spark.createDataFrame([(run, loaded_to)], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         return True
