@@ -230,17 +230,3 @@ def test_time_spine_bounds(spark):
     assert (r[0], r[1], r[2]) == (D("2016-01-03"), D("2026-01-30"), 3681)
     q = spine.filter(F.col("date_day") == "2025-11-15").first()
     assert q["almost_fiscal_quarter"] == D("2025-10-01") and q["metric_time"] == D("2025-11-15")
-
-
-def test_wide_from_raw_appends_past_one_watermark(spark):
-    from tidemark.operators.panel import wide_from_raw
-
-    prices = {"alpha": {"2024-01-01": 1.0, "2024-01-02": 2.0, "2024-01-03": 3.0}, "beta": {"2024-01-02": 5.0}}
-    m = Market(spark, "", raw=history(spark, prices), registry=registry(spark, ["alpha", "beta"], "alpha"))
-    everything = wide_from_raw(m.typed, m.registry, ["alpha", "beta"])
-    assert everything.columns == ["date", "alpha_price", "alpha_market_cap", "beta_price", "beta_market_cap"]
-    target = everything.filter(F.col("date") <= "2024-01-02")
-    new = wide_from_raw(m.typed, m.registry, ["alpha", "beta"], target).collect()
-    assert [(r["date"], r["alpha_price"], r["beta_price"]) for r in new] == [(D("2024-01-03"), 3.0, None)]
-    empty = everything.limit(0)
-    assert wide_from_raw(m.typed, m.registry, ["alpha", "beta"], empty).count() == 3

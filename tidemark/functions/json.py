@@ -1,12 +1,14 @@
 """Strict JSON reading into typed columns.
 
-Payloads are parsed once per document with ``from_json`` into a struct whose
-top-level fields are STRING: each holds its value as compact JSON text (a
-JSON string's content unquoted). A STRING field accepts any JSON value, so
-the only records Spark flags as corrupt are documents that are not strict
-JSON (truncated text, a bare ``NaN`` or ``NaN`` inside, single quotes);
-every field of such a document reads as NULL. Paths below a top-level
-field are read from its (small, compact) text with ``get_json_object``.
+A document is parsed once, as the first element of an array that ends with an
+element of its own: ``[<document>,{"_end":1}]``. Only a document that is whole
+and followed by nothing else gives an array of exactly these two elements.
+Truncated text, a bare ``NaN``, single quotes or another member after the
+closing brace leave no such array, and then every field reads as NULL.
+
+Flat fields are declared STRING (a JSON string's content unquoted, any other
+value as compact JSON text) and objects with keys of their own as
+``map<string,string>``, so a string that merely looks like an object has no keys.
 """
 
 from __future__ import annotations
@@ -14,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+#: Name of the member that marks the end of a parsed document.
+END = "_end"
+
+OBJECT = "map<string,string>"
 
 # Strict reader options: JSON as the standard defines it.
 STRICT_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
@@ -34,52 +38,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_strict(doc: Column | str, fields: list[str]) -> Column:
-    """Parse ``doc`` keeping top-level ``fields`` as JSON text, plus
-    ``_corrupt_record`` (set when the document is not strict JSON).
+def with_end(doc: Column | str) -> Column:
+    """``doc`` as the first of two array elements, the second marking its end."""
+    return F.concat(F.lit("["), _col(doc), F.lit(f',{{"{END}":1}}]'))
+
 
-    The document is read as a member of a wrapping object that ends with a
-    member of its own: only a document that is whole and followed by nothing
-    else leaves that last member readable.
+def parse_strict(doc: Column | str, fields: dict[str, str]) -> Column:
+    """Parse ``doc``, keeping the top-level ``fields`` (name to Spark type).
 
     Give the result a column of its own (``select(parse_strict(...).alias(n))``)
-    and read it with ``strict_field``/``is_invalid``: Catalyst then keeps one
-    parse per document instead of inlining the parser into every use.
+    and read it with ``strict_object``: Catalyst then keeps one parse per
+    document instead of inlining the parser into every use.
     """
-    ddl = ", ".join(f"`{f}`: string" for f in fields)
-    return F.from_json(wrapped(doc), f"struct<doc: struct<{ddl}>, end: int, `{CORRUPT}`: string>", STRICT_OPTIONS)
-
+    ddl = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
+    return F.from_json(with_end(doc), f"array<struct<{ddl}, `{END}`: int>>", STRICT_OPTIONS)
 
-def wrapped(doc: Column | str) -> Column:
-    """``doc`` as member ``doc`` of an object whose last member is ``end``."""
-    return F.concat(F.lit('{"doc":'), _col(doc), F.lit(',"end":1}'))
 
-
-def is_strict(parsed: Column | str) -> Column:
-    """True when a parsed document is strict JSON from its first to its last character."""
+def strict_object(parsed: Column | str) -> Column:
+    """The fields of a parsed document; NULL unless it is one strict JSON object."""
     p = _col(parsed)
-    return p[CORRUPT].isNull() & p["end"].isNotNull()
-
-
-def strict_field(parsed: Column | str, field: str) -> Column:
-    """A top-level field of a parsed document; NULL when it is not strict JSON."""
-    return F.when(is_strict(parsed), _col(parsed)["doc"][field])
+    return F.when((F.size(p) == 2) & (F.get(p, F.lit(1))[END] == 1), F.get(p, F.lit(0)))
 
 
-def is_invalid(doc: Column | str, parsed: Column | str) -> Column:
-    """True when the document is present but not strict JSON."""
-    return _col(doc).isNotNull() & ~F.coalesce(is_strict(parsed), F.lit(False))
+def is_json(doc: Column | str, parsed: Column | str) -> Column:
+    """True when ``doc`` is strict JSON of any kind, False when it isn't or is NULL.
 
-
-def json_path(text: Column | str, path: str) -> Column:
-    """The value at ``path`` (such as ``$.usd``) of a JSON text, NULL if absent."""
-    return F.get_json_object(_col(text), path)
+    Objects are judged by their parse; the few other documents (a list, a
+    number) are read once more.
+    """
+    other = F.from_json(F.concat(F.lit("["), _col(doc), F.lit(",0]")), "array<string>", STRICT_OPTIONS)
+    is_object = _col(doc).rlike(r"^\s*\{")
+    return F.coalesce(F.when(is_object, strict_object(parsed).isNotNull()).otherwise(F.size(other) == 2), F.lit(False))
 
 
 def json_number(text: Column | str) -> Column:
     """A JSON number, or a string holding a decimal number, as DOUBLE.
 
-    ``text`` is a value as ``parse_strict``/``json_path`` return it. NULL for
+    ``text`` is a value as ``parse_strict`` returns it. NULL for
     JSON null, booleans, objects, arrays and any other text, and for numbers
     too large for a DOUBLE.
     """
@@ -93,16 +88,6 @@ def json_int(text: Column | str) -> Column:
     return F.bround(json_number(text), 0).try_cast("int")
 
 
-def is_json_string(obj_text: Column | str, key: str) -> Column:
-    """True when the compact JSON object text holds ``key`` with a string value."""
-    return _col(obj_text).rlike(r'[{,]"' + key + r'":"')
-
-
-def holds_text(doc: Column | str, key: str) -> Column:
-    """True when the JSON document ``doc`` has a string under ``key``."""
-    return _col(doc).rlike(r'"' + key + r'"\s*:\s*"')
-
-
 def is_empty_object(doc: Column) -> Column:
     """True when the text is the empty JSON object ``{}``."""
     return doc.rlike(r"^\s*\{\s*\}\s*$")

@@ -39,6 +39,12 @@ def entity_keys(spark: SparkSession, root: str) -> DataFrame:
     return typed.entity_keys(Market(spark, root).typed)
 
 
+def build_currency_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Price, market cap and volume of every asset and day in every currency, written as a table."""
+    panels = typed.build_currency_panel(Market(spark, root).raw)
+    return materialize(panels, job_dir(spark, "currency_panel", root))
+
+
 def build_long_panel(spark: SparkSession, root: str) -> DataFrame:
     """Long daily panel of listed assets, written as a fully rebuilt table."""
     return materialize(Market(spark, root).panel, job_dir(spark, "long_panel", root))
@@ -427,12 +433,49 @@ def read_selected_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_history_responses(spark: SparkSession, root: str) -> DataFrame:
-    """The raw history after landing all fetched responses, written as a new table."""
-    from tidemark.operators import ingest
+    """The raw history after landing all fetched responses. It is stored by
+    month, and only months that the responses change are written."""
+    from tidemark.plans.market_tables import landed_history
+    from tidemark.sources.table_set import TableSet
 
     m = Market(spark, root)
-    landed = ingest.land_responses(m.raw, m.table("history_responses"), m.table("fetch_runs"))
-    return materialize(landed, job_dir(spark, "landed_history", root))
+    tables = TableSet(spark, job_dir(spark, "landed_history", root))
+    return landed_history(tables, m.raw, m.table("history_responses"), m.table("fetch_runs"))
+
+
+def refresh_market_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Carry fetched responses through raw history, typed history, long panel,
+    correlations, yearly statistics and monthly summary, which all change in
+    one commit; returns the summary."""
+    from tidemark.plans.market_tables import SUMMARY, refresh_tables
+    from tidemark.sources.table_set import TableSet
+
+    m = Market(spark, root)
+    tables = TableSet(spark, job_dir(spark, "market_tables", root))
+    refresh_tables(tables, m.raw, m.table("history_responses"), m.table("fetch_runs"), m.registry)
+    return tables.read(SUMMARY)
+
+
+def load_wide_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The wide price and market-cap table after a load for every month of
+    arrivals, read back as one row per date and asset."""
+    from tidemark.plans.wide_loads import load_wide, read_wide
+    from tidemark.sources.table_set import TableSet
+
+    m = Market(spark, root)
+    tables = TableSet(spark, job_dir(spark, "wide_panel", root))
+    load_wide(tables, m.raw, m.registry)
+    return read_wide(tables, m.registry)
+
+
+def backfill_panel_from_charts(spark: SparkSession, root: str) -> DataFrame:
+    """The long panel with missing days and values taken from chart downloads,
+    each value with its source, written as a table."""
+    from tidemark.operators.chart import explode_market_chart as explode
+
+    m = Market(spark, root)
+    filled = panel.fill_from_charts(m.panel, explode(m.table("market_chart")), m.registry)
+    return materialize(filled, job_dir(spark, "filled_panel", root))
 
 
 def rows_after_watermark(spark: SparkSession, root: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
@@ -554,9 +597,10 @@ def build_wide_panel(spark: SparkSession, root: str) -> DataFrame:
     The column list is schema, so the registry's asset names (one short
     row per asset) are read on the driver to name the columns.
     """
+    from tidemark.plans.wide_loads import listed_assets
+
     m = Market(spark, root)
-    assets = [r["asset"] for r in m.registry.orderBy("ordinal").select("asset").collect()]
-    return panel.to_wide(m.anchored, assets)
+    return panel.to_wide(m.anchored, listed_assets(m.registry))
 
 
 def build_time_spine(spark: SparkSession, root: str) -> DataFrame:

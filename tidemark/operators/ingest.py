@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import is_empty_object, is_strict, parse_strict
+from tidemark.functions.json import END, is_empty_object, is_json, parse_strict, strict_object
 from tidemark.functions.shipping import ship_with_tasks
 from tidemark.operators.typed import TYPED_COLUMNS, extract_fields, latest_snapshot
 
@@ -116,14 +116,15 @@ def fresh_rows(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and requested (id, day), the fresh raw row its answers give:
     the status-200 response with a strictly valid JSON body and the latest
     fetched_at (then highest response_id). Copies of a response collapse in
-    the same ``max``. Empty, null or absent sub-documents become NULL.
+    the same ``max``. Empty, null or absent sub-documents become NULL, and so
+    does every field of a body that is JSON but no object.
 
     Columns: the raw columns plus ``run_key`` (the run's apply order) and
     ``eligible`` (the day is on or after the run's as_of minus one day).
     """
     ok = responses.filter((F.col("status") == 200) & F.col("body").isNotNull()).select(
-        "run_id", "requested_id", "requested_date", "fetched_at", "response_id", parse_strict("body", BODY_FIELDS).alias("b")
-    ).filter(is_strict("b")).withColumn("b", F.col("b.doc"))
+        "run_id", "requested_id", "requested_date", "fetched_at", "response_id", "body", parse_strict("body", dict.fromkeys(BODY_FIELDS, "string")).alias("b")
+    ).filter(is_json("body", "b")).withColumn("b", strict_object("b").dropFields(END)).drop("body")
     best = ok.groupBy("run_id", "requested_id", "requested_date").agg(
         F.max(F.struct("fetched_at", "response_id", "b")).alias("r")
     )
@@ -176,31 +177,36 @@ def merge_landing_states(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def apply_landing(raw: DataFrame, state: DataFrame) -> DataFrame:
-    """The raw table after applying runs in order.
+def landing_rows(stored: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows that landed days take in the raw table, one for each day.
 
-    A day without stored rows takes its first fresh row, unless a later run
-    refreshes it; a stored day is replaced (all its rows) by the last fresh
-    row of a run whose window holds it; other stored rows stay unchanged.
+    ``stored`` has the days (asset, date) stored before. A day that isn't
+    stored takes its first fresh row, unless a later run refreshes it; a stored
+    day only the last fresh row of a run whose window holds it.
     """
-    stored = raw.select("asset", "date").distinct().withColumn("_stored", F.lit(True))
-    resolved = state.join(stored, ["asset", "date"], "left").select(
-        "asset",
-        "date",
-        F.coalesce("_stored", F.lit(False)).alias("_stored"),
-        F.coalesce(
-            F.col("last_eligible.row"), F.when(F.col("_stored").isNull(), F.col("first.row"))
-        ).alias("row"),
-    ).filter(F.col("row").isNotNull())
-    replaced = resolved.filter("_stored").select("asset", "date")
-    kept = raw.join(replaced, ["asset", "date"], "left_anti").select(*RAW_COLUMNS)
-    added = resolved.select("asset", "date", "row.*").select(*RAW_COLUMNS)
-    return kept.unionByName(added)
+    days = stored.select("asset", "date").distinct().withColumn("_stored", F.lit(True))
+    row = F.coalesce(F.col("last_eligible.row"), F.when(F.col("_stored").isNull(), F.col("first.row")))
+    resolved = state.join(days, ["asset", "date"], "left").select("asset", "date", row.alias("row"))
+    return resolved.filter(F.col("row").isNotNull()).select("asset", "date", "row.*").select(*RAW_COLUMNS)
+
+
+def without_stored(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Those of ``rows`` that aren't, alone for their day, in ``raw`` already."""
+    digest = F.xxhash64(*RAW_COLUMNS)
+    days = raw.join(rows.select("asset", "date"), ["asset", "date"], "left_semi").groupBy("asset", "date")
+    alone = days.agg(F.count(F.lit(1)).alias("_n"), F.max(digest).alias("_digest")).where("_n = 1").drop("_n")
+    return rows.withColumn("_digest", digest).join(alone, ["asset", "date", "_digest"], "left_anti").select(*RAW_COLUMNS)
+
+
+def put_rows(raw: DataFrame, rows: DataFrame) -> DataFrame:
+    """``raw`` with ``rows`` in place of all rows of their days."""
+    kept = raw.join(rows.select("asset", "date"), ["asset", "date"], "left_anti").select(*RAW_COLUMNS)
+    return kept.unionByName(rows)
 
 
 def land_responses(raw: DataFrame, responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Land fetched responses into the stored raw history (see ``apply_landing``)."""
-    return apply_landing(raw, landing_state(fresh_rows(responses, runs)))
+    """The raw history with fetched responses landed, run after run."""
+    return put_rows(raw, landing_rows(raw, landing_state(fresh_rows(responses, runs))))
 
 
 # Fetching --------------------------------------------------------------------

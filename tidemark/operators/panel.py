@@ -106,19 +106,25 @@ def to_wide(panel: DataFrame, assets: list[str], price_suffix: str = PRICE_SUFFI
     return pivoted.select(*cols)
 
 
-def wide_from_raw(typed: DataFrame, registry: DataFrame, assets: list[str], target: DataFrame | None = None) -> DataFrame:
-    """Incremental wide panel straight from typed history: one row per date
-    with ``<asset>_price`` and ``<asset>_market_cap``.
-
-    With ``target`` (the wide table loaded so far) only dates later than its
-    latest date are returned, one watermark for the whole table; a target
-    without rows returns everything. The caller appends the result.
+def fill_from_charts(panel: DataFrame, points: DataFrame, registry: DataFrame) -> DataFrame:
+    """The long panel with its gaps filled from chart points (asset, date as a
+    timestamp, price, market_cap), and where each value came from.
+
+    A day's chart value is its earliest point; assets that aren't listed give
+    none. A stored value counts whatever it is, zero or below included; price
+    and market cap are filled apart. Every panel row stays, and days that only a
+    chart knows are added.
     """
-    rows = long_panel(typed, registry)
-    if target is not None:
-        mark = target.agg(F.max("date")).scalar()
-        rows = rows.filter(mark.isNull() | (F.col("date") > mark))
-    return to_wide(rows, assets, "_price", "_market_cap")
+    first = F.min_by(F.struct("price", "market_cap"), "date").alias("chart")
+    charts = points.join(registry.select("asset"), "asset", "left_semi").groupBy("asset", F.to_date("date").alias("date")).agg(first)
+    joined = panel.join(charts, ["asset", "date"], "full")
+
+    def filled(value: str) -> list[Column]:
+        stored, drawn = panel[value], F.col("chart")[value]
+        source = F.when(stored.isNotNull(), "snapshot").when(drawn.isNotNull(), "chart")
+        return [F.coalesce(stored, drawn).alias(value), source.alias(f"{value}_source")]
+
+    return joined.select("asset", "date", *filled("price"), *filled("market_cap"))
 
 
 def select_series(wide: DataFrame, suffix: str = PRICE_SUFFIX, value: str = "price") -> DataFrame:

@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import is_empty_object, is_invalid, is_json_string, json_number, json_path, parse_strict, strict_field
+from tidemark.functions.json import is_empty_object, is_json, json_number, parse_strict, strict_object
 
 
 def payload_quality(raw: DataFrame) -> DataFrame:
     """Per asset, over every raw row (repeats included): rows, missing or
     empty market data, market data that is not strict JSON, unusable,
     non-positive and text-typed USD prices."""
-    parsed = raw.select("asset", "market_data", parse_strict("market_data", ["current_price"]).alias("_md"))
+    # Values as VARIANT keep a number apart from a string that holds one.
+    parsed = raw.select("asset", "market_data", parse_strict("market_data", {"current_price": "map<string,variant>"}).alias("_md"))
     picked = parsed.select(
         "asset",
         "market_data",
-        is_invalid("market_data", "_md").alias("invalid_md"),
-        strict_field("_md", "current_price").alias("_cp"),
-    ).select("*", json_path("_cp", "$.usd").alias("_usd"))
+        is_json("market_data", "_md").alias("_json"),
+        F.try_element_at(strict_object("_md")["current_price"], F.lit("usd")).alias("_usd"),
+    )
     rows = picked.select(
         "asset",
         (F.col("market_data").isNull() | is_empty_object(F.col("market_data"))).alias("null_md"),
-        "invalid_md",
-        json_number("_usd").alias("price"),
-        is_json_string("_cp", "usd").alias("text"),
+        (F.col("market_data").isNotNull() & ~F.col("_json")).alias("invalid_md"),
+        json_number(F.col("_usd").cast("string")).alias("price"),
+        (F.schema_of_variant("_usd") == "STRING").alias("text"),
     )
     return rows.groupBy("asset").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import holds_text, json_int, json_number, json_path, parse_strict, strict_field
+from tidemark.functions.json import OBJECT, json_int, json_number, parse_strict, strict_object
 
 TYPED_COLUMNS = [
     "asset", "date", "id", "symbol", "name",
@@ -42,29 +42,45 @@ def extract_fields(snapshots: DataFrame) -> DataFrame:
     path, JSON null, a boolean or non-numeric text gives NULL, and so does
     every field of a document that is not strict JSON.
     """
-    # Three projections: parse each document once, pick the paths, convert.
+    # Three projections: parse each document once, keep the strict ones, convert.
     parsed = snapshots.select(
         "*",
-        parse_strict("market_data", ["current_price", "market_cap"]).alias("_md"),
-        parse_strict("developer_data", ["forks", "stars"]).alias("_dd"),
-        parse_strict("public_interest_stats", ["alexa_rank"]).alias("_ps"),
+        parse_strict("market_data", {"current_price": OBJECT, "market_cap": OBJECT}).alias("_md"),
+        parse_strict("developer_data", {"forks": "string", "stars": "string"}).alias("_dd"),
+        parse_strict("public_interest_stats", {"alexa_rank": "string"}).alias("_ps"),
     )
-    picked = parsed.select(
+    docs = parsed.select(*snapshots.columns, *(strict_object(c).alias(c) for c in ("_md", "_dd", "_ps")))
+    return docs.select(
         *snapshots.columns,
-        # A string that itself holds JSON is text, not an object.
-        F.when(~holds_text("market_data", "current_price"), json_path(strict_field("_md", "current_price"), "$.usd")).alias("_price"),
-        F.when(~holds_text("market_data", "market_cap"), json_path(strict_field("_md", "market_cap"), "$.usd")).alias("_cap"),
-        strict_field("_dd", "forks").alias("_forks"),
-        strict_field("_dd", "stars").alias("_stars"),
-        strict_field("_ps", "alexa_rank").alias("_rank"),
+        json_number(F.try_element_at("_md.current_price", F.lit("usd"))).alias("current_price_usd"),
+        json_number(F.try_element_at("_md.market_cap", F.lit("usd"))).alias("market_cap_usd"),
+        json_int("_dd.forks").alias("forks"),
+        json_int("_dd.stars").alias("stars"),
+        json_int("_ps.alexa_rank").alias("alexa_rank"),
     )
-    return picked.select(
-        *snapshots.columns,
-        json_number("_price").alias("current_price_usd"),
-        json_number("_cap").alias("market_cap_usd"),
-        json_int("_forks").alias("forks"),
-        json_int("_stars").alias("stars"),
-        json_int("_rank").alias("alexa_rank"),
+
+
+#: Column of the currency panel to the object of ``market_data`` that holds its values.
+CURRENCY_VALUES = {"price": "current_price", "market_cap": "market_cap", "total_volume": "total_volume"}
+
+
+def build_currency_panel(raw: DataFrame, values: dict[str, str] = CURRENCY_VALUES) -> DataFrame:
+    """One row per asset, day and currency with one column for each of ``values``.
+
+    The snapshot of a day is chosen as in the typed history. A currency is any
+    key of one of the objects, exactly as stored; an object without that key,
+    or with a value that is no number, gives NULL. A part that is missing or no
+    object adds no currencies, and a document that is not strict JSON no rows.
+    Each document unfolds where it lies: nothing is shuffled after the choice.
+    """
+    chosen = latest_snapshot(raw).select("asset", "date", parse_strict("market_data", {part: OBJECT for part in values.values()}).alias("_md"))
+    docs = chosen.select("asset", "date", strict_object("_md").alias("_md"))
+    none = F.array().cast("array<string>")
+    keys = none
+    for part in values.values():
+        keys = F.array_union(keys, F.coalesce(F.map_keys(f"_md.{part}"), none))
+    return docs.select("asset", "date", "_md", F.explode(keys).alias("currency")).select(
+        "asset", "date", "currency", *(json_number(F.try_element_at(f"_md.{part}", F.col("currency"))).alias(name) for name, part in values.items())
     )
 
 

@@ -56,6 +56,13 @@ class Market:
     def anchored(self) -> DataFrame:
         return align_to_anchor(self.panel, self.dates)
 
+    @classmethod
+    def of_tables(cls, registry: DataFrame, raw: DataFrame, typed: DataFrame, panel: DataFrame) -> "Market":
+        """A workspace over tables that are already made from each other."""
+        out = cls(registry.sparkSession, "", raw=raw, registry=registry)
+        out.__dict__.update(typed=typed, panel=panel)
+        return out
+
     def since(self, first: Column) -> "Market":
         """The same workspace without the days before ``first``, for metrics
         that look at no earlier day."""

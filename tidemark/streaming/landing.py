@@ -1,34 +1,47 @@
 """Landing fetch responses as they arrive.
 
-The raw table is kept as the stored history plus a landing state: per
-(asset, day), the first fresh row in run order and the last fresh row of a
-run whose refresh window holds the day. Each micro-batch merges its own
-state into the previous version and writes the result under its batch id;
-the landed table is the stored history with that state applied. Because the
-state holds order statistics, the result does not depend on where batches
-split the responses, and a replayed batch rewrites the same version.
+The landed table starts as the stored history, cut by month. Each micro-batch
+writes its own landing state: per (asset, day), the first fresh row in run order
+and the last fresh row of a run whose refresh window holds the day. The states
+of all batches so far, merged for the days that the batch touches, say which row
+each of these days takes, and only the months in which one changes are written.
+
+The state holds order statistics, so the table doesn't depend on where batches
+split the responses. A replayed batch writes the same state again and finds its
+rows already there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.operators.ingest import apply_landing, fresh_rows, landing_state, merge_landing_states
-from tidemark.streaming.batches import latest_state, previous_state, run_available, write_batch
-
+from tidemark.operators.ingest import RAW_COLUMNS, fresh_rows, landing_rows, landing_state, merge_landing_states
+from tidemark.plans.market_tables import RAW, replace_days
+from tidemark.session import job_dir
+from tidemark.sources.sinks import materialize
+from tidemark.sources.table_set import TableSet, month_part
+from tidemark.streaming.batches import run_available, write_batch
 
 
 def land_stream(raw: DataFrame, responses: DataFrame, runs: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Land each micro-batch of ``responses``; returns the landed raw table."""
+    """Land each micro-batch of ``responses`` on the stored history ``raw``;
+    returns the landed table. ``raw`` must stay as it is between calls."""
     spark = raw.sparkSession
     state_path = f"{out}/_landing_state"
-    empty = landing_state(fresh_rows(spark.createDataFrame([], responses.schema), runs))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in empty.schema.fields)
+    tables = TableSet(spark, f"{out}/tables")
+    if RAW not in tables.parts:
+        tables.commit({RAW: tables.stage(RAW, raw.select(*RAW_COLUMNS), month_part())})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = previous_state(spark, state_path, schema, batch_id)
-        merged = merge_landing_states(before, landing_state(fresh_rows(batch, runs)))
-        write_batch(merged, state_path, batch_id)
+        own = landing_state(fresh_rows(batch, runs))
+        write_batch(own, state_path, batch_id)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields)
+        states = spark.read.schema(f"{columns}, batch_id BIGINT").parquet(state_path)
+        own = states.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = states.where(F.col("batch_id") < batch_id).drop("batch_id").join(own.select("asset", "date"), ["asset", "date"], "left_semi")
+        rows = landing_rows(raw, merge_landing_states(own, earlier))
+        tables.commit({RAW: replace_days(tables, materialize(rows, job_dir(spark, "landing_rows")))})
 
     run_available(responses, handle, checkpoint)
-    return apply_landing(raw, latest_state(spark, state_path, schema))
+    return tables.read(RAW)
