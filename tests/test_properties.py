@@ -148,7 +148,7 @@ def test_rows_that_arrive_later_are_loaded_by_the_next_call(spark, root, tmp_pat
     day = lambda n: F.lit("2025-12-17").cast("timestamp_ntz") + F.expr(f"INTERVAL {n} DAYS")
     arrived = lambda n: F.to_date("date") < F.date_sub(F.lit("2025-12-17").cast("date"), 30 - 10 * n)
     loads = [raw.filter(arrived(0)).withColumn("loaded_at", day(-1))]
-    loads += [raw.filter(arrived(n) & ~arrived(n - 1)).withColumn("loaded_at", day(n)) for n in (1, 2, 3)]
+    loads += [raw.filter(arrived(n) & ~arrived(n - 1)).withColumn("loaded_at", day(min(n, 2))) for n in (1, 2, 3)]  # the last file's rows have the time of the one before
     counts = []
     for load in (loads[0].unionByName(loads[1]), loads[2], loads[3]):
         load.write.mode("append").parquet(f"{tmp_path}/coin_history.parquet")

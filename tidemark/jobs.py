@@ -500,24 +500,30 @@ def incremental_typed_load(spark: SparkSession, root: str, cutoff: str = INCREME
     raw = Market(spark, root).raw
     before = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
     table = AppendOnlyTable(spark, job_dir(spark, "typed_incremental", f"{root}|{cutoff}"), TYPED_SCHEMA)
-    newest = raw.agg(F.max("loaded_at")).first()[0]
+    newest, n_rows = raw.agg(F.max("loaded_at"), F.count(F.lit(1))).first()
     table.append("1", typed_of(raw.filter(before)))
     if not table.is_committed("2"):
-        table.append("2", ingest.after_watermark(typed_of(raw.filter(~before)), table.read()), newest)
-    elif newest and (not (last := table.loaded_to()) or newest > last):
-        # A log without arrivals: rows since the cutoff are read again, and the watermark drops those that are loaded.
-        later = F.col("loaded_at") > F.lit(str(last)).cast("timestamp_ntz") if last else ~before
-        table.append(f"{newest:%Y%m%dT%H%M%S%f}", ingest.after_watermark(typed_of(raw.filter(later)), table.read()), newest)
+        table.append("2", ingest.after_watermark(typed_of(raw.filter(~before)), table.read()), newest, n_rows)
+        return table.read()
+    last, seen = table.progress()
+    if n_rows > seen:
+        # A later file can bring rows of the last arrival time, so these are read again; the watermark drops those that are loaded.
+        later = F.col("loaded_at") >= F.lit(str(last)).cast("timestamp_ntz") if last else ~before
+        table.append(str(n_rows), ingest.after_watermark(typed_of(raw.filter(later)), table.read()), newest, n_rows)
     return table.read()
 
 
 def replay_typed_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Typed history loaded month by month of arrival, each month's rows a
-    partition of the stored table, so that repeating a load replaces only its own."""
+    """Typed history loaded month by month of arrival. Each load is a part of
+    the stored table: months loaded before are neither read nor written again."""
     from tidemark.operators import ingest
+    from tidemark.sources.table_set import TableSet, month_part
 
-    loads = ingest.monthly_loads(Market(spark, root).raw)
-    return materialize(loads, job_dir(spark, "typed_by_month", root), partition_by=["load_month"])
+    tables = TableSet(spark, job_dir(spark, "typed_by_month", root))
+    loaded = max((name for name, p in tables.parts.get("typed_history", {}).items() if p.n_rows), default="")
+    loads = ingest.monthly_loads(Market(spark, root).raw, loaded)
+    tables.commit({"typed_history": tables.stage("typed_history", loads, month_part("load_month"))})
+    return tables.read("typed_history")
 
 
 # Metric queries ----------------------------------------------------------------

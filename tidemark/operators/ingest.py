@@ -313,9 +313,10 @@ def candidate_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
-def monthly_loads(raw: DataFrame) -> DataFrame:
+def monthly_loads(raw: DataFrame, after: str = "") -> DataFrame:
     """Typed history after one load for every month of arrivals, with the
-    month that added each row (``load_month``).
+    month that added each row (``load_month``), for the months later than
+    ``after`` (such as ``2024-05``).
 
     A load adds the days later than all that earlier loads held for the asset.
     Earlier loads always hold the latest day that arrived with them, so that
@@ -326,6 +327,7 @@ def monthly_loads(raw: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("asset").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
     marks = latest.select("asset", "_month", F.max("_latest").over(earlier).alias("_mark"))
     added = raw.withColumn("_month", month).join(marks, ["asset", "_month"]).filter(F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
+    added = added.where(F.date_format("_month", "yyyy-MM") > after)
     typed = extract_fields(latest_snapshot(added.select(*RAW_COLUMNS)))
     return typed.select(*TYPED_COLUMNS, F.trunc("loaded_at", "month").alias("load_month"))
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-#: A run's id, and the latest arrival among the source rows that it has seen.
-LOG_SCHEMA = "run STRING, loaded_to TIMESTAMP_NTZ"
+#: A run's id, the latest arrival among the source rows that it has seen, and their number.
+LOG_SCHEMA = "run STRING, loaded_to TIMESTAMP_NTZ, seen BIGINT"
 
 
 class AppendOnlyTable:
@@ -38,9 +38,10 @@ class AppendOnlyTable:
     def is_committed(self, run: str) -> bool:
         return bool(self.committed().filter(F.col("run") == run).limit(1).count())
 
-    def loaded_to(self) -> datetime | None:
-        """The latest arrival that committed runs have seen."""
-        return self.committed().agg(F.max("loaded_to")).first()[0]
+    def progress(self) -> tuple[datetime | None, int]:
+        """The latest arrival that committed runs have seen, and how many source rows."""
+        last = self.committed().agg(F.max("loaded_to"), F.max("seen")).first()
+        return last[0], last[1] or 0
 
     def read(self) -> DataFrame:
         """The rows of committed runs.
@@ -55,7 +56,7 @@ class AppendOnlyTable:
         data = self.spark.read.schema(f"{self.schema}, run STRING").parquet(self.data_path)
         return data.filter(F.col("run").isin(runs)).drop("run")
 
-    def append(self, run: str, rows: DataFrame, loaded_to: datetime | None = None) -> bool:
+    def append(self, run: str, rows: DataFrame, loaded_to: datetime | None = None, seen: int = 0) -> bool:
         """Write ``rows`` as run ``run`` and commit it; False if already committed."""
         if self.is_committed(run):
             return False
@@ -66,5 +67,5 @@ class AppendOnlyTable:
             .partitionBy("run")
             .parquet(self.data_path)
         )
-        self.spark.createDataFrame([(run, loaded_to)], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        self.spark.createDataFrame([(run, loaded_to, seen)], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         return True
