@@ -7,9 +7,12 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.llm import chat, components, decontaminate, fingerprints, likelihood, packing, queries, similar, substrings, tokens, toxicity
+import corpus_pipeline
+from tidemark.llm import chat, components, decontaminate, fingerprints, likelihood, packing, queries, similar, substrings, tables, tokens, toxicity
 from tidemark.llm.html import visible_text
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -60,11 +63,60 @@ def test_similar_documents_equal_brute_force(docs, texts):
         assert got == {i: (len(sets[i]), find(i)) for i in texts}
 
 
-def test_rows_of_a_frequent_signature_stay_apart(spark):
-    rows = spark.range(0, 4000, numPartitions=4).selectExpr("if(id % 2 = 0, 7, id) AS signature", "id + 1 AS doc_id")
-    got = similar._shared_signatures(rows).selectExpr("*", "spark_partition_id() AS task").collect()
-    assert {(r.signature, r.hub, r.size) for r in got} == {(7, 1, 2001)} and sorted(r.doc_id for r in got) == sorted([8, *range(1, 4001, 2)])
-    assert len({r.task for r in got}) == 4
+def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark):
+    rows = spark.range(0, 4000).selectExpr("if(id % 2 = 0, 7, id) AS key", "id + 1 AS doc_id")
+    keys = rows.groupBy("key").agg(F.count("*").cast("int").alias("size"), F.min("doc_id").alias("hub")).where("size > 1 or key < 100")
+    want = sorted((7 if i % 2 == 0 else i, i + 1) for i in range(4000) if i % 2 == 0 or i < 100)
+    for limit in (1000, 10):  # keys that are broadcast, and keys that aren't
+        got = tables.join_counted(rows, keys, "key", broadcast_rows=limit, together=150)
+        assert sorted((r.key, r.doc_id) for r in got.collect()) == want
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks = got.where("key = 7").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 1200
+
+
+def test_a_key_filter_keeps_every_key(spark):
+    rnd = random.Random(6)
+    known, other = ([rnd.getrandbits(64) - 2**63 for _ in range(3000)] for _ in range(2))
+    for n_bits in (1 << 20, 1 << 15):
+        bits = tables.key_filter(spark.createDataFrame([(k,) for k in known], "k BIGINT"), "k", n_bits)
+        assert tables.passes(bits, np.array(known)).all()
+        assert tables.passes(bits, np.array(other)).mean() < 1.5 * len(known) / n_bits
+
+
+def test_pipeline_stages_on_odd_rows(spark, docs, texts, tmp_path):
+    """Every stage with repeated rows, a row without doc_id and columns named like those the stages make."""
+    item = "made up item text that no other document has anywhere at all"
+    rude = [f"you are a {w} {w} zzfool{i % 3}" for i, w in enumerate("grolk snarf blit".split() * 30)]
+    plain = [f"the {i} birds sing in tree {i * 7}" for i in range(90)]
+    labelled = [(1000 + i, t) for i, t in enumerate(rude + plain)]
+    spark.createDataFrame([(i, int(i < 1090)) for i, _ in labelled], "doc_id BIGINT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item), (None, None)], "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [*texts.items(), *labelled, (5000, f"before {item} after"), (5001, "kept"), (5001, "kept"), (None, "nameless"), (None, None)]
+    names = ["_copy", "_found", "found", "_toxicity", "toxicity", "known", "cut", "other", "node", "signature", "_part", "version"]
+    whole = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").select("*", *(F.lit(i).alias(c) for i, c in enumerate(names)))
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, whole, str(tmp_path))
+        assert out.columns == whole.columns
+        got = out.collect()
+        assert all(tuple(r)[2:] == tuple(range(len(names))) for r in got)
+        kept[name] = sorted(((r.doc_id, r.text) for r in got), key=str)
+        assert kept[name].count((5001, "kept")) == 2 and (None, None) in kept[name] and (None, "nameless") in kept[name]
+    ids = {name: {i for i, _ in rows} for name, rows in kept.items()}
+    assert len(ids["toxicity"] & set(range(1000, 1090))) < 9 and len(ids["toxicity"] & set(range(1090, 1180))) > 81
+    assert 5000 not in ids["benchmark text"] and len(kept["benchmark text"]) == len(rows) - 1
+    assert len(kept["repeated passages"]) == len(rows)
+    packed = corpus_pipeline.pack(spark, whole.where("doc_id is not null"), str(tmp_path))
+    assert packed.select("doc_id").distinct().count() == len({i for i, _ in rows if i is not None})
+
+
+def test_repeated_rows_give_one_result_each(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, passage, "x"), (2, f"a {passage} b", "x"), (2, f"a {passage} b", "x"), (3, "short", "x"), (3, "short", "x")]
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in substrings.repeated_words(spark.createDataFrame(rows, DOCS)).collect())
+    assert got == [(1, 60, 0), (2, 62, 60), (2, 62, 60), (3, 1, 0), (3, 1, 0)]
 
 
 def test_components_of_a_random_graph(spark):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_with_tasks
 from tidemark.llm.batches import add_column
+from tidemark.llm.tables import free_name
 from tidemark.llm.words import WordBatch
 
 ship_with_tasks(__name__)
@@ -107,6 +108,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     but aren't named; repeated items count once.
     """
     sc = documents.sparkSession.sparkContext
+    found = free_name(documents.drop(into), f"{into}_before")  # what earlier passes found
     for n, windows in enumerate(benchmark_blocks(benchmark, window, block_bytes)):
         if n and not windows:
             break
@@ -118,16 +120,16 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
                 block["automaton"] = _automaton(block["windows"])
 
             def column(batch: pa.RecordBatch) -> list[dict]:
-                before = batch.column("_found").to_pylist() if again else [None] * batch.num_rows
+                before = batch.column(found).to_pylist() if again else [None] * batch.num_rows
                 texts = batch.column("text").to_pylist()
                 return [search(block["automaton"], t, b) for t, b in zip(texts, before, strict=True)]
 
             return column
 
         if n:  # each pass has its own automaton; let one go before the next
-            documents = documents.drop("_found").withColumnRenamed(into, "_found").checkpoint()
+            documents = documents.drop(found).withColumnRenamed(into, found).checkpoint()
         documents = add_column(documents, into, FOUND, start)
-    return documents.drop("_found")
+    return documents.drop(found)
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontaminate, html, likelihood, packing, similar, substrings, tokens, toxicity
+from tidemark.llm import decontaminate, html, language, likelihood, packing, ranking, similar, substrings, tokens, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well a language model of all documents predicts each one."""
     return likelihood.document_likelihood(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from those that have one."""
+    return language.predict_languages(table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are most like each benchmark item, best first."""
+    return ranking.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

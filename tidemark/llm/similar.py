@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidemark.functions.shipping import ship_with_tasks
 from tidemark.llm.batches import add_column
 from tidemark.llm.components import components
-from tidemark.llm.tables import rows_with_keys, sent_if_short, stored
+from tidemark.llm.tables import BROADCAST_ROWS, join_counted, key_filter, passes, rows_with_keys, sent_if_short, stored
 from tidemark.llm.words import WordBatch, mixed, run_hasher, text_slices
 
 ship_with_tasks(__name__)
@@ -116,24 +116,33 @@ def signatures(sets: NgramSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found).view(np.int64)
 
 
-def _signature_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
+def _signature_rows(documents: DataFrame, n: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """(signature, doc_id), of all signatures or of those that a filter lets pass."""
+    bits = None if wanted is None else documents.sparkSession.sparkContext.broadcast(wanted)
     schema = StructType([StructField("signature", LongType()), documents.schema["doc_id"]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 row, signature = signatures(NgramSets(part.column("text"), n), percent)
+                if bits is not None:
+                    keep = passes(bits.value, signature)
+                    row, signature = row[keep], signature[keep]
                 yield pa.RecordBatch.from_arrays([pa.array(signature), part.column("doc_id").take(pa.array(row))], names=schema.names)
 
     return documents.mapInArrow(run, schema)
 
 
-def _shared_signatures(rows: DataFrame) -> DataFrame:
+def _shared_signatures(documents: DataFrame, n: int, percent: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Signatures of several documents: signature, doc_id, hub (the smallest
     doc_id with it) and size (how many rows have it)."""
-    # Grouping combines on the map side; the join lets Spark split a frequent signature's rows.
-    shared = rows.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).cast("int").alias("size")).where("size > 1")
-    return rows.join(sent_if_short(stored(shared, "signature-hubs")), "signature").select("signature", "doc_id", "hub", "size")
+    rows = _signature_rows(documents, n, percent)
+    # Grouping combines on the map side, so a frequent signature is no hot key here.
+    shared = stored(rows.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).cast("int").alias("size")).where("size > 1"), "signature-hubs")
+    if shared.limit(broadcast_rows + 1).count() > broadcast_rows:
+        # Most signatures belong to one document: a filter of fixed size keeps their rows out of the shuffle.
+        rows = _signature_rows(documents, n, percent, key_filter(shared, "signature"))
+    return join_counted(rows, shared, "signature", broadcast_rows).select("signature", "doc_id", "hub", "size")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -238,7 +247,7 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
     integer) and the smallest doc_id that links lead to. Texts without words,
     null texts and rows without doc_id are linked with nothing."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    shared = stored(_shared_signatures(_signature_rows(texts, n, percent)), "shared-signatures")
+    shared = stored(_shared_signatures(texts, n, percent), "shared-signatures")
     texts = stored(rows_with_keys(texts, stored(shared.select("doc_id").distinct(), "candidates"), "doc_id"), "candidate-texts")
     votes = shared.where("doc_id <> hub").groupBy("doc_id", "hub").count()
     nearest = votes.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
@@ -251,9 +260,12 @@ def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT)
 
 
 def one_of_each_group(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
-    """``documents`` without those that links lead from to a smaller doc_id."""
-    copies = stored(similar_groups(documents, n, percent).where("node <> component").select(F.col("node").alias("_copy")), "copies")
-    return documents.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """``documents`` without those that links lead from to a smaller doc_id.
+
+    Null and empty texts, rows without doc_id and repeated rows of a document that stays are kept.
+    """
+    copies = stored(similar_groups(documents, n, percent).where("node <> component").select(F.col("node").alias("doc_id")), "copies")
+    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
 
 
 def similar_documents(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:

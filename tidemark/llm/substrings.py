@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.shipping import ship_with_tasks
 from tidemark.llm.batches import add_column
-from tidemark.llm.tables import rows_with_keys, stored
+from tidemark.llm.tables import join_counted, rows_with_keys, stored
 from tidemark.llm.words import WordBatch, run_hasher, text_slices
 
 ship_with_tasks(__name__)
@@ -106,9 +106,10 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, shortest: int =
     texts, before = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull()), None
     for length in run_lengths(window, shortest):
         marks = _marks(texts, length, window, before)
-        # Grouping combines on the map side; the join lets Spark split a frequent mark's rows.
-        shared = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        found = marks.join(shared, "mark")
+        # Grouping combines on the map side, and the join deals out a frequent mark's rows.
+        ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("size")
+        shared = stored(marks.groupBy("mark").agg(*ends).where("first < last").select("mark", "first", "size"), "shared-marks")
+        found = join_counted(marks, shared, "mark")
         if length == window:
             found = found.where(F.col("doc_id") > F.col("first"))
         known = stored(found.groupBy("doc_id").agg(F.collect_set("mark").alias("known")), "repeated-runs")
@@ -147,22 +148,31 @@ def cut_windows(documents: DataFrame, window: int = WINDOW, into: str = "cut") -
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``documents`` with repeated passages taken out of their texts. A changed
-    text has one space between its words; others stay as they are."""
-    columns = documents.columns
-    cut = cut_windows(documents.join(repeated_windows(documents, window), "doc_id", "left"), window)
-    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(*columns)
+    """``documents`` with repeated passages taken out of their texts.
+
+    A changed text has one space between its words; others stay as they are,
+    null and empty ones included. A passage stays in the document with the
+    smallest doc_id: in all its rows, if it is repeated. Rows without doc_id
+    aren't changed.
+    """
+    # Other columns travel packed, so their names can't clash with those made here.
+    other = [c for c in documents.columns if c not in ("doc_id", "text")]
+    rows = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *other).alias("other"))
+    cut = cut_windows(rows.join(repeated_windows(documents, window), "doc_id", "left"), window)
+    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("text")).alias("text")
+    return cut.select(*(text if c == "text" else F.col(c) if c == "doc_id" else F.col("other")[c].alias(c) for c in documents.columns))
 
 
 def repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: doc_id, n_words, n_removed and kept_sha256 (of the kept words joined by one space)."""
-    documents = documents.select("doc_id", "text")
+    """Per document: doc_id, n_words, n_removed and kept_sha256 (of the kept
+    words joined by one space). A null or empty text has no words; each repeated
+    row gives a row."""
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
     known = repeated_windows(documents, window)
     whole = cut_windows(documents.withColumn("known", F.lit(None).cast("array<bigint>")), window)
     changed = cut_windows(rows_with_keys(documents, known.select("doc_id"), "doc_id").join(known, "doc_id"), window)
-    digest = ["doc_id", "cut.n_words", "cut.n_removed", F.sha2(F.col("cut.kept").cast("binary"), 256).alias("kept_sha256")]
+    digest = ["doc_id", "version", "cut.n_words", "cut.n_removed", F.sha2(F.col("cut.kept").cast("binary"), 256).alias("kept_sha256")]
     # Texts stay out of the last join: it is between rows of numbers and digests.
-    now = changed.select(*digest).withColumnsRenamed({"n_removed": "removed_now", "kept_sha256": "kept_now"}).drop("n_words")
-    return whole.select(*digest).join(now, "doc_id", "left").select(
+    now = changed.select(*digest).withColumnsRenamed({"n_removed": "removed_now", "kept_sha256": "kept_now"}).drop("n_words").dropDuplicates(["doc_id", "version"])
+    return whole.select(*digest).join(now, ["doc_id", "version"], "left").select(
         "doc_id", "n_words", F.coalesce("removed_now", "n_removed").alias("n_removed"), F.coalesce("kept_now", "kept_sha256").alias("kept_sha256"))
