@@ -8,36 +8,46 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, packing, similar, substrings, toxicity
 from tidemark.llm.queries import table, vocabulary_path
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import free_name, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model rejects go; it is fitted on the labelled ones."""
+    """Documents that the toxicity model rejects go; it is fitted on the labelled ones.
+
+    Null and empty texts score like the rest and stay unless most labelled
+    documents are toxic. Repeated rows share one fate.
+    """
     model = toxicity.fit_on_labels(docs, table(spark, folder, "labels"))
-    return toxicity.add_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.add_toxicity(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest doc_id stays."""
+    """Of each group of similar documents the one with the smallest doc_id stays.
+    Texts without words and rows without doc_id are like no other and stay."""
     return similar.one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Passages of 50 words and more stay in the first document that has them."""
+    """Passages of 50 words and more stay in the document with the smallest doc_id
+    that has them. Every row stays, even if nothing is left of its text."""
     return substrings.without_repeats(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold text of a benchmark item go."""
-    found = decontaminate.find_benchmark_text(docs, table(spark, folder, "benchmark"), into="_found")
-    return found.where("_found.n_hit = 0").select(*docs.columns)
+    """Documents that hold text of a benchmark item go; null and empty texts hold none."""
+    found = free_name(docs, "found")
+    searched = decontaminate.find_benchmark_text(docs, table(spark, folder, "benchmark"), into=found)
+    return searched.where(F.col(found)["n_hit"] == 0).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of what is left, in sequences of equal length."""
+    """Token ids of what is left, in sequences of equal length. A null or empty
+    text is packed as its end mark alone."""
     return packing.pack_documents(docs, vocabulary_path())
 
 
