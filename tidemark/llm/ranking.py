@@ -34,7 +34,7 @@ BEST = 20
 #: Query texts that are looked for in one pass over the documents, in bytes.
 BLOCK_BYTES = 4 << 20
 #: Impacts in a bucket, about, and in the part of one that is searched at a time.
-BUCKET_TERMS, PART_TERMS = 8_000_000, 1_000_000
+BUCKET_TERMS, PART_TERMS = 2_000_000, 1_000_000
 
 # A term's impact is SCALE * tf / (TF * tf + LENGTH * m); m is 75 % plus 25 % of the document's relative length.
 SCALE, TF, LENGTH, LENGTH_SHARE = 1_000_000_000, 1000, 12, 25
@@ -193,7 +193,7 @@ def _search(documents: DataFrame, items: list[tuple]) -> DataFrame:
     vectors = vectors.where(F.size("terms") > 0).withColumn("m", m)
     vectors = vectors.select("doc_id", "terms", F.expr(f"transform(counts, tf -> ({SCALE}L * tf) div ({TF}L * tf + {LENGTH}L * m))").alias("impacts"))
     length = F.expr("sqrt(aggregate(impacts, 0D, (s, x) -> s + double(x) * x))")
-    buckets = vectors.withColumn("length", length).repartitionByRange(n_terms // BUCKET_TERMS + 2, F.desc("length")).sortWithinPartitions(F.desc("length"))
+    buckets = vectors.withColumn("length", length).repartitionByRange(n_terms // BUCKET_TERMS + 2, F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length"))
     buckets = stored(buckets.withColumn("bucket", F.spark_partition_id()), "length-buckets")
     # The longest vectors first: what they reach is the least that all others must.
     none = np.zeros(len(items), np.int64)

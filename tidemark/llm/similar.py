@@ -210,6 +210,53 @@ def _possible(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
     return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows in tables that end where a group ends, with each row's group."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*held, batch])
+        columns = [table.column(k).to_numpy() for k in key]
+        group = np.cumsum(np.concatenate([[0], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
+        end = int(np.searchsorted(group, group[-1]))  # the last group can go on
+        if end:
+            yield table.slice(0, end), group[:end]
+        held = table.slice(end).to_batches()
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, np.zeros(table.num_rows, np.int64)
+
+
+def _near_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of documents in one group (signature, i, j) that lie in
+    different components and can be similar by their counts. Most groups are
+    small, so all are paired at once: each row with the next, the next but one..."""
+    for table, group in _whole_groups(batches, ["signature", "i", "j"]):
+        doc, part, size = (table.column(c).to_numpy() for c in ("doc_id", "component", "size"))
+        counts = _counts(table.column("counts").combine_chunks())
+        rows, step, found, n_found = np.arange(len(doc)), 1, [], 0
+
+        def pairs() -> pa.RecordBatch:
+            a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+        while len(rows):
+            rows = rows[rows + step < len(doc)]
+            rows = rows[group[rows] == group[rows + step]]
+            x = rows[part[rows] != part[rows + step]]
+            for x in np.array_split(x, len(x) // 20_000 + 1):
+                y = x + step
+                near = np.abs(counts[x] - counts[y]).sum(axis=1) <= most_different(size[x] + size[y], percent)
+                found.append(np.stack([doc[x[near]], doc[y[near]]]))
+                n_found += int(near.sum())
+            if n_found > 100_000:
+                yield pairs()
+                found, n_found = [], 0
+            step += 1
+        yield pairs()
+
+
 def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs of documents under one signature that lie in different components
     and, by their counts, can be similar."""
@@ -224,21 +271,8 @@ def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n:
     members = members.withColumn("block", F.expr("int(pmod(xxhash64(doc_id), blocks))")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     members = members.select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "component")
     members = members.join(counted, "doc_id")
-
-    def pairs(group: pa.Table) -> pa.Table:
-        group = group.sort_by("doc_id")
-        doc, part, size = (group.column(c).to_numpy() for c in ("doc_id", "component", "size"))
-        counts = _counts(group.column("counts"))
-        a, b = [], []
-        for i in range(len(doc) - 1):
-            later = i + 1 + np.flatnonzero(part[i + 1 :] != part[i])
-            near = np.abs(counts[later] - counts[i]).sum(axis=1) <= most_different(size[later] + size[i], percent)
-            b.append(doc[later[near]])
-            a.append(np.full(len(b[-1]), doc[i]))
-        none = [np.zeros(0, np.int64)]
-        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
-
-    across = members.groupBy("signature", "i", "j").applyInArrow(pairs, "a bigint, b bigint").distinct()
+    grouped = members.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
+    across = grouped.mapInArrow(lambda batches: _near_pairs(batches, percent), "a bigint, b bigint").distinct()
     return _possible(across, texts, n, percent)
 
 
