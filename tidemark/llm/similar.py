@@ -116,18 +116,13 @@ def signatures(sets: NgramSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found).view(np.int64)
 
 
-def _signature_rows(documents: DataFrame, n: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(signature, doc_id), of all signatures or of those that a filter lets pass."""
-    bits = None if wanted is None else documents.sparkSession.sparkContext.broadcast(wanted)
+def _signature_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
     schema = StructType([StructField("signature", LongType()), documents.schema["doc_id"]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 row, signature = signatures(NgramSets(part.column("text"), n), percent)
-                if bits is not None:
-                    keep = passes(bits.value, signature)
-                    row, signature = row[keep], signature[keep]
                 yield pa.RecordBatch.from_arrays([pa.array(signature), part.column("doc_id").take(pa.array(row))], names=schema.names)
 
     return documents.mapInArrow(run, schema)
@@ -136,12 +131,13 @@ def _signature_rows(documents: DataFrame, n: int, percent: int, wanted: np.ndarr
 def _shared_signatures(documents: DataFrame, n: int, percent: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Signatures of several documents: signature, doc_id, hub (the smallest
     doc_id with it) and size (how many rows have it)."""
-    rows = _signature_rows(documents, n, percent)
+    rows = stored(_signature_rows(documents, n, percent), "signatures")
     # Grouping combines on the map side, so a frequent signature is no hot key here.
     shared = stored(rows.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).cast("int").alias("size")).where("size > 1"), "signature-hubs")
     if shared.limit(broadcast_rows + 1).count() > broadcast_rows:
         # Most signatures belong to one document: a filter of fixed size keeps their rows out of the shuffle.
-        rows = _signature_rows(documents, n, percent, key_filter(shared, "signature"))
+        bits = documents.sparkSession.sparkContext.broadcast(key_filter(shared, "signature"))
+        rows = rows.mapInArrow(lambda batches: (b.filter(pa.array(passes(bits.value, b.column("signature").to_numpy()))) for b in batches), rows.schema)
     return join_counted(rows, shared, "signature", broadcast_rows).select("signature", "doc_id", "hub", "size")
 
 
