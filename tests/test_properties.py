@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff
 from tests.fixtures import history, registry
 from tidemark import jobs
-from tidemark.operators.correlation import correlations
+from tidemark.operators.correlation import correlations, quarter_moments
 from tidemark.operators.forecast import fit_trend, forecast
 from tidemark.operators.ingest import after_watermark
 from tidemark.operators.panel import PRICE_SUFFIX, price_series_long, select_series, to_wide
@@ -77,6 +77,15 @@ def test_correlations_are_symmetric_and_match_pandas(spark, market):
             assert v == pytest.approx(want, abs=1e-9)
 
 
+def test_correlations_use_a_task_for_each_quarter(spark, market):
+    moments = quarter_moments(market.anchored, market.registry)
+    n_quarters = market.dates.selectExpr("trunc(date, 'quarter') AS q").distinct().count()
+    assert n_quarters > 1 and moments.select("quarter").distinct().count() == n_quarters
+    merged = moments.groupBy("asset1", "asset2").agg(F.sum("n").alias("n")).where("asset1 = asset2")
+    days = market.anchored.groupBy("asset").agg(F.count("price").alias("n")).where("n > 0")
+    assert sorted((r.asset1, r.n) for r in merged.collect()) == sorted((r.asset, r.n) for r in days.collect())
+
+
 def test_wide_panel_round_trip(spark, market):
     assets = [r["asset"] for r in market.registry.orderBy("ordinal").collect()]
     wide = to_wide(market.anchored, assets)

@@ -1,13 +1,15 @@
 """Pairwise Pearson correlation of daily prices, overall, per year and per quarter.
 
-The work is a blocked matrix product, not a self-join: assets are hashed
-into blocks of at most ``block_size`` (expected), each (period, block i,
-block j) group with i <= j receives the price series of both blocks, and
-one pandas task computes every pair of that block pair with NumPy. A
-series is copied to each block pair it takes part in, so the shuffle moves
-(number of blocks) copies of the anchored panel, and no task holds more
-than two blocks of one period. Output rows are the complete ordered pair
-grid per period, diagonal included; pairs without data keep their row.
+Prices of two assets meet once, within their quarter: there each pair gives its
+number of common days, both means and the sums of squares and products around
+them. Such moments merge exactly, so years and the whole period follow from the
+quarters' without another look at the prices.
+
+The quarters' moments are a blocked matrix product, not a self-join: assets are
+hashed into blocks of at most ``block_size`` (expected), each (quarter, block i,
+block j) group with i <= j receives the prices of both blocks, and one task
+computes every pair with NumPy. No task holds more than two blocks of one
+quarter, and a small registry still has a task for each quarter.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.shipping import ship_with_tasks
 from tidemark.functions.time import period_start
-from tidemark.operators.panel import PRICE_SUFFIX, asset_grid
+from tidemark.operators.panel import PRICE_SUFFIX
 
 OUTPUT_SCHEMA = "coin1 STRING, coin2 STRING, correlation DOUBLE, time_period_type STRING, time_period STRING"
 
@@ -37,85 +39,73 @@ def period_label(kind: str, date: Column) -> Column:
     raise ValueError(f"unknown period type {kind!r}; valid: {', '.join(PERIOD_TYPES)}")
 
 
-def _pair_stats(x: np.ndarray, mx: np.ndarray, y: np.ndarray, my: np.ndarray) -> np.ndarray:
-    """Correlation of every column of x with every column of y over the rows
-    where both are present. x, y: (days, a) and (days, b); masks alike.
+#: What the common days of a pair say: their number, means, sums around them, and extremes.
+MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y")
+MOMENT_SCHEMA = "asset1 STRING, asset2 STRING, quarter DATE, n BIGINT, " + ", ".join(f"{m} DOUBLE" for m in MOMENTS[1:])
 
-    Returns an (a, b) array; NaN where fewer than two common rows or either
-    side is constant on them. Means are taken per pair over the common rows,
-    so the sums are centred before they are multiplied.
-    """
-    a, b = x.shape[1], y.shape[1]
-    out = np.full((a, b), np.nan)
-    for i in range(a):
-        common = mx[:, i : i + 1] & my  # (days, b)
-        n = common.sum(axis=0)
-        if not n.any():
-            continue
-        xi = np.where(common, x[:, i : i + 1], 0.0)
-        yj = np.where(common, y, 0.0)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mean_x = xi.sum(axis=0) / n
-            mean_y = yj.sum(axis=0) / n
-            dx = np.where(common, x[:, i : i + 1] - mean_x, 0.0)
-            dy = np.where(common, y - mean_y, 0.0)
-            sxy = (dx * dy).sum(axis=0)
-            sxx = (dx * dx).sum(axis=0)
-            syy = (dy * dy).sum(axis=0)
-            r = sxy / np.sqrt(sxx * syy)
-        xmax = np.where(common, x[:, i : i + 1], -np.inf).max(axis=0)
-        xmin = np.where(common, x[:, i : i + 1], np.inf).min(axis=0)
-        ymax = np.where(common, y, -np.inf).max(axis=0)
-        ymin = np.where(common, y, np.inf).min(axis=0)
-        undefined = (n < 2) | (xmax == xmin) | (ymax == ymin) | ~np.isfinite(r)
-        out[i] = np.where(undefined, np.nan, np.clip(r, -1.0, 1.0))
-    return out
+
+def _pair_moments(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    """Moments of one series (days) with each column of y (days, series) over
+    the days where both have a value. Means are taken over the common days, so
+    the sums are centred before anything is squared."""
+    common = ~np.isnan(x)[:, None] & ~np.isnan(y)
+    n = common.sum(axis=0)
+    xs, ys = np.where(common, x[:, None], 0.0), np.where(common, y, 0.0)
+    mean_x, mean_y = xs.sum(axis=0) / np.maximum(n, 1), ys.sum(axis=0) / np.maximum(n, 1)
+    dx, dy = np.where(common, xs - mean_x, 0.0), np.where(common, ys - mean_y, 0.0)
+    low, high = (lambda v: np.where(common, v, np.inf).min(axis=0)), (lambda v: np.where(common, v, -np.inf).max(axis=0))
+    values = n, mean_x, mean_y, (dx * dx).sum(axis=0), (dy * dy).sum(axis=0), (dx * dy).sum(axis=0), low(xs), high(xs), low(ys), high(ys)
+    return dict(zip(MOMENTS, values, strict=True))
 
 
 def _block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All pairs between the two blocks of one (period, block i, block j) group."""
-    kind = pdf["time_period_type"].iloc[0]
-    period = pdf["time_period"].iloc[0]
-    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
+    """Moments of all pairs between the two blocks of one (quarter, bi, bj) group that share a day."""
+    first = pdf.iloc[0]
+    wide = pdf.pivot_table(index="date", columns="asset", values="price", aggfunc="first")
     block_of = pdf.drop_duplicates("asset").set_index("asset")["block"]
-    names = sorted(block_of.index)
-    left = [a for a in names if block_of[a] == bi]
-    right = [a for a in names if block_of[a] == bj]
-    data = pdf[pdf["date"].notna()]
-    wide = data.pivot_table(index="date", columns="asset", values="price", aggfunc="first", dropna=False)
-    x = wide.reindex(columns=left).to_numpy(dtype=float)
-    y = wide.reindex(columns=right).to_numpy(dtype=float)
-    r = _pair_stats(np.nan_to_num(x), ~np.isnan(x), np.nan_to_num(y), ~np.isnan(y))
-    rows = []
-    for i, a in enumerate(left):
-        for j, b in enumerate(right):
-            v = None if np.isnan(r[i, j]) else float(r[i, j])
-            rows.append((a + PRICE_SUFFIX, b + PRICE_SUFFIX, v, kind, period))
-            if bi != bj:
-                rows.append((b + PRICE_SUFFIX, a + PRICE_SUFFIX, v, kind, period))
-    return pd.DataFrame(rows, columns=["coin1", "coin2", "correlation", "time_period_type", "time_period"])
-
-
-def _periods(anchored: DataFrame, registry: DataFrame, dates: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Data rows and presence rows (every registry asset, no price) of one period type."""
-    cols = ["asset", "date", "price", "time_period_type", "time_period"]
-    data = anchored.select(
-        "asset", "date", "price", F.lit(kind).alias("time_period_type"), period_label(kind, F.col("date")).alias("time_period")
-    )
-    if kind == "overall":
-        listed = registry
-    else:
-        grain = {"yearly": "year", "quarterly": "quarter"}[kind]
-        starts = dates.select(period_start("date", grain).alias("p")).distinct()
-        listed = asset_grid(registry, starts, "p", grain)
-    presence = listed.select(
-        "asset",
-        F.lit(None).cast("date").alias("date"),
-        F.lit(None).cast("double").alias("price"),
-        F.lit(kind).alias("time_period_type"),
-        (period_label(kind, F.col("p")) if kind != "overall" else F.lit(None).cast("string")).alias("time_period"),
-    )
-    return data.select(*cols), presence.select(*cols)
+    right = [a for a in wide.columns if block_of[a] == first["bj"]]
+    y = wide[right].to_numpy(dtype=float)
+    out = []
+    for a in (a for a in wide.columns if block_of[a] == first["bi"]):
+        rows = pd.DataFrame({"asset1": a, "asset2": right, "quarter": first["quarter"], **_pair_moments(wide[a].to_numpy(dtype=float), y)})
+        out.append(rows[(rows["n"] > 0) & ((rows["asset2"] >= a) | (first["bi"] != first["bj"]))])
+    columns = [c.split(" ")[0] for c in MOMENT_SCHEMA.split(", ")]
+    return pd.concat(out)[columns] if out else pd.DataFrame({c: [] for c in columns})
+
+
+def quarter_moments(anchored: DataFrame, registry: DataFrame, block_size: int = 64) -> DataFrame:
+    """Moments of each asset pair and quarter with common days, in one order of the pair."""
+    n_assets = registry.agg(F.count(F.lit(1))).scalar()
+    n_blocks = F.greatest(F.lit(1), F.ceil(n_assets / F.lit(block_size))).cast("int")
+    blocks = registry.select("asset", F.pmod(F.xxhash64("asset"), n_blocks).cast("int").alias("block"), n_blocks.alias("n_blocks"))
+    prices = anchored.where("price is not null").select("asset", "date", "price", period_start("date", "quarter").alias("quarter")).join(blocks, "asset")
+    # Send each price to every block pair that its block takes part in.
+    spread = prices.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
+        "asset", "date", "price", "quarter", "block", F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"))
+    return spread.groupBy("quarter", "bi", "bj").applyInPandas(_block_pair, MOMENT_SCHEMA)
+
+
+def merged_correlation(quarters: Column) -> Column:
+    """The correlation over several quarters, from an array of their moments.
+
+    NULL below two common days, or if either side is constant on them. The means
+    come first, and each quarter's sums are then moved to them: no large squares
+    are subtracted from each other.
+    """
+    zero = F.lit(0.0)
+
+    def total(value) -> Column:
+        return F.aggregate(quarters, zero, lambda s, q: s + value(q))
+
+    n = total(lambda q: q["n"].cast("double"))
+    mean_x, mean_y = (F.try_divide(total(lambda q, m=m: q["n"] * q[m]), n) for m in ("mean_x", "mean_y"))
+    sxx = total(lambda q: q["sxx"] + q["n"] * (q["mean_x"] - mean_x) * (q["mean_x"] - mean_x))
+    syy = total(lambda q: q["syy"] + q["n"] * (q["mean_y"] - mean_y) * (q["mean_y"] - mean_y))
+    sxy = total(lambda q: q["sxy"] + q["n"] * (q["mean_x"] - mean_x) * (q["mean_y"] - mean_y))
+    extreme = lambda pick, m: pick(F.transform(quarters, lambda q: q[m]))
+    varies = (extreme(F.array_min, "min_x") < extreme(F.array_max, "max_x")) & (extreme(F.array_min, "min_y") < extreme(F.array_max, "max_y"))
+    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
+    return F.when((n >= 2) & varies & ~F.isnan(r) & (F.abs(r) < float("inf")), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlations(
@@ -132,28 +122,24 @@ def correlations(
     prices, or either is constant on them. coin1 and coin2 carry the
     ``_current_price_usd`` suffix.
     """
-    n_assets = registry.agg(F.count(F.lit(1))).scalar()
-    n_blocks = F.greatest(F.lit(1), F.ceil(n_assets / F.lit(block_size))).cast("int")
-    blocks = registry.select("asset", F.pmod(F.xxhash64("asset"), n_blocks).cast("int").alias("block"))
-
-    rows = None
-    for kind in kinds:
-        data, presence = _periods(anchored, registry, dates, kind)
-        part = data.unionByName(presence)
-        rows = part if rows is None else rows.unionByName(part)
-
-    # Send each row to every block pair its block takes part in.
-    other = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    spread = (
-        rows.join(blocks, "asset")
-        .select("*", other.alias("other"))
-        .select(
-            "asset", "date", "price", "time_period_type", "time_period", "block",
-            F.least("block", "other").alias("bi"),
-            F.greatest("block", "other").alias("bj"),
-        )
-    )
-    return spread.groupBy("time_period_type", "time_period", "bi", "bj").applyInPandas(_block_pair, OUTPUT_SCHEMA)
+    # The quarters of an anchor date, and the periods each belongs to: bounded by the calendar.
+    quarters = dates.select(period_start("date", "quarter").alias("quarter")).distinct()
+    periods = quarters.select("quarter", F.explode(F.array(*(F.struct(F.lit(k).alias("time_period_type"), period_label(k, F.col("quarter")).alias("time_period")) for k in kinds))).alias("p")).select("quarter", "p.*")
+    keys = [F.coalesce("time_period", F.lit("")).alias("time_period"), "time_period_type"]
+    moments = quarter_moments(anchored, registry, block_size).join(F.broadcast(periods), "quarter").select("asset1", "asset2", *keys, F.struct(*MOMENTS).alias("m"))
+    # A pair has one entry a quarter here, so the lists are bounded by the calendar too.
+    pairs = moments.groupBy("asset1", "asset2", "time_period_type", "time_period").agg(F.collect_list("m").alias("quarters"))
+    known = pairs.select("asset1", "asset2", "time_period_type", "time_period", merged_correlation(F.col("quarters")).alias("correlation"))
+    both = F.when(F.col("asset1") == F.col("asset2"), F.array(F.struct("asset1", "asset2"))).otherwise(
+        F.array(F.struct("asset1", "asset2"), F.struct(F.col("asset2").alias("asset1"), F.col("asset1").alias("asset2"))))
+    known = known.select(F.explode(both).alias("pair"), "time_period_type", "time_period", "correlation").select("pair.*", "time_period_type", "time_period", "correlation")
+    # Pairs without common days keep their row: the output is the whole grid.
+    names = registry.agg(F.collect_set("asset").alias("assets"))
+    grid = registry.select(F.col("asset").alias("asset1"), F.explode(names.scalar()).alias("asset2"))
+    grid = grid.withColumn("p", F.explode(periods.select(*keys).distinct().agg(F.collect_list(F.struct("time_period_type", "time_period"))).scalar())).select("asset1", "asset2", "p.*")
+    return grid.join(known, ["asset1", "asset2", "time_period_type", "time_period"], "left").select(
+        F.concat("asset1", F.lit(PRICE_SUFFIX)).alias("coin1"), F.concat("asset2", F.lit(PRICE_SUFFIX)).alias("coin2"), "correlation",
+        "time_period_type", F.nullif("time_period", F.lit("")).alias("time_period"))
 
 
 ship_with_tasks(__name__)
