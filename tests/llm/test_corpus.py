@@ -76,6 +76,11 @@ def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark):
     assert len(tasks) > 3 and max(r["count"] for r in tasks) < 1200
 
 
+def test_shared_signatures_are_the_same_however_they_are_joined(docs):
+    short, long = (sorted(map(tuple, similar._shared_signatures(docs, 4, 85, limit).collect())) for limit in (500_000, 10))
+    assert short == long and len(short) > 10
+
+
 def test_a_key_filter_keeps_every_key(spark):
     rnd = random.Random(6)
     known, other = ([rnd.getrandbits(64) - 2**63 for _ in range(3000)] for _ in range(2))
