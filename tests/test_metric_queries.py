@@ -53,3 +53,25 @@ def test_answers_match_the_python_api(spark, market):
                 assert v == w[x] or (v is not None and w[x] is not None and v == pytest.approx(w[x], rel=1e-9)), (x, req["arguments"])
         checked += 1
     assert checked >= 5
+
+
+@pytest.mark.parametrize("asked", [
+    {"metrics": ["orvane_price_variance"], "groupBy": ["metric_time__month"], "limit": 3},
+    {"metrics": ["max_price_all_coins", "orvane_average_price_usd"]},
+    {"metrics": ["coin_with_max_price_volatility"], "groupBy": ["metric_time__year"]},
+    {"metrics": ["orvane_price_moving_average_7d"], "groupBy": ["metric_time__week"], "orderBy": ["-metric_time"]},
+])
+def test_one_request_alone(spark, market, asked):
+    # One request made up for the test, so that everything nobody asks for is left out.
+    request = spark.createDataFrame([(1, None, "create_query", json.dumps(asked))], market.table("metric_requests").schema)
+    got = sorted(answer_requests(request, market).collect(), key=lambda r: r["row_number"])
+    want = query_metrics(market, asked["metrics"], asked.get("groupBy", []), asked.get("orderBy", []), asked.get("limit")).collect()
+    assert len(got) == len(want) > 0
+    for g, w in zip(got, want, strict=True):
+        values = g["metric_values"] | g["metric_holders"]
+        assert not diff([tuple(values[x] for x in asked["metrics"])], [tuple(w[x] for x in asked["metrics"])], rel=1e-9)
+
+
+def test_no_valid_request_gives_no_answer(spark, market):
+    request = spark.createDataFrame([(1, None, "create_query", "{")], market.table("metric_requests").schema)  # cut off on purpose
+    assert answer_requests(request, market).count() == 0

@@ -68,6 +68,12 @@ class Market:
         that look at no earlier day."""
         return Market(self.spark, self.root, raw=self.raw.filter(F.col("date") >= first), registry=self.registry)
 
+    def of_assets(self, assets: DataFrame) -> "Market":
+        """The same workspace for some ``assets`` only, still on the anchor's calendar."""
+        out = Market(self.spark, self.root, raw=self.raw, registry=self.registry.join(assets, "asset", "left_semi"))
+        out.__dict__["dates"] = self.dates
+        return out
+
     def checkpointed(self) -> "Market":
         """A workspace whose registry, anchor dates and anchored panel are
         checkpointed to the shared folder (``spark.checkpoint.dir``).
