@@ -5,7 +5,9 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -193,13 +195,37 @@ def test_conversations_read_back(spark):
 
 def test_fingerprints_show_the_edit(spark):
     text = "\n".join(f"line {i} of the text" for i in range(40))
-    rows = [(text, text), (text, text.replace("line 20 ", "LINE 20 ")), (text, "nothing in common"), ("", None)]
+    rows = [
+        (text, text), (text, text.replace("line 20 ", "LINE 20 ")), (text, "nothing in common"), ("", None),
+        (text, "new\n" + text), (text, text.replace("line 5 ", "5 ").replace("line 31 ", "31 ")), (text, text.replace("line 7 of the text\n", "")),
+    ]
     df = spark.createDataFrame(rows, "x STRING, y STRING")
     df = fingerprints.add_fingerprint(fingerprints.add_fingerprint(df, "x", "a"), "y", "b")
     got = df.select("x", "y", (df.a == df.b).alias("same"), fingerprints.likeness(df.a, df.b).alias("like"), fingerprints.edited_paragraphs(df.a, df.b).alias("edited")).collect()
-    assert [r.same for r in got] == [True, False, False, True]
-    assert got[0].like == 1 and got[1].like == 39 / 40 and got[2].like == 0
-    assert got[1].edited == [20] and got[0].edited == []
+    assert [r.same for r in got] == [True, False, False, True, False, False, False]
+    assert [r.like for r in got] == [1, 39 / 40, 0, 1, 40 / 41, 38 / 40, 39 / 40]
+    assert [r.edited for r in got] == [[], [20], [0], [], [0], [5, 31], []]
+
+
+def test_fingerprints_equal_a_plain_tree(spark, docs, texts):
+    md5 = lambda s: hashlib.md5(s.encode()).hexdigest()
+
+    def tree(text):
+        sections, own = [], []
+        for leaf in map(md5, re.findall(r"[^\n]{1,32}\n?|\n", text or "")):
+            own.append(leaf)
+            if leaf[-1] == "0" or len(own) == 64:
+                sections.append(own)
+                own = []
+        return [*sections, own] if own else sections
+
+    def short(x):
+        return "".join(d[-8:] for d in x)
+
+    for r in fingerprints.add_fingerprint(docs).collect():
+        sections = tree(texts[r.doc_id])
+        digests = [md5("".join(x)) for x in sections]
+        assert r.fingerprint == ":".join([sha("".join(digests)), short(digests), short(d for x in sections for d in x)])
 
 
 def test_toxic_rows_are_told_apart(spark, root):
@@ -252,6 +278,46 @@ def test_blocks_inside_inline_elements_are_kept(page, text):
     assert visible_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p title=it's>Hello</p><p>don't</p><p>end</p>", "Hello\n\ndon't\n\nend"),
+    ("a<script>y</script foo>b", "ab"),
+    ("a<!-- x --!>b<!-->c<!--->d</>e<!-- open", "abcde"),
+    ("<table><tr><td><h2>Title</h2><p>one<p>two<ul><li>a<li>b</ul><td>x<br>y<tr><td>z<td>1</table>", "Title  x\none    y\ntwo\n- a\n- b\nz      1"),
+    ("<ol start=5><li>a<li>b<li value=9>c<li>d</ol>", "5. a\n6. b\n9. c\n10. d"),
+    ("<a b='x' b c = \"y>z\"/>text", "text"),
+    ("1 <b and more", "1 <b and more"),
+    ("1 <é <b>and</b> more", "1 <é and more"),
+])
+def test_text_is_kept_whatever_the_markup(page, text):
+    assert visible_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ['<a "', "<a b='", '</a b=">"', "<!", "</", "<div>", "<a></x>", '<a b=">"', "<textarea>", "<td>", "<p><b>"])
+def test_long_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    visible_text(piece * 30_000)
+    assert time.process_time() - start < 5
+
+
+def test_words_equal_those_of_a_plain_parser():
+    class Plain(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.said = []
+
+        def handle_data(self, data):
+            self.said.append(data)
+
+    rnd = random.Random(8)
+    tags = "div p span b ul li table tr td h2 section a".split()
+    for _ in range(200):
+        # Tags in any order, closed or not, with a numbered word between them.
+        page = "".join(f"<{rnd.choice(['', '/'])}{rnd.choice(tags)}> w{i} " for i in range(60))
+        plain = Plain()
+        plain.feed(page)
+        assert sorted(re.findall(r"w\d+", visible_text(page))) == sorted("".join(plain.said).split())
+
+
 @pytest.mark.parametrize("attributes", [
     'title="Find hidden gems"', 'class="card hidden md:block"', "data-hidden=1", "title='a style=display:none b'", 'style="backface-visibility: hidden"', "type=hidden", "alt=hidden",
 ])

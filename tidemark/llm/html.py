@@ -11,7 +11,9 @@ the block around it. Hidden elements leave nothing.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +45,19 @@ ENDS = {
 }
 ENDS |= {tag: (_words("p"), _words("td th li table button")) for tag in BLOCK - ENDS.keys() - _words("html caption")}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.DOTALL)
-_ATTRIBUTE = re.compile(r"([^\s/][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?", re.ASCII)
+#: A name, and a value in quotes or up to the next blank. A quote elsewhere is an ordinary character.
+_NAME = r"[^\s/>][^\s/>=]*+"
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"'][^\s>]*+)))?+")
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_NAME}(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+))?+)*+)>")
+#: Comments, declarations and end tags without a name, each up to the end of the page if it isn't ended.
+_UNREAD = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)", re.DOTALL)
+_OPENS = re.compile(r"</?[a-zA-Z]")
+_TEXT = re.compile(r"<?[^<]*+")
+_NUMBER = re.compile(r"\s*([+-]?\d{1,9})")
 _UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:$|[;!])", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+#: A cell with a longer line doesn't widen its column.
+WIDEST = 200
 
 
 class Box:
@@ -62,8 +73,8 @@ class Box:
         self.tag, self.hidden, self.flow = tag, hidden, flow or self
         self.lines: list[str] = []
         self.inline: list[str] = []
-        self.rows: list[list[str]] = []  # of a table; a row has one, with its cells
-        self.number = 0
+        self.rows: list[list[list[str]]] = []  # of a table; a row has one, with the lines of its cells
+        self.number: int | None = None if tag == "li" else 1  # of a list's next item, or the item's own
 
     def end_line(self) -> None:
         if self.inline:
@@ -75,35 +86,45 @@ class Box:
                 self.lines += [line for part in text.split("\v") if (line := _SPACE.sub(" ", part).strip(" "))]
 
 
-def _table(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines, with each column as wide as its longest cell."""
+def _table(rows: list[list[list[str]]]) -> list[str]:
+    """Rows of cells as lines, with each column as wide as its longest line."""
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
         for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], len(cell))
-    return ["  ".join([*(c.ljust(w) for c, w in zip(row[:-1], widths, strict=False)), row[-1]]).rstrip() for row in rows if row]
+            widths[i] = max(widths[i], *(len(x) for x in cell if len(x) <= WIDEST), 0)
+    out = []
+    for row in rows:
+        for line in zip_longest(*row, fillvalue=""):
+            out.append("  ".join([*(x.ljust(w) for x, w in zip(line[:-1], widths, strict=False)), line[-1]]).rstrip())
+    return out
+
 
+def _attributes(text: str) -> dict[str, str]:
+    """A tag's attributes; of a name given twice the first counts, as in browsers."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
 
-def _hides(attributes: str) -> bool:
-    """Whether a tag's attributes hide its element: one named hidden, or its style."""
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "style" and _UNSEEN_STYLE.search(unescape("".join(values))):
-            return True
-    return False
 
+def _number(text: str | None, otherwise: int) -> int:
+    m = _NUMBER.match(text or "")
+    return int(m[1]) if m else otherwise
 
-def _close(stack: list[Box]) -> None:
+
+def _close(stack: list[Box], opened: Counter[str]) -> None:
     """End the innermost element and give its lines to the one around it."""
-    box, around = stack.pop(), stack[-1].flow
+    box = stack.pop()
+    around = stack[-1].flow
+    opened[box.tag] -= 1
     if box.hidden or box.flow is not box:
         return
     box.end_line()
     lines = box.lines
     if box.tag in ("td", "th") and around.tag == "tr":
         around.rows = around.rows or [[]]
-        around.rows[0].append(" ".join(x for x in lines if x))
+        around.rows[0].append([x for x in lines if x] or [""])
         return
     if box.tag in ("tr", "thead", "tbody", "tfoot") and around.tag in ("table", "thead", "tbody", "tfoot"):
         around.rows += box.rows
@@ -112,8 +133,9 @@ def _close(stack: list[Box]) -> None:
     if box.rows:
         lines = lines + _table(box.rows)
     if box.tag == "li":
-        around.number += 1
-        mark = f"{around.number}. " if around.tag == "ol" else "- "
+        number = around.number if box.number is None else box.number
+        around.number = number + 1
+        mark = f"{number}. " if around.tag == "ol" else "- "
         lines = [mark + (lines[0] if lines else ""), *(" " * len(mark) + x if x else x for x in lines[1:])]
     around.end_line()
     if not lines:
@@ -132,38 +154,44 @@ def _close(stack: list[Box]) -> None:
 def visible_text(html: str | None) -> str:
     """What a reader of the page sees, from first to last. Null gives an empty text."""
     html = html or ""
-    stack = [Box("", False)]
-    at = 0
-    while m := _TOKEN.match(html, at):
-        at = m.end()
-        tag = m[2]
+    stack, opened = [Box("", False)], Counter()
+    at, last = 0, html.rfind(">")
+    while at < len(html):
         top = stack[-1]
-        if tag is None:
-            if m[0].startswith(("<!", "<?")):
-                continue
-            if top.tag == "head" and _SPACE.sub("", unescape(m[0])):
-                _close(stack)
+        if html[at] == "<" and (m := _UNREAD.match(html, at)):
+            at = m.end()
+            continue
+        m = _TAG.match(html, at) if html[at] == "<" and at < last else None
+        if m is None:
+            if _OPENS.match(html, at):
+                last = at  # a tag without an end: no later one has an end either
+            m = _TEXT.match(html, at)
+            text, at = unescape(m[0]), m.end()
+            if top.tag == "head" and _SPACE.sub("", text):
+                _close(stack, opened)
                 top = stack[-1]
             if not top.hidden:
-                top.flow.inline.append(unescape(m[0]))
+                top.flow.inline.append(text)
             continue
+        at = m.end()
+        tag = m[2]
         tag = tag.lower()
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0) if opened[tag] else 0
             while depth and len(stack) > depth:
-                _close(stack)
+                _close(stack, opened)
             continue
         if top.tag == "head" and tag not in IN_HEAD:
-            _close(stack)
+            _close(stack, opened)
             top = stack[-1]
-        if rule := ENDS.get(tag):
-            ended, bounds = rule
+        ended, bounds = ENDS.get(tag, ((), ()))
+        if any(opened[x] for x in ended):
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag in bounds:
                     break
                 if stack[i].tag in ended:
                     while len(stack) > i:
-                        _close(stack)
+                        _close(stack, opened)
                     if tag not in ("tr", "thead", "tbody", "tfoot"):
                         break
             top = stack[-1]
@@ -173,18 +201,25 @@ def visible_text(html: str | None) -> str:
             elif tag == "hr":
                 top.flow.end_line()
             continue
-        hidden = top.hidden or tag in UNSEEN or _hides(m[3])
+        given = _attributes(m[3]) if m[3] else {}
+        hidden = top.hidden or tag in UNSEEN or "hidden" in given or bool(_UNSEEN_STYLE.search(given.get("style", "")))
         if tag in RAW:
-            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.IGNORECASE).search(html, at)
             if not hidden:
                 top.flow.inline.append(unescape(html[at : end.start() if end else len(html)]))
             at = end.end() if end else len(html)
             continue
         if tag in BLOCK and not hidden:
             top.flow.end_line()
-        stack.append(Box(tag, hidden, None if tag in BLOCK else top.flow))
+        box = Box(tag, hidden, None if tag in BLOCK else top.flow)
+        if tag == "ol":
+            box.number = _number(given.get("start"), 1)
+        elif tag == "li" and "value" in given:
+            box.number = _number(given["value"], 0) or None
+        stack.append(box)
+        opened[tag] += 1
     while len(stack) > 1:
-        _close(stack)
+        _close(stack, opened)
     stack[0].end_line()
     return "\n".join(stack[0].lines).strip("\n")
 
