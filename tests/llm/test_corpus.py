@@ -151,6 +151,33 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(texts)
 
 
+def test_benchmark_words_equal_brute_force(spark, texts):
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    read = lambda text: word.findall((text or "").translate(LOWER))
+    rnd = random.Random(4)
+    items = [("a", "one"), ("b", None), ("c", " ?! "), ("d", "changed"), ("e", "x x x"), ("a", "one")]
+    for i, text in enumerate([t for t in texts.values() if t and len(t) > 200][:12]):
+        start = rnd.randrange(len(text) // 2)
+        items.append((f"i{i}", text[start : start + 150].upper() if i % 2 else text[start : start + 150]))
+    documents = spark.createDataFrame([(i, t, "made up") for i, t in texts.items()], DOCS)
+    got = {r.doc_id: r for r in decontaminate.contamination(documents, spark.createDataFrame(items, "item_id STRING, text STRING")).collect()}
+    assert len(got) == len(texts)
+    for i, text in texts.items():
+        words, hit, found = read(text), set(), set()
+        for item, said in items:
+            own = read(said)
+            size = min(10, len(own))
+            windows = {tuple(own[k : k + size]) for k in range(len(own) - size + 1)} if own else set()
+            for k in range(len(words) - size + 1):
+                if tuple(words[k : k + size]) in windows:
+                    hit.update(range(k, k + size))
+                    found.add(item)
+        r = got[i]
+        assert (r.n_words, r.n_hit, r.n_items, r.contaminated) == (len(words), len(hit), len(found), bool(hit)), text
+        assert r.items_sha256 == sha(",".join(sorted(found)))
+    assert sum(r.contaminated for r in got.values()) > 10
+
+
 def test_benchmark_spans_point_at_the_text(spark):
     item = "The quick brown fox jumps over the lazy dog and then it sleeps"
     benchmark = spark.createDataFrame([(1, item), (2, "Short ITEM"), (2, "Short ITEM"), (None, "nameless thing"), (3, None), (4, "")], "item_id BIGINT, text STRING")
