@@ -6,6 +6,8 @@ import re
 import pytest
 
 from tidemark import jobs
+from tidemark.operators.correlation import correlations
+from tidemark.plans.workspace import Market
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 PYTHON_JOBS = {"correlation_overall", "correlation_yearly", "correlation_quarterly"}
@@ -46,3 +48,11 @@ def test_window_lines_are_found(spark, root, capsys):
     text = plan_text(jobs.expanding_mean_daily(spark, f"{root}/sf0.001"), capsys)
     windows = [l for l in text.splitlines() if l.strip().lstrip("+-: ").startswith("Window [")]
     assert windows and all("], [asset#" in l for l in windows)
+
+
+def test_no_row_of_an_asset_pair_is_shuffled(spark, root, capsys):
+    m = Market(spark, f"{root}/sf0.001")
+    text = plan_text(correlations(m.anchored, m.registry, m.dates), capsys)
+    nodes = [l for l in text.splitlines() if not l.strip().startswith(":")]  # without subqueries and other inputs
+    pairing = next(i for i, l in enumerate(nodes) if "FlatMapGroupsIn" in l)
+    assert not re.search("Exchange|Join", "\n".join(nodes[:pairing]))

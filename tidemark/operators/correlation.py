@@ -1,21 +1,22 @@
 """Pairwise Pearson correlation of daily prices, overall, per year and per quarter.
 
-Prices of two assets meet once, within their quarter: there each pair gives its
-number of common days, both means and the sums of squares and products around
-them. Such moments merge exactly, so years and the whole period follow from the
-quarters' without another look at the prices.
-
-The quarters' moments are a blocked matrix product, not a self-join: assets are
-hashed into blocks of at most ``block_size`` (expected), each (quarter, block i,
-block j) group with i <= j receives the prices of both blocks, and one task
-computes every pair with NumPy. No task holds more than two blocks of one
-quarter, and a small registry still has a task for each quarter.
+This is a blocked matrix product, not a self-join. Each asset's prices become one
+row, as long as the calendar, and assets are hashed into blocks of at most
+``block_size`` (expected). Each (block i, block j) group with i <= j receives the
+rows of both blocks, and one task computes every pair of them with NumPy, in all
+periods. So what is shuffled are prices, never anything for a pair.
+
+Within a pair, each quarter gives the number of common days, both means and the
+sums of squares and products around them. Such moments merge exactly into years
+and the whole period.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ OUTPUT_SCHEMA = "coin1 STRING, coin2 STRING, correlation DOUBLE, time_period_typ
 
 PERIOD_TYPES = ("overall", "yearly", "quarterly")
 
+#: Assets of a block, and the blocks that a small registry is cut into all the same, so that its pairs are several groups.
+BLOCK_SIZE, LEAST_BLOCKS = 256, 8
+
 
 def period_label(kind: str, date: Column) -> Column:
     """Period text of a date: NULL overall, '2024' yearly, '2024Q1' quarterly."""
@@ -44,7 +48,7 @@ MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_
 MOMENT_SCHEMA = "asset1 STRING, asset2 STRING, quarter DATE, n BIGINT, " + ", ".join(f"{m} DOUBLE" for m in MOMENTS[1:])
 
 
-def _pair_moments(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+def _pair_moments(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
     """Moments of one series (days) with each column of y (days, series) over
     the days where both have a value. Means are taken over the common days, so
     the sums are centred before anything is squared."""
@@ -54,58 +58,90 @@ def _pair_moments(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
     mean_x, mean_y = xs.sum(axis=0) / np.maximum(n, 1), ys.sum(axis=0) / np.maximum(n, 1)
     dx, dy = np.where(common, xs - mean_x, 0.0), np.where(common, ys - mean_y, 0.0)
     low, high = (lambda v: np.where(common, v, np.inf).min(axis=0)), (lambda v: np.where(common, v, -np.inf).max(axis=0))
-    values = n, mean_x, mean_y, (dx * dx).sum(axis=0), (dy * dy).sum(axis=0), (dx * dy).sum(axis=0), low(xs), high(xs), low(ys), high(ys)
-    return dict(zip(MOMENTS, values, strict=True))
-
-
-def _block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Moments of all pairs between the two blocks of one (quarter, bi, bj) group that share a day."""
-    first = pdf.iloc[0]
-    wide = pdf.pivot_table(index="date", columns="asset", values="price", aggfunc="first")
-    block_of = pdf.drop_duplicates("asset").set_index("asset")["block"]
-    right = [a for a in wide.columns if block_of[a] == first["bj"]]
-    y = wide[right].to_numpy(dtype=float)
-    out = []
-    for a in (a for a in wide.columns if block_of[a] == first["bi"]):
-        rows = pd.DataFrame({"asset1": a, "asset2": right, "quarter": first["quarter"], **_pair_moments(wide[a].to_numpy(dtype=float), y)})
-        out.append(rows[(rows["n"] > 0) & ((rows["asset2"] >= a) | (first["bi"] != first["bj"]))])
-    columns = [c.split(" ")[0] for c in MOMENT_SCHEMA.split(", ")]
-    return pd.concat(out)[columns] if out else pd.DataFrame({c: [] for c in columns})
+    return n, mean_x, mean_y, (dx * dx).sum(axis=0), (dy * dy).sum(axis=0), (dx * dy).sum(axis=0), low(xs), high(xs), low(ys), high(ys)
 
 
-def quarter_moments(anchored: DataFrame, registry: DataFrame, block_size: int = 64) -> DataFrame:
-    """Moments of each asset pair and quarter with common days, in one order of the pair."""
-    n_assets = registry.agg(F.count(F.lit(1))).scalar()
-    n_blocks = F.greatest(F.lit(1), F.ceil(n_assets / F.lit(block_size))).cast("int")
-    blocks = registry.select("asset", F.pmod(F.xxhash64("asset"), n_blocks).cast("int").alias("block"), n_blocks.alias("n_blocks"))
-    prices = anchored.where("price is not null").select("asset", "date", "price", period_start("date", "quarter").alias("quarter")).join(blocks, "asset")
-    # Send each price to every block pair that its block takes part in.
-    spread = prices.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        "asset", "date", "price", "quarter", "block", F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"))
-    return spread.groupBy("quarter", "bi", "bj").applyInPandas(_block_pair, MOMENT_SCHEMA)
-
-
-def merged_correlation(quarters: Column) -> Column:
-    """The correlation over several quarters, from an array of their moments.
+def merged_correlation(moments: dict[str, np.ndarray]) -> np.ndarray:
+    """The correlation over several quarters, from moments of shape (quarters, pairs).
 
-    NULL below two common days, or if either side is constant on them. The means
+    NaN below two common days, or if either side is constant on them. The means
     come first, and each quarter's sums are then moved to them: no large squares
     are subtracted from each other.
     """
-    zero = F.lit(0.0)
+    m = moments
+    with np.errstate(all="ignore"):
+        n = m["n"].sum(axis=0)
+        dx, dy = (m[k] - (m["n"] * m[k]).sum(axis=0) / n for k in ("mean_x", "mean_y"))
+        sxx, syy, sxy = ((m[k] + m["n"] * d).sum(axis=0) for k, d in (("sxx", dx * dx), ("syy", dy * dy), ("sxy", dx * dy)))
+        varies = (m["min_x"].min(axis=0) < m["max_x"].max(axis=0)) & (m["min_y"].min(axis=0) < m["max_y"].max(axis=0))
+        r = sxy / (np.sqrt(sxx) * np.sqrt(syy))
+    return np.where((n >= 2) & varies & np.isfinite(r), np.clip(r, -1.0, 1.0), np.nan)
+
+
+def _block_moments(group: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+    """For each asset of block i: its name, the assets of block j that it is
+    paired with, the quarters and the pairs' moments (quarters, pairs)."""
+    group = group.sort_by("asset").combine_chunks()
+    names, block = group.column("asset").to_numpy(), group.column("block").to_numpy()
+    i, j = group.column("bi")[0].as_py(), group.column("bj")[0].as_py()
+    dates, values = (group.column(c).combine_chunks() for c in ("dates", "prices"))
+    days, day = np.unique(dates.flatten().to_numpy(zero_copy_only=False).astype("datetime64[D]"), return_inverse=True)
+    prices = np.full((len(days), len(names)), np.nan)
+    prices[day, np.repeat(np.arange(len(names)), dates.value_lengths().to_numpy(zero_copy_only=False))] = values.flatten().to_numpy(zero_copy_only=False)
+    quarters, begin = np.unique(days.astype("datetime64[M]").astype(np.int64) // 3, return_index=True)
+    quarters = (quarters * 3).astype("datetime64[M]").astype("datetime64[D]")
+    right = np.flatnonzero(block == j)
+    y = prices[:, right]
+    for k, a in enumerate(np.flatnonzero(block == i)):
+        first = k if i == j else 0  # within a block each pair once
+        cut = [_pair_moments(prices[s:e, a], y[s:e, first:]) for s, e in zip(begin, [*begin[1:], len(days)], strict=True)]
+        yield names[a], names[right[first:]], quarters, {m: np.stack(v) for m, v in zip(MOMENTS, zip(*cut, strict=True), strict=True)} if cut else {}
+
+
+def _moment_rows(group: pa.Table) -> pa.Table:
+    columns = [c.split(" ")[0] for c in MOMENT_SCHEMA.split(", ")]
+    out = [pa.table([pa.array([], t) for t in (pa.string(), pa.string(), pa.date32(), pa.int64(), *[pa.float64()] * (len(MOMENTS) - 1))], names=columns)]
+    for a, others, quarters, moments in _block_moments(group):
+        if moments:
+            q, b = np.nonzero(moments["n"])
+            out.append(pa.table([pa.array([a] * len(q), pa.string()), pa.array(others[b], pa.string()), pa.array(quarters[q]), *(pa.array(moments[m][q, b]) for m in MOMENTS)], names=columns))
+    return pa.concat_tables(out)
 
-    def total(value) -> Column:
-        return F.aggregate(quarters, zero, lambda s, q: s + value(q))
 
-    n = total(lambda q: q["n"].cast("double"))
-    mean_x, mean_y = (F.try_divide(total(lambda q, m=m: q["n"] * q[m]), n) for m in ("mean_x", "mean_y"))
-    sxx = total(lambda q: q["sxx"] + q["n"] * (q["mean_x"] - mean_x) * (q["mean_x"] - mean_x))
-    syy = total(lambda q: q["syy"] + q["n"] * (q["mean_y"] - mean_y) * (q["mean_y"] - mean_y))
-    sxy = total(lambda q: q["sxy"] + q["n"] * (q["mean_x"] - mean_x) * (q["mean_y"] - mean_y))
-    extreme = lambda pick, m: pick(F.transform(quarters, lambda q: q[m]))
-    varies = (extreme(F.array_min, "min_x") < extreme(F.array_max, "max_x")) & (extreme(F.array_min, "min_y") < extreme(F.array_max, "max_y"))
-    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
-    return F.when((n >= 2) & varies & ~F.isnan(r) & (F.abs(r) < float("inf")), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+def _correlation_rows(group: pa.Table) -> pa.Table:
+    """Each pair's correlations in the periods that column ``periods`` lists by their quarters."""
+    periods = [np.array(p, "datetime64[D]") for p in group.column("periods")[0].as_py()]
+    out = []
+    for a, others, quarters, moments in _block_moments(group):
+        r = np.full((len(others), len(periods)), np.nan)
+        for p, inside in enumerate(np.isin(quarters, p) for p in periods):
+            if inside.any():
+                r[:, p] = merged_correlation({m: v[inside] for m, v in moments.items()})
+        lists = pa.ListArray.from_arrays(np.arange(len(others) + 1, dtype=np.int32) * len(periods), pa.array(r.ravel(), from_pandas=True))
+        out.append(pa.table([pa.array([a] * len(others), pa.string()), pa.array(others, pa.string()), lists], names=["asset1", "asset2", "correlations"]))
+    return pa.concat_tables(out) if out else pa.table({"asset1": pa.array([], pa.string()), "asset2": pa.array([], pa.string()), "correlations": pa.array([], pa.list_(pa.float64()))})
+
+
+def _for_block_pairs(anchored: DataFrame, registry: DataFrame, block_size: int, rows: Callable[[pa.Table], pa.Table], schema: str, **constants: Column) -> DataFrame:
+    """``rows`` of each group (bi, bj) of two blocks of assets. A group has one
+    row for each asset, with its ``dates`` and ``prices``, and the ``constants``."""
+    assets = registry.select("asset").distinct()
+    n_assets = assets.agg(F.count(F.lit(1))).scalar()
+    n_blocks = F.greatest(F.lit(1), F.ceil(n_assets / F.lit(block_size)), F.least(n_assets, F.lit(LEAST_BLOCKS))).cast("int")
+    series = anchored.where("price is not null").groupBy("asset").agg(F.collect_list(F.struct("date", "price")).alias("days"))
+    # Assets without prices take part, since their pairs keep their rows.
+    none = F.array().cast("array<struct<date: date, price: double>>")
+    series = assets.join(series, "asset", "left").withColumn("days", F.coalesce("days", none))
+    blocks = series.select("asset", F.col("days.date").alias("dates"), F.col("days.price").alias("prices"), F.pmod(F.xxhash64("asset"), n_blocks).cast("int").alias("block"))
+    # Send each asset to every block pair that its block takes part in.
+    spread = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    spread = spread.select("asset", "dates", "prices", "block", F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"))
+    return spread.withColumns(constants).groupBy("bi", "bj").applyInArrow(rows, schema)
+
+
+def quarter_moments(anchored: DataFrame, registry: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Moments of each asset pair and quarter with common days, in one order of the pair."""
+    return _for_block_pairs(anchored, registry, block_size, _moment_rows, MOMENT_SCHEMA)
 
 
 def correlations(
@@ -113,7 +149,7 @@ def correlations(
     registry: DataFrame,
     dates: DataFrame,
     kinds: tuple[str, ...] = PERIOD_TYPES,
-    block_size: int = 64,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Pearson correlation of prices for every ordered pair of registry
     assets in each period of ``kinds`` holding an anchor date.
@@ -122,24 +158,18 @@ def correlations(
     prices, or either is constant on them. coin1 and coin2 carry the
     ``_current_price_usd`` suffix.
     """
-    # The quarters of an anchor date, and the periods each belongs to: bounded by the calendar.
+    # The quarters of an anchor date, and the periods they make up: bounded by the calendar.
     quarters = dates.select(period_start("date", "quarter").alias("quarter")).distinct()
-    periods = quarters.select("quarter", F.explode(F.array(*(F.struct(F.lit(k).alias("time_period_type"), period_label(k, F.col("quarter")).alias("time_period")) for k in kinds))).alias("p")).select("quarter", "p.*")
-    keys = [F.coalesce("time_period", F.lit("")).alias("time_period"), "time_period_type"]
-    moments = quarter_moments(anchored, registry, block_size).join(F.broadcast(periods), "quarter").select("asset1", "asset2", *keys, F.struct(*MOMENTS).alias("m"))
-    # A pair has one entry a quarter here, so the lists are bounded by the calendar too.
-    pairs = moments.groupBy("asset1", "asset2", "time_period_type", "time_period").agg(F.collect_list("m").alias("quarters"))
-    known = pairs.select("asset1", "asset2", "time_period_type", "time_period", merged_correlation(F.col("quarters")).alias("correlation"))
+    kind = F.explode(F.array(*(F.struct(F.lit(k).alias("time_period_type"), period_label(k, F.col("quarter")).alias("time_period")) for k in kinds)))
+    periods = quarters.select("quarter", kind.alias("p")).groupBy("p").agg(F.sort_array(F.collect_list("quarter")).alias("quarters"))
+    periods = periods.agg(F.sort_array(F.collect_list(F.struct("p", "quarters")))).scalar()
+    pairs = _for_block_pairs(anchored, registry, block_size, _correlation_rows, "asset1 STRING, asset2 STRING, correlations ARRAY<DOUBLE>", periods=periods["quarters"])
     both = F.when(F.col("asset1") == F.col("asset2"), F.array(F.struct("asset1", "asset2"))).otherwise(
         F.array(F.struct("asset1", "asset2"), F.struct(F.col("asset2").alias("asset1"), F.col("asset1").alias("asset2"))))
-    known = known.select(F.explode(both).alias("pair"), "time_period_type", "time_period", "correlation").select("pair.*", "time_period_type", "time_period", "correlation")
-    # Pairs without common days keep their row: the output is the whole grid.
-    names = registry.agg(F.collect_set("asset").alias("assets"))
-    grid = registry.select(F.col("asset").alias("asset1"), F.explode(names.scalar()).alias("asset2"))
-    grid = grid.withColumn("p", F.explode(periods.select(*keys).distinct().agg(F.collect_list(F.struct("time_period_type", "time_period"))).scalar())).select("asset1", "asset2", "p.*")
-    return grid.join(known, ["asset1", "asset2", "time_period_type", "time_period"], "left").select(
-        F.concat("asset1", F.lit(PRICE_SUFFIX)).alias("coin1"), F.concat("asset2", F.lit(PRICE_SUFFIX)).alias("coin2"), "correlation",
-        "time_period_type", F.nullif("time_period", F.lit("")).alias("time_period"))
+    ordered = pairs.select(F.explode(both).alias("pair"), "correlations").select(
+        F.concat("pair.asset1", F.lit(PRICE_SUFFIX)).alias("coin1"), F.concat("pair.asset2", F.lit(PRICE_SUFFIX)).alias("coin2"), "correlations")
+    placed = ordered.select("coin1", "coin2", F.posexplode("correlations").alias("at", "correlation"))
+    return placed.select("coin1", "coin2", "correlation", *(F.get(periods, F.col("at"))["p"][c].alias(c) for c in ("time_period_type", "time_period")))
 
 
 ship_with_tasks(__name__)
