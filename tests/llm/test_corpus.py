@@ -10,6 +10,7 @@ import zlib
 from html.parser import HTMLParser
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -374,3 +375,10 @@ def test_empty_tables(spark):
     for result in (similar.similar_documents(docs), substrings.repeated_words(docs), decontaminate.contamination(docs, benchmark), packing.packed_pieces(docs, path),
                    tokens.token_lengths(docs, path), toxicity.score_documents(docs, labels), likelihood.document_likelihood(docs), similar.one_of_each_group(docs)):
         assert result.count() == 0
+
+
+def test_pairs_that_share_many_signatures_come_once():
+    rows = [{"signature": s, "i": 0, "j": 0, "doc_id": d, "component": d, "counts": bytes(64), "size": 100} for s in range(50) for d in (3, 1, 2)]
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=7)
+    found = [tuple(r.values()) for b in similar._near_pairs(iter(batches), 80) for r in b.to_pylist()]
+    assert sorted(found) == [(1, 2), (1, 3), (2, 3)]

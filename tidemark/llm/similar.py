@@ -35,11 +35,14 @@ ship_with_tasks(__name__)
 
 #: Words of an n-gram, and the least similarity of a link in percent.
 NGRAM, PERCENT = 5, 80
-#: Counts of a set's n-grams in so many parts bound how much two sets differ:
-#: few for all documents under a signature, more for the pairs that are left.
-COARSE, FINE = 64, 512
+#: How many of a set's n-grams fall in each of so many parts bounds how much two
+#: sets differ: for all documents under a signature it is enough to know which
+#: of these numbers are odd, a bit for each; the pairs that are left have counts.
+PARTS = 512
 #: Documents under one signature that are compared in one group; more are split into blocks.
 BLOCK = 2000
+#: Pairs that a task holds to give each once.
+HELD_PAIRS = 500_000
 
 
 class NgramSets:
@@ -169,15 +172,16 @@ def add_set_counts(documents: DataFrame, n: int, into: str = "ngrams") -> DataFr
     return add_column(documents, into, "bigint", lambda: lambda batch: NgramSets(batch.column("text"), n).sizes.tolist())
 
 
-def _add_counts(texts: DataFrame, n: int, parts: int) -> DataFrame:
-    """Column ``counts``: each text's n-grams counted in ``parts``, up to 255 in each."""
+def _add_counts(texts: DataFrame, n: int, odd: bool = False, parts: int = PARTS) -> DataFrame:
+    """Column ``counts``: each text's n-grams counted in ``parts``, up to 255 in
+    each, or with ``odd`` a bit for each part, set where that number is odd."""
 
     def start():
         def column(batch: pa.RecordBatch) -> list[bytes]:
             sets = NgramSets(batch.column("text"), n)
             at = sets.row * parts + (mixed(sets.hashes) % np.uint64(parts)).astype(np.int64)
             counts = np.bincount(at, minlength=batch.num_rows * parts).reshape(-1, parts)
-            return [row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8)]
+            return [row.tobytes() for row in (np.packbits(counts & 1, axis=1) if odd else np.minimum(counts, 255).astype(np.uint8))]
 
         return column
 
@@ -191,7 +195,7 @@ def _counts(column: pa.Array) -> np.ndarray:
 
 def _possible(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) that can be similar by their fine counts."""
-    counted = add_set_counts(_add_counts(texts, n, FINE), n, "size")
+    counted = add_set_counts(_add_counts(texts, n), n, "size")
     counted = stored(counted.select("doc_id", "counts", "size"), "fine-counts")
     for side in ("a", "b"):
         own = counted.select(F.col("doc_id").alias(side), F.col("counts").alias(f"counts_{side}"), F.col("size").alias(f"size_{side}"))
@@ -226,31 +230,39 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator
 
 def _near_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) of documents in one group (signature, i, j) that lie in
-    different components and can be similar by their counts. Most groups are
-    small, so all are paired at once: each row with the next, the next but one..."""
+    different components and can be similar: a part of which one has an odd number
+    of n-grams and the other an even one has an n-gram of one alone. Most groups are
+    small, so all are paired at once: each row with the next, the next but one...
+    Similar documents share many signatures; their pairs are held to be given once."""
+    held, n_held = [np.zeros((0, 2), np.int64)], 0
     for table, group in _whole_groups(batches, ["signature", "i", "j"]):
         doc, part, size = (table.column(c).to_numpy() for c in ("doc_id", "component", "size"))
-        counts = _counts(table.column("counts").combine_chunks())
-        rows, step, found, n_found = np.arange(len(doc)), 1, [], 0
-
-        def pairs() -> pa.RecordBatch:
-            a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
+        odd = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint64).reshape(len(doc), -1)
+        rows, step = np.arange(len(doc)), 1
         while len(rows):
             rows = rows[rows + step < len(doc)]
             rows = rows[group[rows] == group[rows + step]]
             x = rows[part[rows] != part[rows + step]]
             for x in np.array_split(x, len(x) // 20_000 + 1):
                 y = x + step
-                near = np.abs(counts[x] - counts[y]).sum(axis=1) <= most_different(size[x] + size[y], percent)
-                found.append(np.stack([doc[x[near]], doc[y[near]]]))
-                n_found += int(near.sum())
-            if n_found > 100_000:
-                yield pairs()
-                found, n_found = [], 0
+                near = np.bitwise_count(odd[x] ^ odd[y]).sum(axis=1) <= most_different(size[x] + size[y], percent)
+                held.append(np.sort(np.stack([doc[x[near]], doc[y[near]]], axis=1), axis=1))
+                n_held += int(near.sum())
+            if n_held > HELD_PAIRS or len(held) > HELD_PAIRS // 100:
+                held = [_distinct(held)]
+                n_held = len(held[0])
+                if n_held > HELD_PAIRS // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in held[0].T], names=["a", "b"])
+                    held, n_held = [np.zeros((0, 2), np.int64)], 0
             step += 1
-        yield pairs()
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in _distinct(held).T], names=["a", "b"])
+
+
+def _distinct(pairs: list[np.ndarray]) -> np.ndarray:
+    """The different rows of arrays with two columns."""
+    rows = np.concatenate(pairs)
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    return rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[: len(rows)]]
 
 
 def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -262,7 +274,7 @@ def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n:
     members = rows_with_keys(placed, stored(open_, "open-signatures"), "signature")
     members = stored(members.select("signature", "doc_id", "component", F.expr(f"int(ceil(size / {BLOCK}))").alias("blocks")), "open-members")
     texts = rows_with_keys(texts, stored(members.select("doc_id").distinct(), "open-documents"), "doc_id")
-    counted = add_set_counts(_add_counts(texts, n, COARSE), n, "size").select("doc_id", "counts", "size")
+    counted = add_set_counts(_add_counts(texts, n, odd=True), n, "size").select("doc_id", "counts", "size")
     # A large group is dealt out in blocks, and each pair of blocks is a group of its own.
     members = members.withColumn("block", F.expr("int(pmod(xxhash64(doc_id), blocks))")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     members = members.select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "component")
