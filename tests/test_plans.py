@@ -8,6 +8,7 @@ import pytest
 from tidemark import jobs
 from tidemark.operators.correlation import correlations
 from tidemark.plans.workspace import Market
+from tidemark.sources.sinks import materialize
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 PYTHON_JOBS = {"correlation_overall", "correlation_yearly", "correlation_quarterly"}
@@ -50,9 +51,19 @@ def test_window_lines_are_found(spark, root, capsys):
     assert windows and all("], [asset#" in l for l in windows)
 
 
+def nodes_after_pairing(text):
+    nodes = [l for l in text.splitlines() if not l.strip().startswith(":")]  # without subqueries and other inputs
+    return "\n".join(nodes[: next(i for i, l in enumerate(nodes) if "FlatMapGroupsIn" in l)])
+
+
 def test_no_row_of_an_asset_pair_is_shuffled(spark, root, capsys):
     m = Market(spark, f"{root}/sf0.001")
     text = plan_text(correlations(m.anchored, m.registry, m.dates), capsys)
-    nodes = [l for l in text.splitlines() if not l.strip().startswith(":")]  # without subqueries and other inputs
-    pairing = next(i for i, l in enumerate(nodes) if "FlatMapGroupsIn" in l)
-    assert not re.search("Exchange|Join", "\n".join(nodes[:pairing]))
+    assert not re.search("Exchange|Join", nodes_after_pairing(text))
+
+
+def test_correlations_of_stored_tables_shuffle_no_row_of_a_pair(spark, root, capsys, tmp_path):
+    m = Market(spark, f"{root}/sf0.001")
+    stored = Market.of_tables(m.registry, m.raw, m.typed, materialize(m.panel, str(tmp_path / "panel")))
+    text = plan_text(correlations(stored.anchored, stored.registry, stored.dates), capsys)
+    assert not re.search("Exchange|Join", nodes_after_pairing(text))
