@@ -62,6 +62,11 @@ def test_no_row_of_an_asset_pair_is_shuffled(spark, root, capsys):
     assert not re.search("Exchange|Join", nodes_after_pairing(text))
 
 
+def test_yearly_correlations_shuffle_no_row_of_a_pair(spark, root, capsys):
+    text = plan_text(jobs.correlation_yearly(spark, f"{root}/sf0.001"), capsys)
+    assert not re.search("Exchange|Join", nodes_after_pairing(text))
+
+
 def test_correlations_of_stored_tables_shuffle_no_row_of_a_pair(spark, root, capsys, tmp_path):
     m = Market(spark, f"{root}/sf0.001")
     stored = Market.of_tables(m.registry, m.raw, m.typed, materialize(m.panel, str(tmp_path / "panel")))
