@@ -382,3 +382,27 @@ def test_pairs_that_share_many_signatures_come_once():
     batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=7)
     found = [tuple(r.values()) for b in similar._near_pairs(iter(batches), 80) for r in b.to_pylist()]
     assert sorted(found) == [(1, 2), (1, 3), (2, 3)]
+
+
+def test_documents_in_different_components_meet_once_for_each_hub(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(similar, "stored", lambda df, name: written.setdefault(name, tables.stored(df, name)))
+    # Made-up texts: copies with one word changed, and some with so many changed that they are like no copy.
+    words = [f"w{i}" for i in range(200)]
+    changed = [[i] for i in range(30)] + [[*range(k, 200, 19)] for k in range(6)]
+    rows = [(i, " ".join(f"v{i}" if k in places else w for k, w in enumerate(words)), "") for i, places in enumerate(changed)]
+    assert {r.component for r in similar.similar_groups(spark.createDataFrame(rows, DOCS), 4, 85).collect()} == {0}
+    members = written["open-members"]
+    assert members.count() == members.select("hub", "doc_id").distinct().count() > 0
+
+
+def test_many_copies_with_few_others_are_dealt_into_few_rows(spark):
+    component = {d: 0 if d < 900 else d // 2 for d in range(920)}
+    members = spark.createDataFrame([(h, d, c) for d, c in component.items() for h in (0, 5000) if h == 0 or d > 895], "hub BIGINT, doc_id BIGINT, component BIGINT")
+    groups = {}
+    for r in similar._dealt(members, block=50).collect():
+        groups.setdefault((r.hub, r.i, r.j), []).append((r.doc_id, r.component))
+    met = {(h, *sorted((a, b))) for (h, _, _), g in groups.items() for (a, x), (b, y) in itertools.combinations(g, 2) if x != y}
+    want = {(h, a, b) for h, least in ((0, 0), (5000, 896)) for a, b in itertools.combinations(range(least, 920), 2) if component[a] != component[b]}
+    assert met == want
+    assert sum(map(len, groups.values())) < 1500 and max(map(len, groups.values())) < 120

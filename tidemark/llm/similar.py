@@ -11,7 +11,9 @@ Documents that share a signature are candidates. Most belong to groups of
 copies: each is compared with one document it shares most signatures with.
 Only documents that this leaves in different components are then compared
 pairwise, after bounds on their difference from counts, so that a
-large group of copies never becomes all its pairs.
+large group of copies never becomes all its pairs. Documents that share a
+signature share its hub, the smallest document that has it. So they are compared
+once for each hub, however many signatures they have in common.
 """
 
 from __future__ import annotations
@@ -39,8 +41,8 @@ NGRAM, PERCENT = 5, 80
 #: sets differ: for all documents under a signature it is enough to know which
 #: of these numbers are odd, a bit for each; the pairs that are left have counts.
 PARTS = 512
-#: Documents under one signature that are compared in one group; more are split into blocks.
-BLOCK = 2000
+#: Documents of one hub that are compared in one group; more are split into blocks.
+BLOCK = 250
 #: Pairs that a task holds to give each once.
 HELD_PAIRS = 500_000
 
@@ -172,20 +174,21 @@ def add_set_counts(documents: DataFrame, n: int, into: str = "ngrams") -> DataFr
     return add_column(documents, into, "bigint", lambda: lambda batch: NgramSets(batch.column("text"), n).sizes.tolist())
 
 
-def _add_counts(texts: DataFrame, n: int, odd: bool = False, parts: int = PARTS) -> DataFrame:
-    """Column ``counts``: each text's n-grams counted in ``parts``, up to 255 in
-    each, or with ``odd`` a bit for each part, set where that number is odd."""
+def _counted(texts: DataFrame, n: int, parts: int = PARTS) -> DataFrame:
+    """Per text: doc_id, ``size`` of its n-gram set, ``counts`` of its n-grams in
+    ``parts``, up to 255 in each, and ``odd``, a bit for each part, set where that number is odd."""
 
     def start():
-        def column(batch: pa.RecordBatch) -> list[bytes]:
+        def column(batch: pa.RecordBatch) -> list[dict]:
             sets = NgramSets(batch.column("text"), n)
             at = sets.row * parts + (mixed(sets.hashes) % np.uint64(parts)).astype(np.int64)
             counts = np.bincount(at, minlength=batch.num_rows * parts).reshape(-1, parts)
-            return [row.tobytes() for row in (np.packbits(counts & 1, axis=1) if odd else np.minimum(counts, 255).astype(np.uint8))]
+            odd, counts = np.packbits(counts & 1, axis=1), np.minimum(counts, 255).astype(np.uint8)
+            return [{"size": s, "counts": c.tobytes(), "odd": o.tobytes()} for s, c, o in zip(sets.sizes.tolist(), counts, odd, strict=True)]
 
         return column
 
-    return add_column(texts, "counts", "binary", start)
+    return add_column(texts, "ngrams", "struct<size: bigint, counts: binary, odd: binary>", start).select("doc_id", "ngrams.*")
 
 
 def _counts(column: pa.Array) -> np.ndarray:
@@ -193,10 +196,8 @@ def _counts(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1).astype(np.int16)
 
 
-def _possible(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) that can be similar by their fine counts."""
-    counted = add_set_counts(_add_counts(texts, n), n, "size")
-    counted = stored(counted.select("doc_id", "counts", "size"), "fine-counts")
+def _possible(pairs: DataFrame, counted: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that can be similar by their ``counts``."""
     for side in ("a", "b"):
         own = counted.select(F.col("doc_id").alias(side), F.col("counts").alias(f"counts_{side}"), F.col("size").alias(f"size_{side}"))
         pairs = pairs.join(own, side)
@@ -228,14 +229,14 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator
         yield table, np.zeros(table.num_rows, np.int64)
 
 
-def _near_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of documents in one group (signature, i, j) that lie in
+def _near_pairs(batches: Iterator[pa.RecordBatch], percent: int, key: str = "signature") -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of documents in one group (``key``, i, j) that lie in
     different components and can be similar: a part of which one has an odd number
     of n-grams and the other an even one has an n-gram of one alone. Most groups are
     small, so all are paired at once: each row with the next, the next but one...
-    Similar documents share many signatures; their pairs are held to be given once."""
+    Similar documents meet in many groups; their pairs are held to be given once."""
     held, n_held = [np.zeros((0, 2), np.int64)], 0
-    for table, group in _whole_groups(batches, ["signature", "i", "j"]):
+    for table, group in _whole_groups(batches, [key, "i", "j"]):
         doc, part, size = (table.column(c).to_numpy() for c in ("doc_id", "component", "size"))
         odd = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint64).reshape(len(doc), -1)
         rows, step = np.arange(len(doc)), 1
@@ -265,6 +266,26 @@ def _distinct(pairs: list[np.ndarray]) -> np.ndarray:
     return rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[: len(rows)]]
 
 
+def _dealt(members: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``members`` (hub, doc_id, component) in groups (hub, i, j), so that any two
+    of a hub's documents in different components meet in one.
+
+    A hub's documents are one group if they are few. Else most of them tend to be
+    similar, in one component: these are cut into blocks, and each block meets the
+    others, but not its like. So many copies with few others give few rows.
+    """
+    sizes = members.groupBy("hub", "component").count().groupBy("hub")
+    sizes = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("home"), F.max("count").alias("n_home"), F.sum("count").alias("n")).where(F.col("n") > block)
+    large = sizes.select("hub", "home", F.expr(f"int(ceil(n_home / {block}))").alias("near"), F.expr(f"int(ceil((n - n_home) / {block}))").alias("far"))
+    # Hubs of so many documents are few.
+    members = members.join(F.broadcast(large), "hub", "left").withColumn("at_home", F.col("component") == F.col("home"))
+    own = F.expr("CASE WHEN home IS NULL THEN 0 WHEN at_home THEN int(pmod(xxhash64(doc_id), near)) ELSE near + int(pmod(xxhash64(doc_id), far)) END")
+    other = F.expr("CASE WHEN home IS NULL THEN array(0) ELSE sequence(if(at_home, near, 0), near + far - 1) END")
+    members = members.withColumn("own", own).withColumn("other", F.explode(other)).withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+    # Beside a block of the largest component the others aren't compared with each other.
+    return members.select("hub", "i", "j", "doc_id", F.expr("if(i < near, if(at_home, 1L, 0L), component)").alias("component"))
+
+
 def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs of documents under one signature that lie in different components
     and, by their counts, can be similar."""
@@ -272,16 +293,13 @@ def _pairs_across(shared: DataFrame, component: DataFrame, texts: DataFrame, n:
     placed = shared.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_ = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("signature")
     members = rows_with_keys(placed, stored(open_, "open-signatures"), "signature")
-    members = stored(members.select("signature", "doc_id", "component", F.expr(f"int(ceil(size / {BLOCK}))").alias("blocks")), "open-members")
+    members = stored(members.select("hub", "doc_id", "component").distinct(), "open-members")
     texts = rows_with_keys(texts, stored(members.select("doc_id").distinct(), "open-documents"), "doc_id")
-    counted = add_set_counts(_add_counts(texts, n, odd=True), n, "size").select("doc_id", "counts", "size")
-    # A large group is dealt out in blocks, and each pair of blocks is a group of its own.
-    members = members.withColumn("block", F.expr("int(pmod(xxhash64(doc_id), blocks))")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    members = members.select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "component")
-    members = members.join(counted, "doc_id")
-    grouped = members.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j")
-    across = grouped.mapInArrow(lambda batches: _near_pairs(batches, percent), "a bigint, b bigint").distinct()
-    return _possible(across, texts, n, percent)
+    counted = stored(_counted(texts, n), "counts")
+    members = _dealt(members).join(counted.select("doc_id", "size", F.col("odd").alias("counts")), "doc_id")
+    grouped = members.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+    across = grouped.mapInArrow(lambda batches: _near_pairs(batches, percent, "hub"), "a bigint, b bigint").distinct()
+    return _possible(across, counted, percent)
 
 
 def similar_groups(documents: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
