@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import diff
 from tests.fixtures import history, registry
 from tidemark import jobs
+from tidemark.operators import correlation
 from tidemark.operators.correlation import correlations, quarter_moments
 from tidemark.operators.forecast import fit_trend, forecast
 from tidemark.operators.ingest import after_watermark
@@ -86,6 +87,30 @@ def test_correlations_use_a_task_for_each_quarter(spark, market):
     assert sorted((r.asset1, r.n) for r in merged.collect()) == sorted((r.asset, r.n) for r in days.collect())
 
 
+def test_moments_come_from_products_unless_days_are_far_from_the_mean(monkeypatch):
+    rnd, alone = np.random.default_rng(4), []
+    exact = correlation._pair_moments
+    monkeypatch.setattr(correlation, "_pair_moments", lambda x, y: alone.append(y.shape[1]) or exact(x, y))
+    prices = np.exp(np.cumsum(rnd.normal(0, 0.03, (90, 12)), axis=0))
+    prices[rnd.random(prices.shape) < 0.05] = np.nan
+    prices[:, 10] = 0.1
+    odd = prices.copy()
+    odd[2:, 3], odd[1:, 4], odd[:, 5], odd[3:, 6] = np.nan, 7.0, np.nan, 1e9
+    odd[:3, 7] = np.nan
+    for values, by_themselves in ((prices, False), (odd, True)):
+        alone.clear()
+        series = correlation._Series(values)
+        got = correlation._product_moments(series, series)
+        assert bool(alone) == by_themselves
+        for i in range(12):
+            want = dict(zip(correlation.MOMENTS, exact(values[:, i], values), strict=True))
+            found = {m: v[i] for m, v in got.items()}
+            for m in ("n", "mean_x", "mean_y", "sxx", "syy"):
+                assert found[m] == pytest.approx(want[m], rel=1e-9, abs=1e-12)
+            r, known = (correlation.merged_correlation({m: v[None] for m, v in x.items()}) for x in (found, want))
+            assert r == pytest.approx(known, abs=1e-9, nan_ok=True)
+
+
 def test_wide_panel_round_trip(spark, market):
     assets = [r["asset"] for r in market.registry.orderBy("ordinal").collect()]
     wide = to_wide(market.anchored, assets)

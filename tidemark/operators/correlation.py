@@ -8,12 +8,13 @@ periods. So what is shuffled are prices, never anything for a pair.
 
 Within a pair, each quarter gives the number of common days, both means and the
 sums of squares and products around them. Such moments merge exactly into years
-and the whole period.
+and the whole period. Most come from matrix products of all series at once; a pair
+whose common days lie far from a series' own mean is computed by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,10 @@ OUTPUT_SCHEMA = "coin1 STRING, coin2 STRING, correlation DOUBLE, time_period_typ
 
 PERIOD_TYPES = ("overall", "yearly", "quarterly")
 
+#: Assets of a block that are paired with another block at a time.
+SLAB = 32
+#: The least share of a sum of squares that may be left when it is moved to another mean, so that nine digits and more stay right.
+LEAST_LEFT = 1e-3
 #: Assets of a block, and the blocks that a small registry is cut into all the same, so that its pairs are several groups.
 BLOCK_SIZE, LEAST_BLOCKS = 256, 8
 
@@ -61,6 +66,46 @@ def _pair_moments(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
     return n, mean_x, mean_y, (dx * dx).sum(axis=0), (dy * dy).sum(axis=0), (dx * dy).sum(axis=0), low(xs), high(xs), low(ys), high(ys)
 
 
+class _Series:
+    """Series (days, series) of one quarter: where they have values, the
+    values' distance from their own mean (0 elsewhere), and extremes. A constant series is
+    centred on its value, so that all its distances are 0."""
+
+    def __init__(self, values: np.ndarray):
+        self.values, known = values, ~np.isnan(values)
+        self.low, self.high = np.where(known, values, np.inf).min(axis=0), np.where(known, values, -np.inf).max(axis=0)
+        self.known, self.constant = known.astype(float), self.low >= self.high
+        mean = np.where(known, values, 0.0).sum(axis=0) / np.maximum(known.sum(axis=0), 1)
+        self.centre = np.where(self.low == self.high, self.low, mean)
+        self.away = np.where(known, values - self.centre, 0.0)
+
+    def __getitem__(self, chosen: slice | np.ndarray) -> _Series:
+        out = object.__new__(_Series)
+        out.__dict__.update({k: v[..., chosen] for k, v in self.__dict__.items()})
+        return out
+
+
+def _product_moments(x: _Series, y: _Series) -> dict[str, np.ndarray]:
+    """MOMENTS of each series of x with each of y, of shape (x, y). The extremes
+    are those of all days of a series, which differ just if those of the common days do."""
+    with np.errstate(all="ignore"):
+        n = x.known.T @ y.known
+        sx, sy = x.away.T @ y.known, x.known.T @ y.away
+        all_x, all_y = (x.away * x.away).T @ y.known, x.known.T @ (y.away * y.away)
+        some = np.maximum(n, 1)
+        sxx, syy, sxy = all_x - sx * sx / some, all_y - sy * sy / some, x.away.T @ y.away - sx * sy / some
+        sure = (x.constant[:, None] | (sxx > LEAST_LEFT * all_x)) & (y.constant | (syy > LEAST_LEFT * all_y))
+        none = n == 0
+        low, high = (lambda v: np.where(none, np.inf, v)), (lambda v: np.where(none, -np.inf, v))
+        out = (n, np.where(none, 0.0, x.centre[:, None] + sx / some), np.where(none, 0.0, y.centre + sy / some), sxx, syy, sxy,
+               low(x.low[:, None]), high(x.high[:, None]), low(y.low), high(y.high))
+    for i in np.flatnonzero((~sure & ~none).any(axis=1)):
+        own = np.flatnonzero(~sure[i] & ~none[i])
+        for moment, exact in zip(out, _pair_moments(x.values[:, i], y.values[:, own]), strict=True):
+            moment[i, own] = exact
+    return dict(zip(MOMENTS, out, strict=True))
+
+
 def merged_correlation(moments: dict[str, np.ndarray]) -> np.ndarray:
     """The correlation over several quarters, from moments of shape (quarters, pairs).
 
@@ -78,9 +123,9 @@ def merged_correlation(moments: dict[str, np.ndarray]) -> np.ndarray:
     return np.where((n >= 2) & varies & np.isfinite(r), np.clip(r, -1.0, 1.0), np.nan)
 
 
-def _block_moments(group: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
-    """For each asset of block i: its name, the assets of block j that it is
-    paired with, the quarters and the pairs' moments (quarters, pairs)."""
+def _block_series(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Names of a group's assets, the places of those in block i and in block j,
+    the quarters, and each quarter's prices (days, assets)."""
     group = group.sort_by("asset").combine_chunks()
     names, block = group.column("asset").to_numpy(), group.column("block").to_numpy()
     i, j = group.column("bi")[0].as_py(), group.column("bj")[0].as_py()
@@ -90,36 +135,43 @@ def _block_moments(group: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarra
     prices[day, np.repeat(np.arange(len(names)), dates.value_lengths().to_numpy(zero_copy_only=False))] = values.flatten().to_numpy(zero_copy_only=False)
     quarters, begin = np.unique(days.astype("datetime64[M]").astype(np.int64) // 3, return_index=True)
     quarters = (quarters * 3).astype("datetime64[M]").astype("datetime64[D]")
-    right = np.flatnonzero(block == j)
-    y = prices[:, right]
-    for k, a in enumerate(np.flatnonzero(block == i)):
-        first = k if i == j else 0  # within a block each pair once
-        cut = [_pair_moments(prices[s:e, a], y[s:e, first:]) for s, e in zip(begin, [*begin[1:], len(days)], strict=True)]
-        yield names[a], names[right[first:]], quarters, {m: np.stack(v) for m, v in zip(MOMENTS, zip(*cut, strict=True), strict=True)} if cut else {}
+    return names, np.flatnonzero(block == i), np.flatnonzero(block == j), quarters, [prices[s:e] for s, e in zip(begin, [*begin[1:], len(days)], strict=True)] if len(days) else []
 
 
 def _moment_rows(group: pa.Table) -> pa.Table:
     columns = [c.split(" ")[0] for c in MOMENT_SCHEMA.split(", ")]
     out = [pa.table([pa.array([], t) for t in (pa.string(), pa.string(), pa.date32(), pa.int64(), *[pa.float64()] * (len(MOMENTS) - 1))], names=columns)]
-    for a, others, quarters, moments in _block_moments(group):
-        if moments:
-            q, b = np.nonzero(moments["n"])
-            out.append(pa.table([pa.array([a] * len(q), pa.string()), pa.array(others[b], pa.string()), pa.array(quarters[q]), *(pa.array(moments[m][q, b]) for m in MOMENTS)], names=columns))
+    names, left, right, quarters, prices = _block_series(group)
+    within = np.array_equal(left, right)
+    for k, a in enumerate(left if prices else []):
+        others = right[k:] if within else right  # within a block each pair once
+        moments = [np.stack(m) for m in zip(*(_pair_moments(p[:, a], p[:, others]) for p in prices), strict=True)]
+        q, b = np.nonzero(moments[0])
+        out.append(pa.table([pa.array([names[a]] * len(q), pa.string()), pa.array(names[others[b]], pa.string()), pa.array(quarters[q]), *(pa.array(m[q, b]) for m in moments)], names=columns))
     return pa.concat_tables(out)
 
 
 def _correlation_rows(group: pa.Table) -> pa.Table:
     """Each pair's correlations in the periods that column ``periods`` lists by their quarters."""
     periods = [np.array(p, "datetime64[D]") for p in group.column("periods")[0].as_py()]
-    out = []
-    for a, others, quarters, moments in _block_moments(group):
-        r = np.full((len(others), len(periods)), np.nan)
-        for p, inside in enumerate(np.isin(quarters, p) for p in periods):
-            if inside.any():
-                r[:, p] = merged_correlation({m: v[inside] for m, v in moments.items()})
-        lists = pa.ListArray.from_arrays(np.arange(len(others) + 1, dtype=np.int32) * len(periods), pa.array(r.ravel(), from_pandas=True))
-        out.append(pa.table([pa.array([a] * len(others), pa.string()), pa.array(others, pa.string()), lists], names=["asset1", "asset2", "correlations"]))
-    return pa.concat_tables(out) if out else pa.table({"asset1": pa.array([], pa.string()), "asset2": pa.array([], pa.string()), "correlations": pa.array([], pa.list_(pa.float64()))})
+    names, left, right, quarters, prices = _block_series(group)
+    within = np.array_equal(left, right)
+    inside = [np.isin(quarters, p) for p in periods]
+    series = [_Series(p) for p in prices]
+    out = [pa.table({"asset1": pa.array([], pa.string()), "asset2": pa.array([], pa.string()), "correlations": pa.array([], pa.list_(pa.float64()))})]
+    for begin in range(0, len(left) if len(right) else 0, SLAB):
+        own = left[begin : begin + SLAB]
+        others = right[begin:] if within else right
+        a, b = np.nonzero(own[:, None] <= others if within else np.ones((len(own), len(others)), bool))  # within a block each pair once
+        cut = [_product_moments(s[own], s[others]) for s in series]
+        moments = {m: np.stack([c[m][a, b] for c in cut]) for m in MOMENTS} if cut else {}
+        r = np.full((len(a), len(periods)), np.nan)
+        for p, chosen in enumerate(inside):
+            if chosen.any():
+                r[:, p] = merged_correlation({m: v[chosen] for m, v in moments.items()})
+        lists = pa.ListArray.from_arrays(np.arange(len(a) + 1, dtype=np.int32) * len(periods), pa.array(r.ravel(), from_pandas=True))
+        out.append(pa.table([pa.array(names[own[a]], pa.string()), pa.array(names[others[b]], pa.string()), lists], names=["asset1", "asset2", "correlations"]))
+    return pa.concat_tables(out)
 
 
 def _for_block_pairs(anchored: DataFrame, registry: DataFrame, block_size: int, rows: Callable[[pa.Table], pa.Table], schema: str, **constants: Column) -> DataFrame:
