@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import diff, rows_of_spark
-from tidemark.operators import ingest
+from tidemark.operators import ingest, typed
 from tidemark.operators.panel import fill_from_charts, long_panel
 from tidemark.operators.typed import build_typed_history
 from tidemark.plans import market_tables, wide_loads
@@ -163,6 +163,19 @@ def arrivals(spark):
     ], SCHEMAS["coin_history"])
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_only_days_with_several_rows_are_chosen_from(spark, arrivals, monkeypatch, few):
+    chosen = []
+    choose = typed.latest_snapshot
+    monkeypatch.setattr(typed, "latest_snapshot", lambda raw: chosen.append(raw.count()) or choose(raw))
+    monkeypatch.setattr(market_tables, "FEW_DAYS", few)
+    unnamed = arrivals.withColumn("asset", F.when(F.col("asset") != "alpha", F.col("asset")))
+    got = market_tables.typed_rows(unnamed)
+    assert not diff(rows_of_spark(got)[1], rows_of_spark(build_typed_history(unnamed))[1])
+    several = unnamed.groupBy("asset", "date").count().where("count > 1").agg(F.sum("count")).first()[0]
+    assert chosen[0] == (several if few else unnamed.count()) and several < unnamed.count()
+
+
 def test_wide_loads_equal_a_loop_over_the_loads(spark, odd_tables, arrivals, tmp_path):
     from tests.fixtures import registry
 

@@ -198,9 +198,10 @@ def without_stored(rows: DataFrame, raw: DataFrame) -> DataFrame:
     return rows.withColumn("_digest", digest).join(alone, ["asset", "date", "_digest"], "left_anti").select(*RAW_COLUMNS)
 
 
-def put_rows(raw: DataFrame, rows: DataFrame) -> DataFrame:
-    """``raw`` with ``rows`` in place of all rows of their days."""
-    kept = raw.join(rows.select("asset", "date"), ["asset", "date"], "left_anti").select(*RAW_COLUMNS)
+def put_rows(raw: DataFrame, rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """``raw`` with ``rows`` in place of all rows of their ``days`` (asset, date)."""
+    days = rows.select("asset", "date") if days is None else days
+    kept = raw.join(days, ["asset", "date"], "left_anti").select(*RAW_COLUMNS)
     return kept.unionByName(rows)
 
 

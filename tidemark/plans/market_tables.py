@@ -9,6 +9,7 @@ all tables current together.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.operators.correlation import correlations
 from tidemark.operators.ingest import RAW_COLUMNS, fresh_rows, landing_rows, landing_state, put_rows, without_stored
@@ -24,6 +25,22 @@ from tidemark.sources.table_set import Part, TableSet, digest_of, month_part
 RAW, TYPED, PANEL = "coin_history", "typed_history", "long_panel"
 CORRELATIONS, YEARLY, SUMMARY = "correlation_table", "yearly_stats", "market_summary_monthly"
 
+#: So many days (asset, date) are sent to every executor at most; more are joined by a shuffle.
+FEW_DAYS = 500_000
+
+
+def are_few(days: DataFrame) -> bool:
+    """Whether a stored table of days can be sent to every executor."""
+    return days.limit(FEW_DAYS + 1).count() <= FEW_DAYS
+
+
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """The typed history of a stored ``raw`` table. Most days have one row, and
+    only the payloads of the others are shuffled to choose among them."""
+    repeated = raw.groupBy("asset", "date").count().where("count > 1").select("asset", "date")
+    repeated = materialize(repeated, job_dir(raw.sparkSession, "repeated_days"))
+    return build_typed_history(raw, F.broadcast(repeated) if are_few(repeated) else None)
+
 
 def rows_digest(df: DataFrame) -> str:
     """A text that changes with the rows of ``df``."""
@@ -56,7 +73,9 @@ def land(tables: TableSet, responses: DataFrame, runs: DataFrame, start: DataFra
     spark = responses.sparkSession
     state = materialize(landing_state(fresh_rows(responses, runs)), job_dir(spark, "landing_state"))
     if start is not None:
-        return tables.stage(RAW, put_rows(start.select(*RAW_COLUMNS), landing_rows(start, state)), month_part())
+        rows = materialize(landing_rows(start, state), job_dir(spark, "landing_rows"))
+        days = rows.select("asset", "date")
+        return tables.stage(RAW, put_rows(start.select(*RAW_COLUMNS), rows, F.broadcast(days) if are_few(days) else days), month_part())
     rows = landing_rows(tables.read(RAW, months_of(state)), state)
     return replace_days(tables, materialize(rows, job_dir(spark, "landing_rows")))
 
@@ -90,7 +109,7 @@ def refresh_tables(tables: TableSet, history: DataFrame, responses: DataFrame, r
     def now(table: str, parts: dict[str, Part]) -> DataFrame:
         return tables.read(table, set(parts) if begins else None, parts)
 
-    typed_parts = tables.stage(TYPED, build_typed_history(tables.read(RAW, months, raw_parts)), month_part())
+    typed_parts = tables.stage(TYPED, typed_rows(tables.read(RAW, months, raw_parts)), month_part())
     panel_parts = tables.stage(PANEL, long_panel(tables.read(TYPED, months, typed_parts), registry), month_part())
     market = Market.of_tables(registry, now(RAW, raw_parts), now(TYPED, typed_parts), now(PANEL, panel_parts))
     staged = {RAW: raw_parts, TYPED: typed_parts, PANEL: panel_parts}
