@@ -286,6 +286,51 @@ def test_likelihood_reads_every_word(spark):
     assert [r.likelihood.n_words for r in scored] == [2, 2, 2, 3, 1]
 
 
+@pytest.mark.parametrize("scale", [1, 1000])  # outputs of usual size, and some that exp() can't take
+def test_likelihood_equals_a_plain_walk_down_the_tree(scale):
+    network = likelihood.Network(scale * np.random.default_rng(4).normal(0, 0.3, len(likelihood.Network().weights)))
+    numbers, edge = np.array([5, 4095, 300, 5, 0, 17], np.int16), likelihood.UNITS
+    first = np.array([0, 4, 4, 6])
+    ((line, at),) = likelihood.steps(numbers, first)
+    want = []
+    for text in (numbers[:4], numbers[4:]):
+        padded = [edge, edge, *text.tolist(), edge, edge]
+        for i, unit in enumerate(text.tolist()):
+            around = [padded[i], padded[i + 1], padded[i + 3], padded[i + 4]]
+            hidden = np.append(np.tanh(sum(network.embed[u] * (1 + g) for u, g in zip(around, network.gate, strict=True))), 1).astype(float)
+            total, node = 0.0, 0
+            for level, digit in zip(network.levels, (unit // 256, unit // 16 % 16, unit % 16), strict=True):
+                out = hidden @ level[node]
+                total += out[digit] - np.logaddexp.reduce(out)
+                node = 16 * node + digit
+            want.append(total)
+    assert network.log_probability(line, at) == pytest.approx(want, rel=1e-4, abs=1e-3)
+
+
+def test_likelihood_needs_few_outputs_for_a_unit():
+    levels = likelihood.Network().levels
+    assert np.prod([level.shape[-1] for level in levels]) == likelihood.UNITS >= 4096
+    assert sum(level.shape[-1] for level in levels) <= 48
+
+
+def test_learning_makes_what_was_read_likelier():
+    network, first = likelihood.Network(), np.array([0, 500, 500, 1000])
+    ((line, at),) = likelihood.steps(np.tile(np.array([3, 700, 44, 4000, 9], np.int16), 200), first)
+    before = network.log_probability(line, at).mean()
+    for _ in range(50):
+        network.learn(line, at, likelihood.RATE)
+    assert before < -7 and network.log_probability(line, at).mean() > -2
+
+
+def test_units_are_found_however_close_their_hashes():
+    rnd = np.random.default_rng(6)
+    for units in (np.arange(-20, 20) * 3, rnd.integers(-(1 << 63), 1 << 63, 3000), np.array([(1 << 63) - 1]), np.array([-(1 << 63)])):
+        reader = likelihood.Reader(rnd.permutation(units))
+        asked = np.concatenate([units, units ^ 1, [0, -1, (1 << 63) - 1, -(1 << 63)]])
+        at, found = reader._find(asked)
+        assert (found == np.isin(asked, units)).all() and (reader.units[at[found]] == asked[found]).all()
+
+
 def test_page_layout():
     page = """<title>no</title><h1>Big &amp; <b>bold</b></h1>intro<p>one<p>two <i hidden>no</i>end
     <ul><li>a<li>b<ol><li>x</ol></ul><table><tr><th>Name<th>N<tr><td>long name<td>1</table><div style="display:none">no</div>tail<br>next<script>"</p>no"</script>"""

@@ -6,9 +6,9 @@ letter. The model predicts each unit from the two before it and the two behind
 it (masked pseudo-likelihood). A document's score is the sum of its units'
 conditional log-probabilities.
 
-The network embeds the four neighbours by place, and predicts first the unit's
-class and then the unit within the class, 64 of each, so that 4096 units need
-128 outputs. It is trained where the data lies: every task goes through all of
+The network embeds the four neighbours by place, and finds the unit in a tree
+of three levels with 16 branches at each node, so that 4096 units need 48
+outputs. It is trained where the data lies: every task goes through all of
 its words from the same start, and the tasks' weights are averaged. Units
 and weights thus come from all documents, and only they are of fixed size.
 """
@@ -30,16 +30,20 @@ from tidemark.llm.words import RunHasher, WordBatch, text_slices
 
 ship_with_tasks(__name__)
 
-#: Classes, and units in each.
-CLASSES = 64
-UNITS = CLASSES * CLASSES
+#: Branches of each node, and levels of the tree whose leaves are the units.
+BRANCHES, LEVELS = 16, 3
+UNITS = BRANCHES**LEVELS
 #: The last units are single bytes, at a word's begin and further inside.
 BYTES = 2 * 256
 #: Units that are whole words; the others are parts of words.
 WHOLE = 2048
 #: Width of the hidden layer, places that neighbours are read from, units of a training step.
 HIDDEN, PLACES, STEP = 16, (-2, -1, 1, 2), 32768
+#: The farthest of these places.
+REACH = 2
 RATE = 0.1
+#: exp() of outputs up to this size neither overflows nor vanishes.
+SAFE_OUTPUT = 60
 #: Numbers in one piece of the weights while tasks are averaged.
 PIECE = 1024
 
@@ -122,112 +126,132 @@ class Reader:
     def __init__(self, units: np.ndarray):
         self.order = np.argsort(units).astype(np.int16)
         self.units = np.sort(units)
+        # Hashes are spread evenly, so each stretch of 2**48 holds few units; a search begins at the first.
+        self.begin = np.searchsorted(self.units >> 48, np.arange(-(1 << 15), (1 << 15) + 1))
+        self.most = int(np.diff(self.begin).max())
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash stands among the sorted units, and whether it is there."""
+        last = len(self.units) - 1
+        at = np.minimum(self.begin[(hashes >> 48) + (1 << 15)], last)
+        for _ in range(self.most - 1):
+            at = np.minimum(at + (self.units[at] < hashes), last)
+        return at, self.units[at] == hashes
 
     def numbers(self, batch: WordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The units' numbers, and where each row begins (one more entry than rows)."""
         hasher, runs = batch.hasher(), Runs.of_words(batch)
-        starts, numbers = [runs.start[:0]], [np.zeros(0, np.int16)]
+        by_byte = np.full(len(batch.data), -1, np.int16)  # a unit's number where it begins
         while len(runs.start):
             number = (UNITS - BYTES + 256 * runs.inner + batch.data[runs.start]).astype(np.int16)
             known = runs.end - runs.start == 1
             if len(self.units):
-                hashes = runs.hashes(hasher)
-                at = np.minimum(np.searchsorted(self.units, hashes), len(self.units) - 1)
-                found = self.units[at] == hashes
+                at, found = self._find(runs.hashes(hasher))
                 number, known = np.where(found, self.order[at], number), known | found
-            starts.append(runs.start[known])
-            numbers.append(number[known])
+            by_byte[runs.start[known]] = number[known]
             runs = runs[~known].halves()
-        start = np.concatenate(starts)
-        order = np.argsort(start, kind="stable")
-        return np.concatenate(numbers)[order], np.searchsorted(start[order], batch.rows)
+        start = np.flatnonzero(by_byte >= 0)
+        return by_byte[start], np.searchsorted(start, batch.rows)
 
 
-def neighbours(numbers: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The numbers at PLACES around each unit; UNITS stands for a text's edge."""
-    at = np.arange(len(numbers))
-    begin, end = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
-    columns = []
-    for place in PLACES:
-        other = at + place
-        inside = (other >= begin) & (other < end)
-        columns.append(np.where(inside, numbers[np.where(inside, other, 0)], np.int16(UNITS)))
-    return np.stack(columns, axis=1)
+def steps(numbers: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All units of a batch in runs of STEP: a line of numbers, and which of them
+    are to be predicted, counted from the line's number REACH. UNITS stands for
+    what lies beyond a text's edge."""
+    at = np.arange(len(numbers)) + REACH * np.repeat(np.arange(len(first) - 1), np.diff(first))
+    line = np.full(len(numbers) + REACH * len(first), UNITS, np.int16)
+    line[at + REACH] = numbers
+    for i in range(0, len(at), STEP):
+        own = at[i : i + STEP]
+        yield line[own[0] : own[-1] + 2 * REACH + 1], own - own[0]
+
+
+def _beside(line: np.ndarray, place: int) -> np.ndarray:
+    """What stands at ``place`` from each number of a line but the outer ones."""
+    return line[REACH + place : len(line) - REACH + place]
 
 
 class Network:
-    """The weights as one vector, and views of its parts."""
+    """The weights as one vector, and views of its parts. The last row of a
+    node's weights is added whatever the neighbours."""
 
-    SHAPES = ((UNITS + 1, HIDDEN), (len(PLACES), HIDDEN), (HIDDEN, CLASSES), (CLASSES, HIDDEN, CLASSES), (CLASSES,), (CLASSES, CLASSES))
+    SHAPES = ((UNITS + 1, HIDDEN), (len(PLACES), HIDDEN), *((BRANCHES**level, HIDDEN + 1, BRANCHES) for level in range(LEVELS)))
 
     def __init__(self, weights: np.ndarray | None = None):
-        size = sum(map(np.prod, self.SHAPES))
+        sizes = [int(np.prod(s)) for s in self.SHAPES]
+        self.weights = (np.random.default_rng(0).normal(0, 0.1, sum(sizes)) if weights is None else weights).astype(np.float32)
+        parts = np.split(self.weights, np.cumsum(sizes)[:-1])
+        self.embed, self.gate, *self.levels = (p.reshape(s) for p, s in zip(parts, self.SHAPES, strict=True))
         if weights is None:
-            weights = np.random.default_rng(0).normal(0, 0.1, size)
-            weights[-CLASSES * (CLASSES + 1) :] = 0
-        self.weights = weights.astype(np.float32)
-        parts = np.split(self.weights, np.cumsum([int(np.prod(s)) for s in self.SHAPES])[:-1])
-        self.embed, self.gate, self.to_class, self.to_word, self.class_bias, self.word_bias = (p.reshape(s) for p, s in zip(parts, self.SHAPES, strict=True))
-
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        """Neighbours' embeddings, each weighted by its place, through tanh."""
-        return np.tanh(sum(np.take(self.embed * (1 + gate), own, axis=0) for gate, own in zip(self.gate, around.T, strict=True)))
-
-    @staticmethod
-    def _log_softmax(x: np.ndarray) -> np.ndarray:
-        x -= x.max(axis=1, keepdims=True)
-        return x - np.log(np.exp(x) @ np.ones(CLASSES, np.float32))[:, None]
-
-    @staticmethod
-    def _softmax(x: np.ndarray) -> np.ndarray:
-        np.exp(x - x.max(axis=1, keepdims=True), out=x)
-        x /= (x @ np.ones(CLASSES, np.float32))[:, None]
-        return x
-
-    def log_probability(self, target: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """Of each target unit, given its neighbours."""
-        group, member = np.divmod(target, CLASSES)
-        hidden = self.hidden(around)
-        out = self._log_softmax(hidden @ self.to_class + self.class_bias)[np.arange(len(target)), group]
-        for c, own in _by_group(group):
-            out[own] += self._log_softmax(hidden[own] @ self.to_word[c] + self.word_bias[c])[np.arange(len(own)), member[own]]
+            for level in self.levels:
+                level[:, HIDDEN] = 0
+
+    def _hidden(self, line: np.ndarray) -> np.ndarray:
+        """Neighbours' embeddings, each weighted by its place, through tanh; then a 1."""
+        out = np.ones((len(line) - 2 * REACH, HIDDEN + 1), np.float32)
+        np.tanh(sum(np.take(self.embed * (1 + gate), _beside(line, place), axis=0) for gate, place in zip(self.gate, PLACES, strict=True)), out=out[:, :HIDDEN])
         return out
 
-    def learn(self, target: np.ndarray, around: np.ndarray, rate: float) -> None:
-        """One gradient step on a batch of units."""
-        group, member = np.divmod(target, CLASSES)
-        hidden = self.hidden(around)
-        error = self._softmax(hidden @ self.to_class + self.class_bias)
-        error[np.arange(len(target)), group] -= 1
-        back = error @ self.to_class.T
-        step = rate / len(target)
-        self.to_class -= 30 * step * hidden.T @ error
-        self.class_bias -= 30 * step * error.sum(axis=0)
-        for c, own in _by_group(group):
-            h = hidden[own]
-            error = self._softmax(h @ self.to_word[c] + self.word_bias[c])
-            error[np.arange(len(own)), member[own]] -= 1
-            back[own] += error @ self.to_word[c].T
-            part = rate / (len(own) + 30) * 10
-            self.to_word[c] -= part * h.T @ error
-            self.word_bias[c] -= part * error.sum(axis=0)
-        back *= 1 - hidden * hidden
-        # Each unit's embedding moves by the mean of what its places ask for.
-        order = np.argsort(around, axis=None, kind="stable")
-        word = around.ravel()[order]
-        begin = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-        asked = np.take((back[:, None, :] * (1 + self.gate)).reshape(-1, HIDDEN), order, axis=0)
-        times = np.diff(np.append(begin, len(word)))[:, None]
-        self.embed[word[begin]] -= rate * 10 / (times + 10) * np.add.reduceat(asked, begin)
-        self.gate -= 10 * step * np.stack([np.einsum("ij,ij->j", back, np.take(self.embed, own, axis=0)) for own in around.T])
-
-
-def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        if edges[c + 1] > edges[c]:
-            yield c, order[edges[c] : edges[c + 1]]
+    def _nodes(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+        """The nodes on the way to the sorted ``target`` units: level, weights, and whose way it is."""
+        for level, weights in enumerate(self.levels):
+            edges = np.searchsorted(target, np.arange(len(weights) + 1) * (UNITS // len(weights))).tolist()
+            for node, begin, end in zip(weights, edges, edges[1:], strict=False):
+                if end > begin:
+                    yield level, node, slice(begin, end)
+
+    def _outputs(self, target: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By level, unit and branch: the outputs on the way to the sorted
+        ``target`` units, and where in them the branches taken are."""
+        out = np.empty((LEVELS, len(target), BRANCHES), np.float32)
+        for level, node, own in self._nodes(target):
+            np.matmul(hidden[own], node, out=out[level, own])
+        if max(np.abs(level).sum(axis=1).max() for level in self.levels) > SAFE_OUTPUT:
+            out -= out.max(axis=2, keepdims=True)
+        branch = np.stack([target // BRANCHES ** (LEVELS - 1 - level) % BRANCHES for level in range(LEVELS)])
+        return out, np.arange(0, out.size, BRANCHES).reshape(branch.shape) + branch
+
+    def log_probability(self, line: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Of each unit at ``at``, given its neighbours."""
+        target = line[at + REACH]
+        order = np.argsort(target, kind="stable")
+        out, taken = self._outputs(target[order], self._hidden(line)[at[order]])
+        found = out.ravel()[taken]
+        found -= np.log(np.exp(out, out=out) @ np.ones(BRANCHES, np.float32))
+        result = np.empty(len(at), np.float32)
+        result[order] = found.sum(axis=0)
+        return result
+
+    def learn(self, line: np.ndarray, at: np.ndarray, rate: float) -> None:
+        """One gradient step on the units at ``at``."""
+        target = line[at + REACH]
+        order = np.argsort(target, kind="stable")
+        target, at = target[order], at[order]
+        hidden = self._hidden(line)[at]
+        error, taken = self._outputs(target, hidden)
+        np.exp(error, out=error)
+        error /= (error @ np.ones(BRANCHES, np.float32))[:, :, None]
+        error.ravel()[taken] -= 1
+        asked = np.zeros((len(at), HIDDEN + 1), np.float32)
+        for level, node, own in self._nodes(target):
+            wrong = error[level, own]
+            asked[own] += wrong @ node.T
+            node -= 30 * rate / (len(wrong) + 100) * (wrong.T @ hidden[own]).T
+        asked *= 1 - hidden * hidden
+        asked[:, HIDDEN] = 1
+        back = np.zeros((len(line) - 2 * REACH, HIDDEN + 1), np.float32)
+        back[at] = asked
+        # Each unit's embedding moves by the mean of what its places ask for; the last column counts them.
+        asked = np.zeros((len(line), HIDDEN + 1), np.float32)
+        for gate, place in zip(self.gate, PLACES, strict=True):
+            _beside(asked, place)[:] += back * np.append(1 + gate, np.float32(1))
+        order = np.argsort(line, kind="stable")
+        unit = line[order]
+        begin = np.flatnonzero(np.concatenate([[True], unit[1:] != unit[:-1]]))
+        total = np.add.reduceat(np.take(asked, order, axis=0), begin)
+        self.embed[unit[begin]] -= rate * 10 / (total[:, HIDDEN:] + 10) * total[:, :HIDDEN]
+        near, every = np.take(self.embed, line, axis=0), np.ones(len(back), np.float32)
+        self.gate -= 10 * rate / len(at) * np.stack([every @ (back[:, :HIDDEN] * _beside(near, place)) for place in PLACES])
 
 
 def train(documents: DataFrame, units: np.ndarray, rounds: int = 1) -> np.ndarray:
@@ -243,11 +267,9 @@ def train(documents: DataFrame, units: np.ndarray, rounds: int = 1) -> np.ndarra
             for batch in batches:
                 for part in text_slices(batch):
                     split = WordBatch(part.column("text"), fold_case=True)
-                    numbers, first = reader.numbers(split)
-                    around = neighbours(numbers, first)
-                    for i in range(0, len(numbers), STEP):
-                        network.learn(numbers[i : i + STEP], around[i : i + STEP], RATE)
-                    seen += len(numbers)
+                    for line, at in steps(*reader.numbers(split)):
+                        network.learn(line, at, RATE)
+                        seen += len(at)
             if seen:
                 pieces = [(network.weights[i : i + PIECE].astype(np.float64) * seen).tobytes() for i in range(0, len(start), PIECE)]
                 task = TaskContext.get().partitionId()
@@ -278,9 +300,8 @@ def add_log_likelihood(documents: DataFrame, units: np.ndarray, weights: np.ndar
         def column(batch: pa.RecordBatch) -> list[dict]:
             split = WordBatch(batch.column("text"), fold_case=True)
             numbers, first = reader.numbers(split)
-            around = neighbours(numbers, first)
-            steps = [network.log_probability(numbers[i : i + STEP], around[i : i + STEP]) for i in range(0, len(numbers), STEP)]
-            total = np.concatenate([[0.0], np.cumsum(np.concatenate([[], *steps]))])[first]
+            found = [network.log_probability(line, at) for line, at in steps(numbers, first)]
+            total = np.concatenate([[0.0], np.cumsum(np.concatenate([[], *found]))])[first]
             return [{"n_words": n, "log_probability": x} for n, x in zip(split.counts.tolist(), np.diff(total).tolist(), strict=True)]
 
         return column
